@@ -15,10 +15,15 @@ from pyspark.sql import functions as F
 
 
 def top_n_per_group(df: DataFrame, group: Sequence[str], order: Sequence[Column], n: int,
-                    rank_col: str = "rank") -> DataFrame:
-    """At most ``n`` rows per group, ranked from 1 by ``order``; ties never add rows."""
+                    rank_col: str = "rank", ties: bool = False) -> DataFrame:
+    """At most ``n`` rows per group, ranked from 1 by ``order``; ties never add rows.
+
+    With ``ties`` the rank is ``dense_rank``: every row of the ``n`` best distinct
+    ``order`` values is kept.
+    """
     w = Window.partitionBy(*group).orderBy(*order)
-    return df.withColumn(rank_col, F.row_number().over(w)).where(F.col(rank_col) <= n)
+    rank = F.dense_rank() if ties else F.row_number()
+    return df.withColumn(rank_col, rank.over(w)).where(F.col(rank_col) <= n)
 
 
 def top_k(df: DataFrame, order: Sequence[Column], k: int, rank_col: str = "rank") -> DataFrame:
