@@ -85,12 +85,14 @@ def category_funnel(lines: DataFrame, by_fields: tuple[tuple[str, int], ...] = (
         F.count_if(F.col("stage") == "pay").alias("payments"))
 
 
-FUNNEL_ORDER = (F.desc("clicks"), F.desc("orders"), F.desc("payments"), F.asc("category"))
+def funnel_order() -> list[Column]:
+    """Clicks, then orders, then payments, all descending; ties by category."""
+    return [F.desc("clicks"), F.desc("orders"), F.desc("payments"), F.asc("category")]
 
 
 def hot_categories(funnel: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` best categories by clicks, then orders, then payments; ``rank`` from 1."""
-    return top_k(funnel, FUNNEL_ORDER, k).select("rank", "category", "clicks", "orders", "payments")
+    return top_k(funnel, funnel_order(), k).select("rank", "category", "clicks", "orders", "payments")
 
 
 def session_clicks(lines: DataFrame) -> DataFrame:

@@ -109,7 +109,9 @@ def most_active_user(ratings: DataFrame, viewers: DataFrame, sex: str) -> DataFr
     return top_k(counts, [F.desc("n"), F.asc("user_id")], 1).select("user_id", "n")
 
 
-USER_PICK_ORDER = (F.desc_nulls_last("rate"), F.asc("movie_id"))
+def user_pick_order() -> list[Column]:
+    """Rate descending with NULL last, then movie id."""
+    return [F.desc_nulls_last("rate"), F.asc("movie_id")]
 
 
 def user_top_items(ratings: DataFrame, user: int | DataFrame, k: int = 10) -> DataFrame:
@@ -122,7 +124,7 @@ def user_top_items(ratings: DataFrame, user: int | DataFrame, k: int = 10) -> Da
         rows = ratings.join(F.broadcast(user.select("user_id")), "user_id", "left_semi")
     else:
         rows = ratings.where(F.col("user_id") == F.lit(user))
-    return top_k(rows.select("movie_id", "rate"), USER_PICK_ORDER, k).select("rank", "movie_id", "rate")
+    return top_k(rows.select("movie_id", "rate"), user_pick_order(), k).select("rank", "movie_id", "rate")
 
 
 def favourites_avg_rating(ratings: DataFrame, viewers: DataFrame, movies: DataFrame, sex: str,
