@@ -37,7 +37,11 @@ def holdout_latest(current: DataFrame, min_rows: int = 5) -> tuple[DataFrame, Da
 
 
 def fit(train: DataFrame, rank: int = 10, reg: float = 0.1, max_iter: int = 15, seed: int = 7) -> ALSModel:
-    """Fit ALS on ``user_id, movie_id, rate`` (explicit ratings)."""
+    """Fit ALS on ``user_id, movie_id, rate`` (explicit ratings).
+
+    ALS keys its factors by 32-bit integers: ids outside that range are rejected by
+    Spark, and would need a dense re-numbering first.
+    """
     als = ALS(rank=rank, regParam=reg, maxIter=max_iter, seed=seed, userCol="user_id", itemCol="movie_id",
               ratingCol="rate", coldStartStrategy="nan", nonnegative=False)
     return als.fit(train.select("user_id", "movie_id", F.col("rate").cast("float").alias("rate")))
@@ -49,14 +53,17 @@ def predict(model: ALSModel, rows: DataFrame, train: DataFrame) -> DataFrame:
     A movie or viewer absent from training gets the viewer's mean training rate, or
     the overall mean when the viewer is unknown too.
     """
-    stats = train.agg(F.avg("rate").alias("m"), F.min("rate").alias("lo"), F.max("rate").alias("hi"))
+    stats = train.agg(F.struct(F.avg("rate").alias("m"), F.min("rate").cast("double").alias("lo"),
+                               F.max("rate").cast("double").alias("hi"))).scalar()
     user_mean = train.groupBy("user_id").agg(F.avg("rate").alias("_user_mean"))
+    # ALS hands its id columns back as 32-bit integers; restore the caller's types.
     scored = model.transform(rows).withColumnRenamed("prediction", "_als")
+    for name in (model.getUserCol(), model.getItemCol()):
+        scored = scored.withColumn(name, F.col(name).cast(rows.schema[name].dataType))
     scored = scored.join(user_mean, "user_id", "left")
     als = F.when(~F.isnan("_als"), F.col("_als").cast("double"))
-    raw = F.coalesce(als, F.col("_user_mean"), stats.select("m").scalar())
-    clipped = F.least(F.greatest(raw, stats.select("lo").scalar().cast("double")),
-                      stats.select("hi").scalar().cast("double"))
+    raw = F.coalesce(als, F.col("_user_mean"), stats["m"])
+    clipped = F.least(F.greatest(raw, stats["lo"]), stats["hi"])
     return scored.withColumn("prediction", clipped).drop("_als", "_user_mean")
 
 
@@ -83,7 +90,8 @@ def recommend_unrated(model: ALSModel, rated: DataFrame, n: int = 10) -> DataFra
     candidates = parts[0]
     for p in parts[1:]:
         candidates = candidates.unionByName(p)
-    candidates = candidates.select("user_id", F.col("_rec.movie_id").alias("movie_id"),
+    candidates = candidates.select(F.col("user_id").cast("bigint").alias("user_id"),
+                                   F.col("_rec.movie_id").cast("bigint").alias("movie_id"),
                                    F.col("_rec.rating").cast("double").alias("score"))
     unrated = candidates.join(rated.select("user_id", "movie_id").distinct(), ["user_id", "movie_id"], "left_anti")
     w = Window.partitionBy("user_id").orderBy(F.desc("score"), F.asc("movie_id"))

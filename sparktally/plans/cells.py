@@ -41,10 +41,16 @@ def cell_scan(spark: SparkSession, base: str, out_dir: str | None = None) -> Dat
     return cells.scan(cells.valid_changes(changes, FAMILIES))
 
 
+# Key lists given in Python up to this length are broadcast to the scan; longer lists and
+# DataFrames of keys are joined by shuffle.
+BROADCAST_KEYS_MAX = 100_000
+
+
 def cell_get(spark: SparkSession, base: str, keys=None) -> DataFrame:
     """Current values of the requested cells (``GET_KEYS`` by default)."""
-    wanted = cells.keys_frame(spark, keys if keys is not None else GET_KEYS)
-    small = keys is None or not isinstance(keys, DataFrame)
+    requested = keys if keys is not None else GET_KEYS
+    wanted = cells.keys_frame(spark, requested)
+    small = not isinstance(requested, DataFrame) and len(requested) <= BROADCAST_KEYS_MAX
     return cells.get(cells.valid_changes(_changes(spark, base), FAMILIES), wanted, broadcast_keys=small)
 
 
