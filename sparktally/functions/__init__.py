@@ -2,6 +2,7 @@
 
 from sparktally.functions.fields import (
     field, field_count, integer_or_null, is_integer_text, millis_to_timestamp, split_fields, utc_day,
+    with_fields,
 )
 from sparktally.functions.tokens import (
     body_lines, doc_name, space_tokens, whitespace_tokens,
@@ -9,5 +10,5 @@ from sparktally.functions.tokens import (
 
 __all__ = [
     "body_lines", "doc_name", "field", "field_count", "integer_or_null", "is_integer_text",
-    "millis_to_timestamp", "space_tokens", "split_fields", "utc_day", "whitespace_tokens",
+    "millis_to_timestamp", "space_tokens", "split_fields", "utc_day", "whitespace_tokens", "with_fields",
 ]

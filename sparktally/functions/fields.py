@@ -9,7 +9,7 @@ All of it stays inside whole-stage code generation: no Python runs per row.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # An optional minus sign and one or more ASCII digits, nothing else: no spaces, no '+',
@@ -43,6 +43,17 @@ def split_fields(line: Column | str, sep: str) -> Column:
             .otherwise(F.split(trimmed, quoted, -1)))
 
 
+def with_fields(df: DataFrame, sep: str, line: str = "line", out: str = "_f") -> DataFrame:
+    """Adds column ``out``: the fields of ``line`` split on ``sep``, computed once per row.
+
+    The split is produced by exploding a one-element array.  Catalyst copies a plain
+    projected expression into every filter above it, so a job that filters on the
+    field count and then reads fields would split each line twice; a generated
+    column is never copied.  Rows are neither added nor lost (a NULL line keeps its row).
+    """
+    return df.select("*", F.explode(F.array(split_fields(line, sep))).alias(out))
+
+
 def field(fields: Column | str, i: int) -> Column:
     """Field ``i`` (zero-based) of a split line, NULL when the line is shorter."""
     return F.get(_col(fields), i)

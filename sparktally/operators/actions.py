@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sparktally.functions.fields import field, field_count, split_fields
+from sparktally.functions.fields import field, field_count, split_fields, with_fields
 from sparktally.operators.ranking import top_k, top_n_per_group
 
 SEP = "_"
@@ -50,8 +50,7 @@ def _categories(f: Column, stage: Column) -> Column:
 
 def with_stage(lines: DataFrame, line: str = "line") -> DataFrame:
     """Adds ``_f`` (fields), ``n_fields``, ``status`` ('ok' or 'short') and ``stage``."""
-    f = split_fields(line, SEP)
-    staged = lines.withColumn("_f", f).withColumn("_stage", _stage(F.col("_f")))
+    staged = with_fields(lines, SEP, line).withColumn("_stage", _stage(F.col("_f")))
     return (staged.withColumn("n_fields", field_count("_f"))
             .withColumn("status", F.when(F.col("_stage") == "short", "short").otherwise("ok"))
             .withColumn("stage", F.when(F.col("_stage") != "short", F.col("_stage")))
@@ -126,7 +125,7 @@ def _digits(c: Column) -> Column:
 
 def with_record_fields(lines: DataFrame) -> DataFrame:
     """Adds ``_f`` and ``n_fields``; a record line has exactly 13 fields."""
-    return lines.withColumn("_f", split_fields("line", SEP)).withColumn("n_fields", field_count("_f"))
+    return with_fields(lines, SEP).withColumn("n_fields", field_count("_f"))
 
 
 def records(lines: DataFrame) -> DataFrame:

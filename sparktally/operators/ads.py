@@ -11,16 +11,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparktally.functions.fields import field, field_count, millis_to_timestamp, split_fields
+from sparktally.functions.fields import field, field_count, millis_to_timestamp, with_fields
 from sparktally.operators.ranking import collect_ranked, top_n_per_group
 
 SEP = " "
 MIN_FIELDS = 5
 
 
-def with_fields(lines: DataFrame) -> DataFrame:
+def parse_lines(lines: DataFrame) -> DataFrame:
     """Adds ``_f`` (fields), ``n_fields`` and ``usable`` (at least five fields)."""
-    return (lines.withColumn("_f", split_fields("line", SEP))
+    return (with_fields(lines, SEP)
             .withColumn("n_fields", field_count("_f"))
             .withColumn("usable", F.col("n_fields") >= MIN_FIELDS))
 
@@ -28,21 +28,21 @@ def with_fields(lines: DataFrame) -> DataFrame:
 def clicks(lines: DataFrame) -> DataFrame:
     """``province, city, user_id, ad`` of every usable line, repeats included."""
     f = F.col("_f")
-    return (with_fields(lines).where("usable")
+    return (parse_lines(lines).where("usable")
             .select(field(f, 1).alias("province"), field(f, 2).alias("city"),
                     field(f, 3).alias("user_id"), field(f, 4).alias("ad")))
 
 
 def short_lines(lines: DataFrame) -> DataFrame:
     """The lines too short to read, for the quarantine."""
-    return (with_fields(lines).where(~F.col("usable"))
+    return (parse_lines(lines).where(~F.col("usable"))
             .select("file_name", "line_no", "line", "n_fields", F.lit("short").alias("reason")))
 
 
 def click_records(lines: DataFrame) -> DataFrame:
     """Typed click records of usable lines; ``extra_fields`` counts fields beyond five."""
     f = F.col("_f")
-    return (with_fields(lines).where("usable").select(
+    return (parse_lines(lines).where("usable").select(
         "file_name", "line_no", millis_to_timestamp(field(f, 0)).alias("event_time"),
         field(f, 1).alias("province"), field(f, 2).alias("city"), field(f, 3).alias("user_id"),
         field(f, 4).alias("ad"), (F.col("n_fields") - MIN_FIELDS).cast("int").alias("extra_fields"),

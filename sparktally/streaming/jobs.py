@@ -118,7 +118,7 @@ def start_ad_hourly_clicks(lines: DataFrame, out: str, lateness_hours: int = 2,
     ``lateness_hours`` behind the newest event seen; the watermark allows one hour
     more, which bounds the window state without ever dropping an on-time line.
     """
-    parsed = ads.with_fields(lines).withColumn("_t", field("_f", 0))
+    parsed = ads.parse_lines(lines).withColumn("_t", field("_f", 0))
     timed = F.col("usable") & F.col("_t").rlike(r"\A[0-9]+\z")
     rejected = parsed.where(~timed).select("file_name", "line_no", "line", "n_fields",
                                            F.when(F.col("usable"), "untimed").otherwise("short").alias("reason"))
