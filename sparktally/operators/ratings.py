@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparktally.operators.ranking import top_k, top_n_per_group
+from sparktally.operators.relational import attach_names, join_back
 
 RATING_KEY = ["user_id", "movie_id"]
 
@@ -85,7 +86,7 @@ def top_rated_items(ratings: DataFrame, viewers: DataFrame, movies: DataFrame, s
     """The ``k`` movies a cohort rates highest (ties by id), then named; unknown ids drop out."""
     stats = item_rating_stats(ratings, viewers, sex, more_than)
     best = top_k(stats, [F.desc("avg_rate"), F.asc("movie_id")], k)
-    named = best.join(movies.select("movie_id", "movie_name"), "movie_id", "inner")
+    named = attach_names(best, movies)
     return named.orderBy(F.desc("avg_rate"), F.asc("movie_id")).select("movie_id", "movie_name", "avg_rate", "n")
 
 
@@ -135,8 +136,7 @@ def favourites_avg_rating(ratings: DataFrame, viewers: DataFrame, movies: DataFr
     The picks are at most ``k`` rows, so they are broadcast against all ratings.
     """
     picks = user_top_items(ratings, most_active_user(ratings, viewers, sex), k)
-    named = picks.join(movies.select("movie_id", "movie_name"), "movie_id", "inner").select("movie_id", "movie_name")
-    rated = ratings.select("movie_id", "rate").join(F.broadcast(named), "movie_id", "inner")
+    rated = join_back(picks, movies, ratings.select("movie_id", "rate"))
     return rated.groupBy("movie_name").agg(F.avg("rate").alias("avg_rate")).orderBy("movie_name")
 
 

@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sparktally.functions.fields import split_fields
 from sparktally.functions.tokens import body_lines, doc_name, space_tokens, whitespace_tokens
 from sparktally.operators.ranking import top_n_per_group
 
@@ -31,12 +32,28 @@ def word_count(lines: DataFrame, line: str = "line") -> DataFrame:
     return words.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
 
 
-def word_count_space(lines: DataFrame, line: str = "line") -> DataFrame:
-    """Occurrences of each single-space token, the empty token included: ``word, n``."""
-    words = lines.select(F.explode(space_tokens(line)).alias("word"))
+def word_count_space(lines: DataFrame, line: str = "line", sep: str = " ") -> DataFrame:
+    """Occurrences of each token split on ``sep`` (one space by default), the empty token included."""
+    words = tokenize_separator(lines, sep, text=line)
     return words.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
 
 
+def tokenize_whitespace(df: DataFrame, text: str = "line", keep: tuple[str, ...] = ()) -> DataFrame:
+    """One row per whitespace token: ``*keep, word``; never an empty token."""
+    return df.select(*keep, F.explode(whitespace_tokens(text)).alias("word"))
+
+
+def tokenize_separator(df: DataFrame, sep: str = " ", text: str = "line", keep: tuple[str, ...] = (),
+                       join_lines: bool = False) -> DataFrame:
+    """One row per token of ``text`` split on the one character ``sep``: ``*keep, word``.
+
+    Inner and leading empty tokens are kept, trailing ones dropped; ``join_lines``
+    first turns every LF into a space.
+    """
+    source = F.translate(F.col(text), "\n", " ") if join_lines else F.col(text)
+    return df.select(*keep, F.explode(split_fields(source, sep)).alias("word"))
+
+
 def index_tokens(files: DataFrame, path: str = "path", body: str = "body") -> DataFrame:
     """``doc, word`` for every token of every file: LF becomes a space, then split on spaces."""
     text = F.translate(F.col(body), "\n", " ")
