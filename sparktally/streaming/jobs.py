@@ -6,11 +6,17 @@ function reads the published result back as a batch DataFrame.  All progress liv
 under ``<out>/_checkpoints``: starting again with the same folder resumes where the
 previous run stopped, with nothing counted twice or lost.  With ``available_now``
 the queries process what is there and stop; otherwise they run every ``interval``.
+
+``state_partitions`` sets how many partitions the stateful operators use.  Spark fixes
+that number at a query's first start and keeps it in the checkpoint; size it for the
+state, not the input (the session's shuffle default, often 200, makes every
+micro-batch run that many state-store tasks).
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import functools
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +27,22 @@ from sparktally.operators import actions, ads, cells, lookup, ratings, text, tra
 from sparktally.streaming.snapshots import read_snapshot, replace_sink, upsert_sink
 
 
+def _state_partitions(start: Callable[..., list[StreamingQuery]]) -> Callable[..., list[StreamingQuery]]:
+    """Adds the ``state_partitions`` option: the shuffle setting in force while the queries start."""
+    @functools.wraps(start)
+    def run(source: DataFrame, *args, state_partitions: int | None = None, **kwargs) -> list[StreamingQuery]:
+        if state_partitions is None:
+            return start(source, *args, **kwargs)
+        conf = source.sparkSession.conf
+        previous = conf.get("spark.sql.shuffle.partitions")
+        conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+        try:
+            return start(source, *args, **kwargs)
+        finally:
+            conf.set("spark.sql.shuffle.partitions", previous)
+    return run
+
+
 def _trigger(writer: DataStreamWriter, available_now: bool, interval: str) -> DataStreamWriter:
     return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
 
@@ -58,6 +80,7 @@ QUARANTINE_SCHEMA = "file_name string, line_no bigint, line string, n_fields int
 TOTALS_SCHEMA = "phone string, up bigint, down bigint"
 
 
+@_state_partitions
 def start_traffic_totals(lines: DataFrame, out: str, available_now: bool = True,
                          interval: str = "1 minute") -> list[StreamingQuery]:
     """Running per-phone byte totals over streamed traffic lines; bad numbers quarantined."""
@@ -85,6 +108,7 @@ RECORD_SCHEMA = ("file_name string, line_no bigint, report_time timestamp, phone
 CHECK_SCHEMA = "file_name string, line_no bigint, n_fields int, status string, line string"
 
 
+@_state_partitions
 def start_flow_check(lines: DataFrame, out: str, available_now: bool = True,
                      interval: str = "1 minute") -> list[StreamingQuery]:
     """Route every streamed traffic line to typed records ('ok') or the quarantine (the rest)."""
@@ -110,6 +134,7 @@ LATE_SCHEMA = ("file_name string, line_no bigint, line string, event_time timest
                "arrived_at timestamp")
 
 
+@_state_partitions
 def start_ad_hourly_clicks(lines: DataFrame, out: str, lateness_hours: int = 2, available_now: bool = True,
                            interval: str = "1 minute") -> list[StreamingQuery]:
     """Clicks per (hour of event time, province, ad); lines over ``lateness_hours`` late are diverted.
@@ -147,6 +172,7 @@ AD_COUNT_SCHEMA = "province string, ad string, n bigint"
 TOP_ADS_SCHEMA = "province string, ads array<struct<ad:string,n:bigint>>"
 
 
+@_state_partitions
 def start_ad_top3_by_province(lines: DataFrame, out: str, n: int = 3, available_now: bool = True,
                               interval: str = "1 minute") -> list[StreamingQuery]:
     """Clicks per (province, ad) kept across restarts; the top ``n`` per province republished per batch."""
@@ -168,6 +194,7 @@ FUNNEL_SCHEMA = "category string, clicks bigint, orders bigint, payments bigint"
 HOT_SCHEMA = "rank int, category string, clicks bigint, orders bigint, payments bigint"
 
 
+@_state_partitions
 def start_hot_categories(lines: DataFrame, out: str, k: int = 10, available_now: bool = True,
                          interval: str = "1 minute") -> list[StreamingQuery]:
     """Per-category funnel kept across restarts; the top ``k`` republished after each batch."""
@@ -192,6 +219,7 @@ INVALID_SCHEMA = ("row_key string, family string, qualifier string, value string
                   "reason string")
 
 
+@_state_partitions
 def start_cell_apply(changes: DataFrame, out: str, families: Sequence[str], available_now: bool = True,
                      interval: str = "1 minute") -> list[StreamingQuery]:
     """Keep the current state of every cell from a stream of changes in any order.
@@ -222,6 +250,7 @@ def cell_apply_result(spark: SparkSession, out: str) -> DataFrame:
 WORDS_SCHEMA = "word string, n bigint"
 
 
+@_state_partitions
 def start_word_count(files: DataFrame, out: str, available_now: bool = True,
                      interval: str = "1 minute") -> list[StreamingQuery]:
     """Running whitespace-token counts over document files arriving as a stream."""
@@ -239,6 +268,7 @@ def word_count_result(spark: SparkSession, out: str) -> DataFrame:
 ANSWER_SCHEMA = "request_id bigint, student_id string, name string, found boolean"
 
 
+@_state_partitions
 def start_name_lookup(requests: DataFrame, directory: DataFrame, out: str, available_now: bool = True,
                       interval: str = "1 minute") -> list[StreamingQuery]:
     """Answer each streamed request against a fixed directory (see :func:`lookup.name_directory`).
@@ -260,6 +290,7 @@ def name_lookup_result(spark: SparkSession, out: str) -> DataFrame:
 LATEST_SCHEMA = "user_id bigint, movie_id bigint, rate int, rated_at timestamp"
 
 
+@_state_partitions
 def start_ratings_merge(rows: DataFrame, out: str, available_now: bool = True,
                         interval: str = "1 minute") -> list[StreamingQuery]:
     """Keep one current rating per (viewer, movie) from a stream in any order, replays included."""
