@@ -115,3 +115,10 @@ def rows_to_cells(df: DataFrame, row_key: str, families: Mapping[str, Sequence[s
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def get_rows(changes: DataFrame, row_keys: DataFrame, broadcast_keys: bool = False) -> DataFrame:
+    """Newest live value of every cell of the requested rows (a whole-row get)."""
+    wanted = row_keys.select("row_key").distinct()
+    wanted = F.broadcast(wanted) if broadcast_keys else wanted
+    return scan(changes.join(wanted, "row_key", "left_semi"))

@@ -14,6 +14,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sparktally.functions.fields import split_fields
 from sparktally.operators.ranking import top_k, top_n_per_group
 from sparktally.operators.relational import attach_names, join_back
 
@@ -167,3 +168,19 @@ def latest_per_key(rows: DataFrame, key: list[str] = RATING_KEY) -> DataFrame:
     """
     best = F.max(F.struct("rated_at", "rate")).alias("_best")
     return rows.groupBy(*key).agg(best).select(*key, "_best.rate", "_best.rated_at")
+
+
+def genre_rating_stats(ratings: DataFrame, movies: DataFrame, sep: str = "|") -> DataFrame:
+    """Per genre: rated movies, rating rows and mean rating: ``genre, movies, n, avg_rate``.
+
+    A movie's ``genres`` text is split on ``sep``; a movie counts once in each of its
+    genres.  Ratings are aggregated per movie first, so a movie rated millions of
+    times adds one row per genre to the shuffle, not one per rating.
+    """
+    per_movie = ratings.groupBy("movie_id").agg(F.count(F.lit(1)).alias("_n"), F.sum("rate").alias("_sum"),
+                                                F.count("rate").alias("_rated"))
+    genres = movies.select("movie_id", F.explode(F.array_distinct(split_fields("genres", sep))).alias("genre"))
+    joined = per_movie.join(genres, "movie_id", "inner")
+    return joined.groupBy("genre").agg(
+        F.count(F.lit(1)).alias("movies"), F.sum("_n").alias("n"),
+        (F.sum("_sum") / F.sum("_rated")).alias("avg_rate"))

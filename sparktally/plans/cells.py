@@ -127,3 +127,18 @@ def cell_table_lifecycle(spark: SparkSession, base: str, out_dir: str | None = N
     steps.append(("drop", int(cell_table.drop_cell_table(spark, name))))
     steps.append(("exists_after_drop", int(cell_table.cell_table_exists(spark, name))))
     return spark.createDataFrame(steps, "step string, cells bigint")
+
+
+# The rows the whole-row get report asks for; the last one does not exist.
+GET_ROWS = ["stu0000000001", "stu0000000002", "nosuchrow"]
+
+
+def cell_row_get(spark: SparkSession, base: str, rows=None) -> DataFrame:
+    """Current values of every live cell of the requested rows (``GET_ROWS`` by default)."""
+    requested = rows if rows is not None else GET_ROWS
+    if isinstance(requested, DataFrame):
+        wanted, small = requested, False
+    else:
+        wanted = spark.createDataFrame([(k,) for k in dict.fromkeys(requested)], "row_key string")
+        small = len(requested) <= BROADCAST_KEYS_MAX
+    return cells.get_rows(cells.valid_changes(_changes(spark, base), FAMILIES), wanted, broadcast_keys=small)

@@ -90,3 +90,9 @@ def ratings_merge_latest(spark: SparkSession, base: str, table: str | None = Non
     name = table or f"ratings_latest_{out.rsplit('/', 1)[-1]}"
     return merge_into_table(spark, name, f"{out}/table", _ratings(spark, base, with_time=True),
                             r.latest_per_key, "user_id bigint, movie_id bigint, rate int, rated_at timestamp")
+
+
+def genre_rating_stats(spark: SparkSession, base: str) -> DataFrame:
+    """Rated movies, rating rows and mean rating per genre ('|'-separated ``movies.genres``)."""
+    movies = read_table(spark, base, "movies", ["movie_id", "genres"])
+    return r.genre_rating_stats(_ratings(spark, base), movies)
