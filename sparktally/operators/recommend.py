@@ -36,7 +36,7 @@ def holdout_latest(current: DataFrame, min_rows: int = 5) -> tuple[DataFrame, Da
     return train, holdout
 
 
-def fit(train: DataFrame, rank: int = 10, reg: float = 0.1, max_iter: int = 15, seed: int = 7) -> ALSModel:
+def fit(train: DataFrame, rank: int = 10, reg: float = 0.1, max_iter: int = 10, seed: int = 7) -> ALSModel:
     """Fit ALS on ``user_id, movie_id, rate`` (explicit ratings).
 
     ALS keys its factors by 32-bit integers: ids outside that range are rejected by
@@ -72,16 +72,18 @@ def rmse(df: DataFrame, label: str = "rate", prediction: str = "prediction") ->
     return df.agg(F.sqrt(F.avg(F.pow(F.col(prediction) - F.col(label), 2))).alias("rmse"))
 
 
-def recommend_unrated(model: ALSModel, rated: DataFrame, n: int = 10) -> DataFrame:
+def recommend_unrated(model: ALSModel, rated: DataFrame, n: int = 10, min_candidates: int = 64) -> DataFrame:
     """The ``n`` best-scored movies per viewer among those the viewer has not rated.
 
     ``rated`` holds ``user_id, movie_id`` of every rating.  A viewer who rated ``r``
-    movies needs ``n + r`` candidates to be sure of ``n`` unrated ones, so viewers are
-    grouped by ``n + r`` rounded up to a power of two and each group asks ALS for that
-    many: exact for everyone, without giving every viewer the largest list.
+    movies needs ``n + r`` candidates to be sure of ``n`` unrated ones.  Viewers are
+    grouped by that number rounded up to a power of four (at least ``min_candidates``)
+    and each group asks ALS for that many: exact for everyone, one scoring job per
+    group, and no viewer gets more than four times the candidates it needs.
     """
     counts = rated.groupBy("user_id").agg(F.count(F.lit(1)).alias("_r"))
-    sized = counts.withColumn("_k", F.pow(F.lit(2), F.ceil(F.log2(F.col("_r") + n))).cast("int"))
+    need = F.greatest(F.col("_r") + n, F.lit(min_candidates))
+    sized = counts.withColumn("_k", F.pow(F.lit(4), F.ceil(F.log(4.0, need))).cast("int"))
     parts = []
     for (k,) in sized.select("_k").distinct().orderBy("_k").collect():
         users = sized.where(F.col("_k") == k).select("user_id")
