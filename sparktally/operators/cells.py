@@ -122,3 +122,17 @@ def get_rows(changes: DataFrame, row_keys: DataFrame, broadcast_keys: bool = Fal
     wanted = row_keys.select("row_key").distinct()
     wanted = F.broadcast(wanted) if broadcast_keys else wanted
     return scan(changes.join(wanted, "row_key", "left_semi"))
+
+
+def compacted(changes: DataFrame, max_versions: int = 3) -> DataFrame:
+    """The changes a table needs to keep, in change-log form.
+
+    Per cell: the newest ``max_versions`` live puts (one per seq, the greatest value)
+    and the last delete.  Every scan, get and versions read - now and after any later
+    changes - gives the same answer on the result as on the full log: older puts are
+    either dead already or ranked below versions that a later delete would remove first.
+    """
+    kept = versions(changes, max_versions).select(*CELL, "value", "seq", F.lit(PUT).alias("op"))
+    last_delete = (changes.where(F.col("op") == DELETE).groupBy(*CELL).agg(F.max("seq").alias("seq"))
+                   .select(*CELL, F.lit(None).cast("string").alias("value"), "seq", F.lit(DELETE).alias("op")))
+    return kept.unionByName(last_delete).select(*CHANGE_COLUMNS)

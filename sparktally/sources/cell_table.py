@@ -8,6 +8,7 @@ stored shuffles only the batch.  Reads apply :mod:`sparktally.operators.cells`.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,15 +24,19 @@ def table_name(name: str) -> str:
     return name.replace(":", ".")
 
 
+def _layout(buckets: int) -> str:
+    return f"USING parquet PARTITIONED BY (family) CLUSTERED BY (row_key) INTO {buckets} BUCKETS"
+
+
 def create_cell_table(spark: SparkSession, name: str, families: Sequence[str], location: str,
                       max_versions: int = 3, buckets: int = 16) -> bool:
     """Create the table with fixed ``families`` at ``location``; False when it already exists."""
     name = table_name(name)
     if spark.catalog.tableExists(name):
         return False
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({CHANGE_SCHEMA}) USING parquet PARTITIONED BY (family) "
-              f"CLUSTERED BY (row_key) INTO {buckets} BUCKETS LOCATION '{location}' "
-              f"TBLPROPERTIES ('cells.families' = '{','.join(families)}', 'cells.max_versions' = '{max_versions}')")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({CHANGE_SCHEMA}) {_layout(buckets)} LOCATION '{location}' "
+              f"TBLPROPERTIES ('cells.families' = '{','.join(families)}', 'cells.max_versions' = '{max_versions}', "
+              f"'cells.buckets' = '{buckets}')")
     return True
 
 
@@ -108,3 +113,25 @@ def scan_cells(spark: SparkSession, name: str) -> DataFrame:
 def get_cells(spark: SparkSession, name: str, keys: DataFrame) -> DataFrame:
     """Newest live values of the requested cells."""
     return cells.get(changes(spark, name), keys)
+
+
+def compact_cell_table(spark: SparkSession, name: str, location: str) -> int:
+    """Rewrite the table at ``location`` keeping only what reads need; returns the rows kept.
+
+    See :func:`sparktally.operators.cells.compacted`.  The compacted changes are
+    written as a new bucketed table at ``location`` and the table is then pointed
+    at it in one catalog step, so readers never see a partial rewrite; the old files
+    stay where they were.  After compaction a replayed old batch may add rows again,
+    which reads ignore.
+    """
+    name = table_name(name)
+    buckets = int(_property(spark, name, "cells.buckets"))
+    keep = cells.compacted(changes(spark, name), max_versions(spark, name))
+    staging = f"{name}_compacting_{uuid.uuid4().hex[:8]}"
+    spark.sql(f"CREATE TABLE {staging} {_layout(buckets)} LOCATION '{location}' AS SELECT * FROM {{keep}}",
+              keep=keep.select(*[c for c in cells.CHANGE_COLUMNS if c != "family"], "family"))
+    spark.sql(f"DROP TABLE {staging}")
+    spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
+    spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
+    spark.catalog.refreshTable(name)
+    return spark.table(name).count()

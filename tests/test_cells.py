@@ -122,3 +122,23 @@ def test_table_lifecycle_and_replay(spark, scratch):
         raised = True
     assert raised
     assert cell_table.drop_cell_table(spark, name) and not cell_table.drop_cell_table(spark, name)
+
+
+def test_compaction_keeps_every_read(spark, scratch):
+    name = f"compact_{uuid.uuid4().hex[:8]}"
+    cell_table.create_cell_table(spark, name, ["info", "score"], f"{scratch}/t", max_versions=2, buckets=4)
+    data = [("r", "info", "q", v, seq, "put") for seq, v in enumerate("abcdef", start=1)]
+    data += [("r", "info", "q", None, 2, "delete"), ("r", "info", "q", "z", 6, "put"),
+             ("s", "score", "m", "x", 1, "put"), ("s", "score", "m", None, 3, "delete"),
+             ("s", "score", "m", "y", 2, "put")]
+    cell_table.append_changes(spark, name, spark.createDataFrame(data, SCHEMA))
+    before_scan = rows(cell_table.scan_cells(spark, name))
+    before_versions = rows(cells.versions(cell_table.changes(spark, name), 2))
+    kept = cell_table.compact_cell_table(spark, name, f"{scratch}/t2")
+    assert kept < len(data)
+    assert rows(cell_table.scan_cells(spark, name)) == before_scan == [("r", "info", "q", "z", 6)]
+    assert rows(cells.versions(cell_table.changes(spark, name), 2)) == before_versions
+    late = spark.createDataFrame([("s", "score", "m", "old", 3, "put"), ("r", "info", "q", "w", 7, "put")], SCHEMA)
+    cell_table.append_changes(spark, name, late)                 # a put at the delete's seq stays dead
+    assert rows(cell_table.scan_cells(spark, name)) == [("r", "info", "q", "w", 7)]
+    cell_table.drop_cell_table(spark, name)
