@@ -15,7 +15,8 @@ from sparktally.session import local_session
 def spark():
     scratch = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     session = local_session(cores=4, shuffle_partitions=8, app_name="sparktally-tests",
-                            checkpoint_dir=f"{scratch}/shared")
+                            checkpoint_dir=f"{scratch}/shared",
+                            extra={"spark.sql.warehouse.dir": f"{scratch}/warehouse"})
     yield session
     session.stop()
 
