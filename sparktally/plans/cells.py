@@ -121,7 +121,7 @@ def cell_table_lifecycle(spark: SparkSession, base: str, out_dir: str | None = N
     keys = cells.keys_frame(spark, GET_KEYS)
     steps.append(("get", cell_table.get_cells(spark, name, keys).count()))
     top = cell_table.changes(spark, name).agg(F.max("seq")).first()[0] or 0
-    cell_table.delete_cells(spark, name, keys.limit(1), seq=top + 1)
+    cell_table.delete_cells(spark, name, cells.keys_frame(spark, GET_KEYS[:1]), seq=top + 1)
     steps.append(("delete", 1))
     steps.append(("get_after_delete", cell_table.get_cells(spark, name, keys).count()))
     steps.append(("drop", int(cell_table.drop_cell_table(spark, name))))

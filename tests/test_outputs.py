@@ -62,3 +62,11 @@ def test_hot_categories_quarantine_holds_short_lines(spark, base, scratch):
     short = spark.read.parquet(f"{scratch}/hc/quarantine")
     assert short.count() > 0 and {r.reason for r in short.collect()} == {"short"}
     assert all(r.n_fields < 11 for r in short.collect())
+
+
+def test_cell_table_lifecycle_report(spark, base):
+    steps = dict(cell_jobs.cell_table_lifecycle(spark, base).collect())
+    assert steps["create"] == 1 and steps["drop"] == 1 and steps["exists_after_drop"] == 0
+    assert steps["bulk_load"] == cell_jobs.viewer_cells(spark, base).count()
+    assert steps["get_after_delete"] == steps["get"] - 1          # the first requested cell is live, then deleted
+    assert steps["scan"] >= steps["get"]
