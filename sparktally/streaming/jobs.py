@@ -89,8 +89,7 @@ def start_traffic_totals(lines: DataFrame, out: str, available_now: bool = True,
         "file_name", "line_no", "line", "n_fields", F.col("status").alias("reason"))
     f = F.col("_f")
     ok = checked.where(F.col("status") == "ok").select(
-        field(f, 1).alias("phone"), field(f, traffic.UP).cast("bigint").alias("up"),
-        field(f, traffic.DOWN).cast("bigint").alias("down"))
+        field(f, 1).alias("phone"), traffic.up_bytes(f).alias("up"), traffic.down_bytes(f).alias("down"))
     totals = ok.groupBy("phone").agg(F.sum("up").alias("up"), F.sum("down").alias("down"))
     return [_files(bad, out, "quarantine", available_now, interval),
             _upsert(totals, out, "totals", TOTALS_SCHEMA, ["phone"], available_now, interval)]

@@ -105,16 +105,18 @@ def test_traffic_totals_cases(spark, scratch):
         flow("p4", "1e3", "1"),
         flow("p5", "-3", "4"),
         "",
+        flow("p6", "99999999999999999999", "1"),                              # beyond 64 bits: no crash
     ])
     totals = traffic.phone_totals(lines)
     assert rows(totals, "phone") == [("p1", 11, 22, 33), ("p2", 2147483647, 1, 2147483648),
-                                     ("p3", 5, 5, 10), ("p5", -3, 4, 1)]
+                                     ("p3", 5, 5, 10), ("p5", -3, 4, 1), ("p6", None, 1, None)]
     status = {r.line_no: (r.n_fields, r.status) for r in traffic.check_lines(lines).collect()}
     assert status[4] == (10, "field_count") and status[6] == (10, "field_count")
     assert status[8] == (11, "bad_number") and status[9] == (11, "bad_number") and status[12] == (1, "field_count")
     write_tsv(totals, f"{scratch}/out", ["phone", "up", "down", "total"], ["phone"])
     text = [r.value for r in spark.read.text(f"{scratch}/out").collect()]
-    assert text == ["p1\t11\t22\t33", "p2\t2147483647\t1\t2147483648", "p3\t5\t5\t10", "p5\t-3\t4\t1"]
+    assert text == ["p1\t11\t22\t33", "p2\t2147483647\t1\t2147483648", "p3\t5\t5\t10", "p5\t-3\t4\t1",
+                    "p6\t\t1\t"]
 
 
 def test_traffic_reports(spark):
