@@ -24,7 +24,7 @@ def rating_model_eval(spark: SparkSession, base: str, out_dir: str | None = None
     current = materialize(recommend.current_ratings(_ratings(spark, base)), f"{out}/current")
     train, holdout = recommend.holdout_latest(current)
     model = recommend.fit(train)
-    model.write().overwrite().save(f"{out}/model")
+    model.save(f"{out}/model")
     scored = recommend.predict(model, holdout.select("user_id", "movie_id", "rate"), train)
     return materialize(scored.select("user_id", "movie_id", "rate", "prediction"), f"{out}/predictions")
 
@@ -35,7 +35,7 @@ def viewer_recommendations(spark: SparkSession, base: str, n: int = 10, out_dir:
     ratings = _ratings(spark, base)
     current = materialize(recommend.current_ratings(ratings), f"{out}/current")
     model = recommend.fit(current)
-    model.write().overwrite().save(f"{out}/model")
+    model.save(f"{out}/model")
     recs = recommend.recommend_unrated(model, ratings.select("user_id", "movie_id"), n)
     movies = read_table(spark, base, "movies", ["movie_id", "movie_name"])
     named = recs.join(movies, "movie_id", "left")

@@ -24,7 +24,7 @@ def word_count(spark: SparkSession, base: str, out_dir: str | None = None) -> Da
     """
     out = output_dir(spark, "word_count", out_dir)
     counts = text.word_count(text.doc_lines(_files(spark, base)))
-    write_tsv(counts, f"{out}/counts", ["word", "n"], ["word"], overwrite=False)
+    write_tsv(counts, f"{out}/counts", ["word", "n"], ["word"])
     parts = F.split(F.col("value"), "\t", -1)
     return spark.read.text(f"{out}/counts").select(parts[0].alias("word"), parts[1].cast("bigint").alias("n"))
 

@@ -6,7 +6,9 @@ shared storage, HDFS, S3, GCS) works.  The listing goes one directory level per
 Spark job; each level is written as a manifest table, which cuts the lineage and
 lets a lost executor's work be redone from the previous level.  Copies stream in
 chunks to a temporary name and are renamed into place, so a retried task never
-leaves a half-written file; existing target files are replaced.  The number of copy
+leaves a half-written file.  Nothing at the target is deleted or overwritten: a target
+file that already holds the same bytes counts as copied (which makes retried tasks and
+re-runs harmless), and one with other bytes is reported as a failure.  The number of copy
 partitions is ``max_tasks``, which caps how many copy tasks run at once (as long as
 speculative execution is off).
 
@@ -91,6 +93,15 @@ def list_tree(spark: SparkSession, source: str, manifest_dir: str, parallelism:
 def _copy_partition(source_uri: str, target_uri: str, ignore_failures: bool):
     resolve = _resolver()
 
+    def same_bytes(fs_a, path_a, fs_b, path_b) -> bool:
+        with fs_a.open_input_stream(path_a) as a, fs_b.open_input_stream(path_b) as b:
+            while True:
+                x, y = a.read(CHUNK), b.read(CHUNK)
+                if x != y:
+                    return False
+                if not x:
+                    return True
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         src_fs, src_root = resolve(source_uri)
         dst_fs, dst_root = resolve(target_uri)
@@ -104,16 +115,21 @@ def _copy_partition(source_uri: str, target_uri: str, ignore_failures: bool):
                         out.append((rel, kind, None, "copied", None))
                         continue
                     dst_fs.create_dir(posixpath.dirname(dst), recursive=True)
+                    existing = dst_fs.get_file_info(dst)
+                    if existing.type == pafs.FileType.Directory:
+                        raise IsADirectoryError(f"a directory stands where file {rel} should go")
+                    if existing.type == pafs.FileType.File:
+                        if not same_bytes(src_fs, posixpath.join(src_root, rel), dst_fs, dst):
+                            raise FileExistsError(f"{rel} exists at the target with other content")
+                        out.append((rel, kind, existing.size, "copied", None))
+                        continue
                     tmp = f"{posixpath.dirname(dst)}/.copying-{uuid.uuid4().hex}"
                     written = 0
-                    with src_fs.open_input_stream(posixpath.join(src_root, rel)) as src, dst_fs.open_output_stream(tmp) as sink:
+                    with src_fs.open_input_stream(posixpath.join(src_root, rel)) as src, \
+                            dst_fs.open_output_stream(tmp) as sink:
                         while chunk := src.read(CHUNK):
                             sink.write(chunk)
                             written += len(chunk)
-                    info = dst_fs.get_file_info(dst)
-                    if info.type == pafs.FileType.Directory:
-                        dst_fs.delete_file(tmp)
-                        raise IsADirectoryError(f"a directory stands where file {rel} should go")
                     dst_fs.move(tmp, dst)
                     out.append((rel, kind, written, "copied", None))
                 except Exception as exc:

@@ -2,14 +2,16 @@
 
 ``foreachBatch`` receives the rows whose aggregate changed in the batch.  The sink
 merges them onto the previous snapshot (the newest one with a smaller batch id) and
-writes the result to ``<root>/batch_id=<id>``.  A batch that runs again after a
-failure - Spark replays it with the same id and the same rows - rewrites the same
-folder with the same content, so publication is idempotent.  Readers take the newest
-committed snapshot: a folder counts once Spark has written its ``_SUCCESS`` marker.
+writes the result to ``<root>/batch_id=<id>/attempt=<uuid>``.  A batch that runs again
+after a failure - Spark replays it with the same id and the same rows - writes another
+attempt with the same content, so publication is idempotent and nothing is ever
+overwritten.  Readers take the newest batch with a committed attempt (one holding
+Spark's ``_SUCCESS`` marker); committed attempts of one batch are identical.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,26 +21,43 @@ from sparktally.sources.copy import filesystem
 PREFIX = "batch_id="
 
 
-def snapshot_ids(root: str) -> list[int]:
-    """Batch ids of the committed snapshots under ``root``, ascending."""
+ATTEMPT = "attempt="
+
+
+def committed(root: str) -> dict[int, str]:
+    """Batch id to the folder of one committed attempt, for every batch under ``root``."""
     from pyarrow import fs as pafs
     fs, path = filesystem(root)
     if fs.get_file_info(path).type != pafs.FileType.Directory:
-        return []
-    ids = []
-    for info in fs.get_file_info(pafs.FileSelector(path, recursive=False)):
-        if info.type == pafs.FileType.Directory and info.base_name.startswith(PREFIX):
-            if fs.get_file_info(f"{info.path}/_SUCCESS").type == pafs.FileType.File:
-                ids.append(int(info.base_name[len(PREFIX):]))
-    return sorted(ids)
+        return {}
+    found = {}
+    for batch in fs.get_file_info(pafs.FileSelector(path, recursive=False)):
+        if batch.type != pafs.FileType.Directory or not batch.base_name.startswith(PREFIX):
+            continue
+        attempts = sorted(a.base_name for a in fs.get_file_info(pafs.FileSelector(batch.path, recursive=False))
+                          if a.base_name.startswith(ATTEMPT)
+                          and fs.get_file_info(f"{a.path}/_SUCCESS").type == pafs.FileType.File)
+        if attempts:
+            found[int(batch.base_name[len(PREFIX):])] = f"{root.rstrip('/')}/{batch.base_name}/{attempts[0]}"
+    return found
+
+
+def snapshot_ids(root: str) -> list[int]:
+    """Batch ids of the committed snapshots under ``root``, ascending."""
+    return sorted(committed(root))
 
 
 def read_snapshot(spark: SparkSession, root: str, schema: str, before: int | None = None) -> DataFrame:
     """The newest committed snapshot (with an id below ``before`` when given), or no rows."""
-    ids = [i for i in snapshot_ids(root) if before is None or i < before]
+    found = committed(root)
+    ids = [i for i in sorted(found) if before is None or i < before]
     if not ids:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(f"{root.rstrip('/')}/{PREFIX}{ids[-1]}")
+    return spark.read.schema(schema).parquet(found[ids[-1]])
+
+
+def _attempt_path(root: str, batch_id: int) -> str:
+    return f"{root.rstrip('/')}/{PREFIX}{batch_id}/{ATTEMPT}{uuid.uuid4().hex}"
 
 
 def merge_snapshot(spark: SparkSession, root: str, schema: str, key: Sequence[str], updates: DataFrame,
@@ -48,8 +67,8 @@ def merge_snapshot(spark: SparkSession, root: str, schema: str, key: Sequence[st
     previous = read_snapshot(spark, root, schema, before=batch_id)
     fresh = updates.select(*columns)
     merged = previous.join(fresh.select(*key), list(key), "left_anti").unionByName(fresh)
-    path = f"{root.rstrip('/')}/{PREFIX}{batch_id}"
-    merged.write.mode("overwrite").parquet(path)
+    path = _attempt_path(root, batch_id)
+    merged.write.parquet(path)
     return spark.read.schema(schema).parquet(path)
 
 
@@ -69,5 +88,5 @@ def upsert_sink(root: str, schema: str, key: Sequence[str],
 def replace_sink(root: str) -> Callable[[DataFrame, int], None]:
     """A function writing a whole table as snapshot ``batch_id`` at ``root``."""
     def write(df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(f"{root.rstrip('/')}/{PREFIX}{batch_id}")
+        df.write.parquet(_attempt_path(root, batch_id))
     return write

@@ -56,3 +56,22 @@ def test_copy_failures(spark, scratch):
         copy_tree(spark, src, os.path.join(scratch, "target"), os.path.join(scratch, "work2"), max_tasks=2)
     with pytest.raises(ValueError):
         copy_tree(spark, src, os.path.join(src, "inside"), os.path.join(scratch, "work3"), max_tasks=2)
+
+
+def test_copy_never_overwrites(spark, scratch):
+    src = os.path.join(scratch, "source")
+    layout = build_tree(src)
+    first = copy_tree(spark, src, os.path.join(scratch, "target"), os.path.join(scratch, "w1"), max_tasks=2)
+    assert {r.status for r in first.collect()} == {"copied"}
+    again = copy_tree(spark, src, os.path.join(scratch, "target"), os.path.join(scratch, "w2"), max_tasks=2)
+    assert {r.status for r in again.collect()} == {"copied"}          # identical bytes: a harmless re-run
+    changed = os.path.join(scratch, "target", "source", "a", "b", "c.txt")
+    with open(changed, "wb") as f:
+        f.write(b"edited at the target")
+    report = copy_tree(spark, src, os.path.join(scratch, "target"), os.path.join(scratch, "w3"), max_tasks=2,
+                       ignore_failures=True)
+    failed = [r for r in report.collect() if r.status == "failed"]
+    assert [r.path for r in failed] == ["a/b/c.txt"] and "other content" in failed[0].error
+    with open(changed, "rb") as f:
+        assert f.read() == b"edited at the target"                      # left as it was
+    assert layout["a/b/c.txt"] == b"deep\n"

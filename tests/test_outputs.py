@@ -30,17 +30,19 @@ def test_word_count_text_is_sorted_and_refuses_existing_folder(spark, base, scra
         text_jobs.word_count(spark, base, out_dir=f"{scratch}/wc")
 
 
-def test_traffic_totals_replace_folder(spark, base, scratch):
-    os.makedirs(f"{scratch}/tt/totals")
-    with open(f"{scratch}/tt/totals/stale.txt", "w") as f:
-        f.write("old\n")
+def test_traffic_totals_text_and_existing_folder(spark, base, scratch):
     totals = traffic_jobs.traffic_totals(spark, base, out_dir=f"{scratch}/tt")
     lines = text_lines(spark, f"{scratch}/tt/totals")
-    assert "old" not in lines
     assert [line.split("\t")[0] for line in lines] == sorted((r.phone for r in totals.collect()),
                                                              key=lambda p: p.encode("utf-8"))
     quarantined = spark.read.parquet(f"{scratch}/tt/quarantine").collect()
     assert quarantined and {r.reason for r in quarantined} == {"bad_number"}
+    os.makedirs(f"{scratch}/kept/totals")
+    with open(f"{scratch}/kept/totals/mine.txt", "w") as f:
+        f.write("not the job's\n")
+    with pytest.raises(AnalysisException):
+        traffic_jobs.traffic_totals(spark, base, out_dir=f"{scratch}/kept")
+    assert os.path.exists(f"{scratch}/kept/totals/mine.txt")          # a folder it did not make stays
 
 
 def test_index_and_cell_lines_in_key_order(spark, base, scratch):

@@ -98,7 +98,9 @@ def test_snapshots_are_idempotent(spark, scratch):
     merge_snapshot(spark, root, schema, ["k"], spark.createDataFrame([("a", 1), ("b", 1)], schema), 0)
     update = spark.createDataFrame([("a", 5)], schema)
     merge_snapshot(spark, root, schema, ["k"], update, 1)
-    merge_snapshot(spark, root, schema, ["k"], update, 1)        # the same batch again
+    merge_snapshot(spark, root, schema, ["k"], update, 1)        # the same batch again: a second attempt
     assert snapshot_ids(root) == [0, 1]
+    assert len(os.listdir(f"{root}/batch_id=1")) == 2
     assert rows(read_snapshot(spark, root, schema), "k") == [("a", 5), ("b", 1)]
-    assert not os.path.exists(f"{root}/batch_id=2")
+    os.makedirs(f"{root}/batch_id=2/attempt=unfinished")        # no _SUCCESS: not committed
+    assert snapshot_ids(root) == [0, 1]
