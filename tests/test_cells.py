@@ -142,3 +142,16 @@ def test_compaction_keeps_every_read(spark, scratch):
     cell_table.append_changes(spark, name, late)                 # a put at the delete's seq stays dead
     assert rows(cell_table.scan_cells(spark, name)) == [("r", "info", "q", "w", 7)]
     cell_table.drop_cell_table(spark, name)
+
+
+def test_batches_in_any_order_give_the_same_table(spark, scratch, data_dir):
+    changes = spark.read.parquet(str(data_dir / "sf0.01" / "cell_changes.parquet"))
+    valid = cells.valid_changes(changes, ["info", "score"])
+    split = valid.withColumn("_b", F.pmod(F.xxhash64(*valid.columns), F.lit(3)))
+    name = f"batches_{uuid.uuid4().hex[:8]}"
+    cell_table.create_cell_table(spark, name, ["info", "score"], f"{scratch}/t")
+    for b in [2, 0, 1, 0]:                                       # out of order, batch 0 replayed
+        cell_table.append_changes(spark, name, split.where(F.col("_b") == b).drop("_b"))
+    assert cell_table.changes(spark, name).count() == valid.distinct().count()
+    assert rows(cell_table.scan_cells(spark, name)) == rows(cells.scan(valid))
+    cell_table.drop_cell_table(spark, name)

@@ -59,3 +59,25 @@ def test_model_beats_constant_and_recommends_unrated(spark, scratch):
         scores = sorted(((-float(vec @ items[m]), m) for m in items if m not in rated.get(user, set())))[:5]
         got = sorted(((r.rank, r.movie_id) for r in recs if r.user_id == user))
         assert [m for _, m in got] == [m for _, m in scores], user
+
+
+def test_recommendation_job_against_brute_force(spark, data_dir, scratch):
+    from pyspark.ml.recommendation import ALSModel
+
+    from sparktally.plans import recommend as jobs
+    base = str(data_dir / "sf0.01")
+    recs = jobs.viewer_recommendations(spark, base, out_dir=f"{scratch}/rec").collect()
+    model = ALSModel.load(f"{scratch}/rec/model")
+    users = {r.id: np.array(r.features) for r in model.userFactors.collect()}
+    items = {r.id: np.array(r.features) for r in model.itemFactors.collect()}
+    rated = {}
+    for r in spark.read.parquet(f"{base}/ratings.parquet").collect():
+        rated.setdefault(r.user_id, set()).add(r.movie_id)
+    got = {}
+    for r in recs:
+        got.setdefault(r.user_id, []).append((r.rank, r.movie_id))
+    assert set(got) == set(users)
+    for user, vec in users.items():
+        expected = [m for _, m in sorted((-float(np.float32(vec @ items[m])), m) for m in items
+                                         if m not in rated.get(user, set()))[:10]]
+        assert [m for _, m in sorted(got[user])] == expected, user
