@@ -14,6 +14,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Sequence
 
+from pyarrow import fs as pafs
 from pyspark.sql import DataFrame, SparkSession
 
 from sparktally.sources.copy import filesystem
@@ -61,32 +62,63 @@ def _attempt_path(root: str, batch_id: int) -> str:
 
 
 def merge_snapshot(spark: SparkSession, root: str, schema: str, key: Sequence[str], updates: DataFrame,
-                   batch_id: int) -> DataFrame:
+                   batch_id: int, path: str | None = None) -> DataFrame:
     """Write ``updates`` over the previous snapshot as snapshot ``batch_id``; return it."""
     columns = [c.split()[0] for c in schema.split(",")]
     previous = read_snapshot(spark, root, schema, before=batch_id)
     fresh = updates.select(*columns)
     merged = previous.join(fresh.select(*key), list(key), "left_anti").unionByName(fresh)
-    path = _attempt_path(root, batch_id)
+    path = path or _attempt_path(root, batch_id)
     merged.write.parquet(path)
     return spark.read.schema(schema).parquet(path)
 
 
-def upsert_sink(root: str, schema: str, key: Sequence[str],
-                then: Callable[[DataFrame, int], None] | None = None) -> Callable[[DataFrame, int], None]:
+class _Retention:
+    """Snapshots one sink wrote in this run; all but the newest ``keep`` are removed.
+
+    Only folders this sink created itself are ever deleted.  Keeping two means the
+    snapshot a reader may be reading is never the one being removed.
+    """
+
+    def __init__(self, keep: int):
+        self.keep = max(keep, 2)
+        self.written: list[str] = []
+
+    def add(self, path: str) -> None:
+        self.written.append(path)
+        while len(self.written) > self.keep:
+            old = self.written.pop(0)
+            fs, local = filesystem(old)
+            fs.delete_dir(local)
+            parent = local.rsplit("/", 1)[0]
+            if not fs.get_file_info(pafs.FileSelector(parent, recursive=False)):
+                fs.delete_dir(parent)
+
+
+def upsert_sink(root: str, schema: str, key: Sequence[str], then: Callable[[DataFrame, int], None] | None = None,
+                keep: int = 2) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function merging each batch's changed rows into snapshots at ``root``.
 
     ``then`` runs on the merged snapshot, for example to publish a ranking from it.
+    Of the snapshots written in this run, the newest ``keep`` (at least two) stay.
     """
+    retention = _Retention(keep)
+
     def sink(updates: DataFrame, batch_id: int) -> None:
-        merged = merge_snapshot(updates.sparkSession, root, schema, key, updates, batch_id)
+        path = _attempt_path(root, batch_id)
+        merged = merge_snapshot(updates.sparkSession, root, schema, key, updates, batch_id, path)
+        retention.add(path)
         if then is not None:
             then(merged, batch_id)
     return sink
 
 
-def replace_sink(root: str) -> Callable[[DataFrame, int], None]:
-    """A function writing a whole table as snapshot ``batch_id`` at ``root``."""
+def replace_sink(root: str, keep: int = 2) -> Callable[[DataFrame, int], None]:
+    """A function writing a whole table as snapshot ``batch_id`` at ``root``, pruned like :func:`upsert_sink`."""
+    retention = _Retention(keep)
+
     def write(df: DataFrame, batch_id: int) -> None:
-        df.write.parquet(_attempt_path(root, batch_id))
+        path = _attempt_path(root, batch_id)
+        df.write.parquet(path)
+        retention.add(path)
     return write

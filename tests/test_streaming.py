@@ -104,3 +104,16 @@ def test_snapshots_are_idempotent(spark, scratch):
     assert rows(read_snapshot(spark, root, schema), "k") == [("a", 5), ("b", 1)]
     os.makedirs(f"{root}/batch_id=2/attempt=unfinished")        # no _SUCCESS: not committed
     assert snapshot_ids(root) == [0, 1]
+
+
+def test_sink_prunes_only_its_own_snapshots(spark, scratch):
+    from sparktally.streaming.snapshots import snapshot_ids, upsert_sink
+    schema = "k string, n long"
+    root = f"{scratch}/pruned"
+    os.makedirs(f"{root}/batch_id=0/attempt=earlier")            # from an earlier run: never touched
+    open(f"{root}/batch_id=0/attempt=earlier/_SUCCESS", "w").close()
+    sink = upsert_sink(root, schema, ["k"])
+    for batch in range(1, 6):
+        sink(spark.createDataFrame([(f"k{batch}", batch)], schema), batch)
+    assert snapshot_ids(root) == [0, 4, 5]
+    assert os.path.exists(f"{root}/batch_id=0/attempt=earlier")
