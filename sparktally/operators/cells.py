@@ -69,11 +69,14 @@ def keys_frame(spark, keys: Sequence[tuple[str, str, str]] | DataFrame) -> DataF
 def get(changes: DataFrame, keys: DataFrame, broadcast_keys: bool = False) -> DataFrame:
     """Newest live value of the requested cells; a cell without one gives no row.
 
-    The changes are cut to the requested cells first (a semi join), then scanned.
-    ``broadcast_keys`` is for key lists whose size the caller knows to be small.
+    ``broadcast_keys`` is for key lists whose size the caller knows to be small: the
+    changes are then cut to those cells by a broadcast semi join before the scan.
+    Otherwise every cell is reduced to one row first and the keys join those rows,
+    so a cell with a huge history never reaches a join task whole.
     """
-    wanted = F.broadcast(keys) if broadcast_keys else keys
-    return scan(changes.join(wanted, CELL, "left_semi"))
+    if broadcast_keys:
+        return scan(changes.join(F.broadcast(keys), CELL, "left_semi"))
+    return scan(changes).join(keys, CELL, "left_semi")
 
 
 def versions(changes: DataFrame, max_versions: int = 3) -> DataFrame:
@@ -118,10 +121,15 @@ def rows_to_cells(df: DataFrame, row_key: str, families: Mapping[str, Sequence[s
 
 
 def get_rows(changes: DataFrame, row_keys: DataFrame, broadcast_keys: bool = False) -> DataFrame:
-    """Newest live value of every cell of the requested rows (a whole-row get)."""
+    """Newest live value of every cell of the requested rows (a whole-row get).
+
+    Small key lists cut the changes first by a broadcast semi join; large ones join
+    the per-cell results, as in :func:`get`.
+    """
     wanted = row_keys.select("row_key").distinct()
-    wanted = F.broadcast(wanted) if broadcast_keys else wanted
-    return scan(changes.join(wanted, "row_key", "left_semi"))
+    if broadcast_keys:
+        return scan(changes.join(F.broadcast(wanted), "row_key", "left_semi"))
+    return scan(changes).join(wanted, "row_key", "left_semi")
 
 
 def compacted(changes: DataFrame, max_versions: int = 3) -> DataFrame:

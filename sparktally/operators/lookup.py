@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparktally.functions.fields import _col
+from sparktally.operators.relational import join_split_hot
 
 # Characters U+0000 to U+0020 at either end of an id.
 PADDING = "\\A[\\x00-\\x20]+|[\\x00-\\x20]+\\z"
@@ -38,17 +39,24 @@ def name_directory(roster: DataFrame, key: str = "student_id", name: str = "name
             .groupBy(normalize_key(key).alias("key_norm")).agg(F.min(usable).alias(name)))
 
 
-def lookup_names(requests: DataFrame, directory: DataFrame, key: str = "student_id",
-                 name: str = "name") -> DataFrame:
+def lookup_names(requests: DataFrame, directory: DataFrame, key: str = "student_id", name: str = "name",
+                 hot_share: float | None = 0.01) -> DataFrame:
     """Every request with ``name`` (NULL when unknown or blank) and ``found``.
 
     A left join on the normalized key against a directory with unique keys: one
-    output row per request.  Adaptive execution broadcasts a small directory and
-    splits the partitions of hot keys for a large one.
+    output row per request.  Spark broadcasts a small directory by its size; for a
+    large one, ids asked for in at least ``hot_share`` of the requests are joined
+    through a broadcast of their few directory rows (see
+    :func:`sparktally.operators.relational.join_split_hot`), so a popular id never
+    lands whole in one task.  ``hot_share=None`` joins plainly, as a stream must.
     """
-    joined = requests.withColumn("_key", normalize_key(key)).join(
-        directory.withColumnRenamed("key_norm", "_key"), "_key", "left").drop("_key")
-    return joined.withColumn("found", F.col(name).isNotNull())
+    keyed = requests.withColumn("_key", normalize_key(key))
+    names = directory.withColumnRenamed("key_norm", "_key")
+    if hot_share is None:
+        joined = keyed.join(names, "_key", "left")
+    else:
+        joined = join_split_hot(keyed, names, ["_key"], "left", hot_share)
+    return joined.drop("_key").withColumn("found", F.col(name).isNotNull())
 
 
 def key_conflicts(roster: DataFrame, key: str = "student_id", name: str = "name") -> DataFrame:

@@ -7,6 +7,7 @@ already-limited ranking, and joining picked rows back to every fact of their ite
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -96,3 +97,37 @@ def join_back(picks: DataFrame, items: DataFrame, facts: DataFrame, key: str = "
     """
     named = picks.select(key).join(items.select(key, name), key, "inner")
     return facts.join(F.broadcast(named), key, "inner")
+
+
+def hot_keys(df: DataFrame, on: Sequence[str], min_share: float) -> DataFrame:
+    """Keys holding at least ``min_share`` of ``df``'s rows: at most ``1 / min_share`` of them.
+
+    Counted with map-side partial aggregation; the total is a scalar subquery.
+    """
+    keyed = functools.reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in on])
+    counts = df.where(keyed).groupBy(*on).agg(F.count(F.lit(1)).alias("_n"))
+    total = df.agg(F.count(F.lit(1))).scalar()
+    return counts.where(F.col("_n") >= total * F.lit(min_share)).select(*on)
+
+
+def join_split_hot(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner",
+                   min_share: float = 0.01) -> DataFrame:
+    """Equi-join that sends the rows of hot keys through a broadcast join.
+
+    A key holding a large share of ``left`` would put all its rows in one task of a
+    shuffle join; adaptive execution can split such a partition only when a plain
+    shuffle sits under the join, which is not the case when ``right`` is an
+    aggregate keyed on ``on``.  Here keys with at least ``min_share`` of the left rows
+    - no more than ``1 / min_share`` keys - are split off: their left rows meet the
+    matching right rows broadcast, the rest join by shuffle.  ``right`` must hold a
+    bounded number of rows per key (a dimension, a directory), which bounds the
+    broadcast.  ``how`` is 'inner' or 'left'; rows with NULL keys take the shuffle path.
+    """
+    if how not in ("inner", "left"):
+        raise ValueError("how must be 'inner' or 'left'")
+    hot = F.broadcast(hot_keys(left, on, min_share))
+    left_hot = left.join(hot, list(on), "left_semi")
+    left_cold = left.join(hot, list(on), "left_anti")
+    right_hot = right.join(hot, list(on), "left_semi")
+    return (left_hot.join(F.broadcast(right_hot), list(on), how)
+            .unionByName(left_cold.join(right, list(on), how)))

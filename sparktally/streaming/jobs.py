@@ -275,7 +275,8 @@ def start_name_lookup(requests: DataFrame, directory: DataFrame, out: str, avail
     Pass a stored directory (written once, read back): the static side is re-read
     by every micro-batch.
     """
-    answers = lookup.lookup_names(requests, directory).select("request_id", "student_id", "name", "found")
+    answers = lookup.lookup_names(requests, directory, hot_share=None).select(
+        "request_id", "student_id", "name", "found")
     return [_files(answers, out, "answers", available_now, interval)]
 
 

@@ -155,3 +155,11 @@ def test_batches_in_any_order_give_the_same_table(spark, scratch, data_dir):
     assert cell_table.changes(spark, name).count() == valid.distinct().count()
     assert rows(cell_table.scan_cells(spark, name)) == rows(cells.scan(valid))
     cell_table.drop_cell_table(spark, name)
+
+
+def test_get_same_with_and_without_broadcast(spark, data_dir):
+    changes = cells.valid_changes(spark.read.parquet(str(data_dir / "sf0.01" / "cell_changes.parquet")), ["info", "score"])
+    keys = cells.scan(changes).select(*cells.CELL).sample(fraction=0.3, seed=5)
+    assert rows(cells.get(changes, keys, broadcast_keys=True)) == rows(cells.get(changes, keys))
+    row_keys = keys.select("row_key")
+    assert rows(cells.get_rows(changes, row_keys, True)) == rows(cells.get_rows(changes, row_keys))

@@ -61,3 +61,17 @@ def test_attach_names_and_join_back(spark):
     facts = spark.createDataFrame([(10, 1), (30, 2), (40, 3)], "movie_id long, rate int")
     assert rows(relational.join_back(picks, items, facts).select("movie_name", "rate")) == \
         [("X", 1), ("X", 1), ("X", 2)]
+
+
+def test_join_split_hot_matches_plain_join(spark):
+    left = spark.createDataFrame([(i, "hot" if i % 3 == 0 else (None if i % 7 == 0 else f"k{i % 11}"))
+                                  for i in range(300)], "id long, k string")
+    right = spark.createDataFrame([("hot", "H"), ("k1", "one"), ("k2", "two")], "k string, v string")
+    hot = [r.k for r in relational.hot_keys(left, ["k"], 0.2).collect()]
+    assert hot == ["hot"]
+    for how in ("inner", "left"):
+        split = relational.join_split_hot(left, right, ["k"], how, 0.2)
+        plain = left.join(right, "k", how)
+        assert rows(split.select("id", "k", "v")) == rows(plain.select("id", "k", "v"))
+    plan = relational.join_split_hot(left, right, ["k"], "left", 0.2)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan
