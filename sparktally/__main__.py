@@ -30,6 +30,7 @@ def jobs() -> dict[str, object]:
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the command line, then list the jobs or run one; returns the exit code."""
     parser = argparse.ArgumentParser(prog="python -m sparktally", description=__doc__)
     sub = parser.add_subparsers(dest="command", required=True)
     sub.add_parser("list", help="list the jobs")
