@@ -63,11 +63,11 @@ def top_ads(counts: DataFrame, by: tuple[str, ...] = ("province",), n: int = 3)
     return collect_ranked(ranked, list(by), ["ad", "n"], "ads")
 
 
-def province_users(click_rows: DataFrame) -> DataFrame:
-    """Exact distinct users (as text) and clicks per province.
+def province_users(click_rows: DataFrame, by: tuple[str, ...] = ("province",)) -> DataFrame:
+    """Exact distinct users (as text) and clicks per province (or other ``by`` keys).
 
     Spark plans the distinct count as an aggregation on (province, user) first, so a
     province with a quarter of all clicks is still spread over many tasks.
     """
-    return click_rows.groupBy("province").agg(F.count_distinct("user_id").alias("users"),
-                                              F.count(F.lit(1)).alias("clicks"))
+    return click_rows.groupBy(*by).agg(F.count_distinct("user_id").alias("users"),
+                                       F.count(F.lit(1)).alias("clicks"))

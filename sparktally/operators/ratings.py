@@ -184,3 +184,8 @@ def genre_rating_stats(ratings: DataFrame, movies: DataFrame, sep: str = "|") ->
     return joined.groupBy("genre").agg(
         F.count(F.lit(1)).alias("movies"), F.sum("_n").alias("n"),
         (F.sum("_sum") / F.sum("_rated")).alias("avg_rate"))
+
+
+def rating_histogram(ratings: DataFrame) -> DataFrame:
+    """Rating rows per movie and rate value (NULL is a value): ``movie_id, rate, n``."""
+    return ratings.groupBy("movie_id", "rate").agg(F.count(F.lit(1)).alias("n"))

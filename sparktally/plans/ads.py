@@ -47,3 +47,8 @@ def ad_click_records(spark: SparkSession, base: str, out_dir: str | None = None)
 def province_distinct_users(spark: SparkSession, base: str) -> DataFrame:
     """Exact distinct clicking users (as text) and clicks per province."""
     return ads.province_users(ads.clicks(_lines(spark, base)))
+
+
+def province_city_users(spark: SparkSession, base: str) -> DataFrame:
+    """Exact distinct clicking users (as text) and clicks per (province, city)."""
+    return ads.province_users(ads.clicks(_lines(spark, base)), ("province", "city"))

@@ -96,3 +96,8 @@ def genre_rating_stats(spark: SparkSession, base: str) -> DataFrame:
     """Rated movies, rating rows and mean rating per genre ('|'-separated ``movies.genres``)."""
     movies = read_table(spark, base, "movies", ["movie_id", "genres"])
     return r.genre_rating_stats(_ratings(spark, base), movies)
+
+
+def movie_rating_histogram(spark: SparkSession, base: str) -> DataFrame:
+    """Rating rows per movie and rate value, the distribution behind each mean."""
+    return r.rating_histogram(_ratings(spark, base))
