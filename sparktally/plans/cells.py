@@ -142,3 +142,17 @@ def cell_row_get(spark: SparkSession, base: str, rows=None) -> DataFrame:
         wanted = spark.createDataFrame([(k,) for k in dict.fromkeys(requested)], "row_key string")
         small = len(requested) <= BROADCAST_KEYS_MAX
     return cells.get_rows(cells.valid_changes(_changes(spark, base), FAMILIES), wanted, broadcast_keys=small)
+
+
+def cell_table_compaction(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """Load the change log into a cell table, compact it and return the changes it keeps.
+
+    Per cell: the newest three live puts (one per seq) and the last delete.  Reads of
+    the compacted table - scans, gets, versions - equal those of the full log.
+    """
+    out = output_dir(spark, "cell_table_compaction", out_dir)
+    name = f"compacted_{out.rsplit('/', 1)[-1]}"
+    cell_table.create_cell_table(spark, name, FAMILIES, f"{out}/table", MAX_VERSIONS)
+    cell_table.append_changes(spark, name, cells.valid_changes(_changes(spark, base), FAMILIES))
+    cell_table.compact_cell_table(spark, name, f"{out}/compacted")
+    return spark.read.parquet(f"{out}/compacted").select(*cells.CHANGE_COLUMNS)
