@@ -29,6 +29,7 @@ def top_n_per_group(df: DataFrame, group: Sequence[str], order: Sequence[Column]
 def top_k(df: DataFrame, order: Sequence[Column], k: int, rank_col: str = "rank") -> DataFrame:
     """The first ``k`` rows by ``order`` with a rank from 1 (ties broken by ``order`` alone)."""
     best = df.orderBy(*order).limit(k)
+    # The window runs in one task on purpose: it numbers the at most k rows left after the limit.
     return best.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)))
 
 
