@@ -24,6 +24,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from sparktally.functions.fields import field
 from sparktally.operators import actions, ads, cells, lookup, ratings, text, traffic
+from sparktally.sources.copy import filesystem
 from sparktally.streaming.snapshots import read_snapshot, replace_sink, upsert_sink
 
 
@@ -67,16 +68,26 @@ def await_all(queries: Sequence[StreamingQuery]) -> None:
 
 
 def _read_files(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Rows committed by a file sink (its metadata log lists them), or no rows yet."""
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except Exception:
+    """Rows committed by a file sink (its metadata log lists them), or no rows before its first batch."""
+    from pyarrow import fs as pafs
+    fs, local = filesystem(path)
+    if fs.get_file_info(local).type == pafs.FileType.NotFound:
         return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
 
 
 # Traffic -------------------------------------------------------------------------------
 
 QUARANTINE_SCHEMA = "file_name string, line_no bigint, line string, n_fields int, reason string"
+
+
+def quarantined_lines(spark: SparkSession, out: str) -> DataFrame:
+    """Lines a log stream set aside so far: ``file_name, line_no, line, n_fields, reason``.
+
+    For the traffic-totals, click and action streams; the flow check's rejects are in
+    :func:`flow_check_result`.
+    """
+    return _read_files(spark, f"{out}/quarantine", QUARANTINE_SCHEMA)
 TOTALS_SCHEMA = "phone string, up bigint, down bigint"
 
 
@@ -167,6 +178,11 @@ def ad_hourly_clicks_result(spark: SparkSession, out: str) -> DataFrame:
     return read_snapshot(spark, f"{out}/hourly", HOURLY_SCHEMA)
 
 
+def late_rows(spark: SparkSession, out: str) -> DataFrame:
+    """Click lines diverted as too late: ``file_name, line_no, line, event_time, arrived_at``."""
+    return _read_files(spark, f"{out}/late", LATE_SCHEMA)
+
+
 AD_COUNT_SCHEMA = "province string, ad string, n bigint"
 TOP_ADS_SCHEMA = "province string, ads array<struct<ad:string,n:bigint>>"
 
@@ -237,6 +253,11 @@ def start_cell_apply(changes: DataFrame, out: str, families: Sequence[str], avai
             _upsert(state, out, "state", CELL_STATE_SCHEMA, cells.CELL, available_now, interval)]
 
 
+def invalid_cell_changes(spark: SparkSession, out: str) -> DataFrame:
+    """Changes the cell stream quarantined, with their ``reason``."""
+    return _read_files(spark, f"{out}/quarantine", INVALID_SCHEMA)
+
+
 def cell_apply_result(spark: SparkSession, out: str) -> DataFrame:
     """``row_key, family, qualifier, value, seq`` of every cell with a live put."""
     s = read_snapshot(spark, f"{out}/state", CELL_STATE_SCHEMA)

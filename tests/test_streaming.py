@@ -41,8 +41,8 @@ def test_traffic_totals_restart(spark, scratch):
     got = rows(jobs.traffic_totals_result(spark, f"{scratch}/out"), "phone")
     assert got == [("p1", 24, 6, 30), ("p3", 5, 5, 10)]
     assert rows(traffic.phone_totals(a.unionByName(b).unionByName(c)), "phone") == got
-    quarantined = spark.read.parquet(f"{scratch}/out/quarantine").collect()
-    assert [r.line_no for r in quarantined] == [2]
+    quarantined = jobs.quarantined_lines(spark, f"{scratch}/out").collect()
+    assert [(r.line_no, r.reason) for r in quarantined] == [(2, "bad_number")]
 
 
 def test_flow_check_exactly_once(spark, scratch):
@@ -66,6 +66,8 @@ def test_cell_apply_any_order_with_replays(spark, scratch):
     got = rows(jobs.cell_apply_result(spark, f"{scratch}/out"))
     assert got == rows(cells.scan(cells.valid_changes(spark.createDataFrame(changes, schema), ["info", "score"])))
     assert got == [("r", "info", "q", "c", 4)]
+    # the invalid change is in the replayed slice, so both deliveries are quarantined
+    assert [r.reason for r in jobs.invalid_cell_changes(spark, f"{scratch}/out").collect()] == ["undeclared_family"] * 2
 
 
 def test_hourly_clicks_divert_late_lines(spark, scratch):
@@ -87,8 +89,8 @@ def test_hourly_clicks_divert_late_lines(spark, scratch):
     got = [(r.window_start.hour, r.province, r.ad, r.n)
            for r in jobs.ad_hourly_clicks_result(spark, f"{scratch}/out").orderBy("window_start", "ad").collect()]
     assert got == [(0, "P", "1", 3), (1, "P", "2", 1), (2, "P", "2", 1)]
-    assert [r.line_no for r in spark.read.parquet(f"{scratch}/out/late").collect()] == [11]
-    assert sorted(r.reason for r in spark.read.parquet(f"{scratch}/out/quarantine").collect()) == ["short", "untimed"]
+    assert [r.line_no for r in jobs.late_rows(spark, f"{scratch}/out").collect()] == [11]
+    assert sorted(r.reason for r in jobs.quarantined_lines(spark, f"{scratch}/out").collect()) == ["short", "untimed"]
 
 
 def test_snapshots_are_idempotent(spark, scratch):
