@@ -1,9 +1,12 @@
 """A wide-column table stored as a Spark catalog table of changes.
 
-The table holds one row per distinct change - ``row_key, qualifier, value, seq, op``
-plus the partition column ``family`` - and its families and version limit live in
-table properties.  It is bucketed by ``row_key``, so checking a batch against what is
-stored shuffles only the batch.  Reads apply :mod:`sparktally.operators.cells`.
+The table holds the changes - ``row_key, qualifier, value, seq, op`` - partitioned by
+``family`` and by ``batch``, the identity of the batch that brought them: a row count
+and two order-independent hashes of the batch's distinct rows.  Appending a batch
+whose partition already exists does nothing, so a replayed batch leaves the table
+unchanged at the cost of one pass over the batch, never a join against the stored
+table.  Families and the version limit live in table properties.  Reads apply
+:mod:`sparktally.operators.cells`, which ignores repeated changes.
 """
 
 from __future__ import annotations
@@ -16,7 +19,8 @@ from pyspark.sql import functions as F
 
 from sparktally.operators import cells
 
-CHANGE_SCHEMA = "row_key string, qualifier string, value string, seq bigint, op string, family string"
+CHANGE_SCHEMA = ("row_key string, qualifier string, value string, seq bigint, op string, family string, "
+                 "batch string")
 
 
 def table_name(name: str) -> str:
@@ -24,19 +28,17 @@ def table_name(name: str) -> str:
     return name.replace(":", ".")
 
 
-def _layout(buckets: int) -> str:
-    return f"USING parquet PARTITIONED BY (family) CLUSTERED BY (row_key) INTO {buckets} BUCKETS"
+LAYOUT = "USING parquet PARTITIONED BY (family, batch)"
 
 
 def create_cell_table(spark: SparkSession, name: str, families: Sequence[str], location: str,
-                      max_versions: int = 3, buckets: int = 16) -> bool:
+                      max_versions: int = 3) -> bool:
     """Create the table with fixed ``families`` at ``location``; False when it already exists."""
     name = table_name(name)
     if spark.catalog.tableExists(name):
         return False
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({CHANGE_SCHEMA}) {_layout(buckets)} LOCATION '{location}' "
-              f"TBLPROPERTIES ('cells.families' = '{','.join(families)}', 'cells.max_versions' = '{max_versions}', "
-              f"'cells.buckets' = '{buckets}')")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({CHANGE_SCHEMA}) {LAYOUT} LOCATION '{location}' "
+              f"TBLPROPERTIES ('cells.families' = '{','.join(families)}', 'cells.max_versions' = '{max_versions}')")
     return True
 
 
@@ -73,8 +75,19 @@ def changes(spark: SparkSession, name: str) -> DataFrame:
     return spark.table(table_name(name)).select(*cells.CHANGE_COLUMNS)
 
 
-def append_changes(spark: SparkSession, name: str, batch: DataFrame) -> None:
-    """Append the valid changes of ``batch`` that the table does not hold yet.
+def batch_identity(batch: DataFrame) -> str:
+    """Name of a batch's content: its distinct row count and two XOR-combined row hashes.
+
+    Independent of row order and partitioning; one aggregation pass over the batch.
+    """
+    cols = [F.col(c) for c in cells.CHANGE_COLUMNS]
+    row = batch.agg(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64(*cols)).alias("a"),
+                    F.bit_xor(F.hash(*cols)).alias("b")).first()
+    return f"{row.n}-{(row.a or 0) & 0xFFFFFFFFFFFFFFFF:016x}-{(row.b or 0) & 0xFFFFFFFF:08x}"
+
+
+def append_changes(spark: SparkSession, name: str, batch: DataFrame) -> bool:
+    """Append the distinct changes of ``batch``; False when the table already holds this batch.
 
     Applying the same batch twice leaves the table unchanged.  Invalid changes
     raise: filter them with :func:`sparktally.operators.cells.valid_changes` first.
@@ -84,12 +97,13 @@ def append_changes(spark: SparkSession, name: str, batch: DataFrame) -> None:
     bad = cells.invalid_changes(batch, declared).limit(1).collect()
     if bad:
         raise ValueError(f"invalid change for {name}: {bad[0].asDict()}")
-    incoming = batch.select(*cells.CHANGE_COLUMNS).distinct().alias("_in")
-    stored = changes(spark, name).alias("_st")
-    same = [F.col(f"_in.{c}").eqNullSafe(F.col(f"_st.{c}")) for c in cells.CHANGE_COLUMNS]
-    fresh = incoming.join(stored, same, "left_anti").select(*[F.col(f"_in.{c}").alias(c) for c in cells.CHANGE_COLUMNS])
-    # By name, never by position: the partition column sits last in the stored schema.
-    spark.sql(f"INSERT INTO {name} BY NAME SELECT * FROM {{fresh}}", fresh=fresh)
+    incoming = batch.select(*cells.CHANGE_COLUMNS).distinct()
+    ident = batch_identity(incoming)
+    if spark.sql(f"SHOW PARTITIONS {name}").where(F.col("partition").endswith(f"/batch={ident}")).count():
+        return False
+    # By name, never by position: the partition columns sit last in the stored schema.
+    spark.sql(f"INSERT INTO {name} BY NAME SELECT *, '{ident}' AS batch FROM {{incoming}}", incoming=incoming)
+    return True
 
 
 def put_cells(spark: SparkSession, name: str, values: DataFrame, seq: int) -> None:
@@ -118,20 +132,23 @@ def get_cells(spark: SparkSession, name: str, keys: DataFrame) -> DataFrame:
 def compact_cell_table(spark: SparkSession, name: str, location: str) -> int:
     """Rewrite the table at ``location`` keeping only what reads need; returns the rows kept.
 
-    See :func:`sparktally.operators.cells.compacted`.  The compacted changes are
-    written as a new bucketed table at ``location`` and the table is then pointed
-    at it in one catalog step, so readers never see a partial rewrite; the old files
-    stay where they were.  After compaction a replayed old batch may add rows again,
-    which reads ignore.
+    See :func:`sparktally.operators.cells.compacted`.  The compacted changes become a
+    new table at ``location`` with the same properties, which then takes over the
+    name; the old table is dropped from the catalog and its files stay where they
+    were.  (Repointing the old table would not do: every partition keeps its own
+    location.)  After compaction a replayed old batch is appended again, which reads
+    ignore.
     """
     name = table_name(name)
-    buckets = int(_property(spark, name, "cells.buckets"))
-    keep = cells.compacted(changes(spark, name), max_versions(spark, name))
-    staging = f"{name}_compacting_{uuid.uuid4().hex[:8]}"
-    spark.sql(f"CREATE TABLE {staging} {_layout(buckets)} LOCATION '{location}' AS SELECT * FROM {{keep}}",
+    props = {k: _property(spark, name, k) for k in ("cells.families", "cells.max_versions")}
+    keep = cells.compacted(changes(spark, name), int(props["cells.max_versions"]))
+    tag = uuid.uuid4().hex[:8]
+    staging, retired = f"{name}_compacted_{tag}", f"{name}_retired_{tag}"
+    properties = ", ".join(f"'{k}' = '{v}'" for k, v in props.items())
+    spark.sql(f"CREATE TABLE {staging} {LAYOUT} LOCATION '{location}' TBLPROPERTIES ({properties}) AS "
+              f"SELECT *, 'compacted-{tag}' AS batch FROM {{keep}}",
               keep=keep.select(*[c for c in cells.CHANGE_COLUMNS if c != "family"], "family"))
-    spark.sql(f"DROP TABLE {staging}")
-    spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
-    spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
-    spark.catalog.refreshTable(name)
+    spark.sql(f"ALTER TABLE {name} RENAME TO {retired}")
+    spark.sql(f"ALTER TABLE {staging} RENAME TO {name}")
+    spark.sql(f"DROP TABLE {retired}")
     return spark.table(name).count()

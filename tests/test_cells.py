@@ -126,7 +126,7 @@ def test_table_lifecycle_and_replay(spark, scratch):
 
 def test_compaction_keeps_every_read(spark, scratch):
     name = f"compact_{uuid.uuid4().hex[:8]}"
-    cell_table.create_cell_table(spark, name, ["info", "score"], f"{scratch}/t", max_versions=2, buckets=4)
+    cell_table.create_cell_table(spark, name, ["info", "score"], f"{scratch}/t", max_versions=2)
     data = [("r", "info", "q", v, seq, "put") for seq, v in enumerate("abcdef", start=1)]
     data += [("r", "info", "q", None, 2, "delete"), ("r", "info", "q", "z", 6, "put"),
              ("s", "score", "m", "x", 1, "put"), ("s", "score", "m", None, 3, "delete"),
@@ -135,7 +135,8 @@ def test_compaction_keeps_every_read(spark, scratch):
     before_scan = rows(cell_table.scan_cells(spark, name))
     before_versions = rows(cells.versions(cell_table.changes(spark, name), 2))
     kept = cell_table.compact_cell_table(spark, name, f"{scratch}/t2")
-    assert kept < len(data)
+    assert kept == cells.compacted(spark.createDataFrame(data, SCHEMA), 2).count() < len(data)
+    assert all("/t2/" in f for f in spark.table(name).inputFiles())
     assert rows(cell_table.scan_cells(spark, name)) == before_scan == [("r", "info", "q", "z", 6)]
     assert rows(cells.versions(cell_table.changes(spark, name), 2)) == before_versions
     late = spark.createDataFrame([("s", "score", "m", "old", 3, "put"), ("r", "info", "q", "w", 7, "put")], SCHEMA)
