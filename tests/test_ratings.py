@@ -70,3 +70,21 @@ def test_latest_per_key(spark):
     assert got == [(1, 1, 2), (2, 1, None)]
     again = r.latest_per_key(r.latest_per_key(df).unionByName(df))
     assert rows(again, "user_id") == rows(r.latest_per_key(df), "user_id")
+
+
+def test_merge_table_in_parts_and_replayed(spark, scratch, data_dir):
+    import uuid
+
+    from sparktally.sources.versioned import merge_into_table
+    schema = "user_id bigint, movie_id bigint, rate int, rated_at timestamp"
+    all_rows = spark.read.parquet(str(data_dir / "sf0.01" / "ratings.parquet")).select(
+        "user_id", "movie_id", "rate", "rated_at")
+    first = all_rows.where("pmod(xxhash64(user_id, movie_id, rated_at), 2) = 0")
+    second = all_rows.where("pmod(xxhash64(user_id, movie_id, rated_at), 2) = 1")
+    name = f"latest_{uuid.uuid4().hex[:8]}"
+    root = f"{scratch}/latest"
+    for part in (second, first, second):
+        table = merge_into_table(spark, name, root, part, r.latest_per_key, schema)
+    assert rows(table) == rows(r.latest_per_key(all_rows))
+    locations = {f.rsplit("/", 1)[0] for f in table.inputFiles()}
+    assert len(locations) == 1                                  # one snapshot is the table
