@@ -124,6 +124,11 @@ def scan_cells(spark: SparkSession, name: str) -> DataFrame:
     return cells.scan(changes(spark, name))
 
 
+def versions_cells(spark: SparkSession, name: str) -> DataFrame:
+    """The newest live versions of every cell, as many as the table keeps, newest first."""
+    return cells.versions(changes(spark, name), max_versions(spark, name))
+
+
 def get_cells(spark: SparkSession, name: str, keys: DataFrame) -> DataFrame:
     """Newest live values of the requested cells."""
     return cells.get(changes(spark, name), keys)

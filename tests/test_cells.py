@@ -104,6 +104,7 @@ def test_table_lifecycle_and_replay(spark, scratch):
     values = cells.rows_to_cells(wide, "row", {"info": ["student_id", "class"], "score": ["understanding", "programming"]})
     cell_table.put_cells(spark, name, values, seq=1)
     assert cell_table.scan_cells(spark, name).count() == 18
+    assert cell_table.versions_cells(spark, name).count() == 18
     stored = cell_table.changes(spark, name).count()
     cell_table.put_cells(spark, name, values, seq=1)                     # a replayed batch
     assert cell_table.changes(spark, name).count() == stored
