@@ -39,20 +39,27 @@ def name_directory(roster: DataFrame, key: str = "student_id", name: str = "name
             .groupBy(normalize_key(key).alias("key_norm")).agg(F.min(usable).alias(name)))
 
 
+# A directory with at most this many ids is broadcast to the requests.
+BROADCAST_MAX_IDS = 500_000
+
+
 def lookup_names(requests: DataFrame, directory: DataFrame, key: str = "student_id", name: str = "name",
-                 hot_share: float | None = 0.01) -> DataFrame:
+                 hot_share: float | None = 0.01, broadcast_max_ids: int = BROADCAST_MAX_IDS) -> DataFrame:
     """Every request with ``name`` (NULL when unknown or blank) and ``found``.
 
     A left join on the normalized key against a directory with unique keys: one
-    output row per request.  Spark broadcasts a small directory by its size; for a
-    large one, ids asked for in at least ``hot_share`` of the requests are joined
-    through a broadcast of their few directory rows (see
-    :func:`sparktally.operators.relational.join_split_hot`), so a popular id never
-    lands whole in one task.  ``hot_share=None`` joins plainly, as a stream must.
+    output row per request.  The directory is counted (stopping past the bound) and
+    broadcast when it holds at most ``broadcast_max_ids`` ids.  Beyond that, ids
+    asked for in at least ``hot_share`` of the requests are joined through a
+    broadcast of their few directory rows (see
+    :func:`sparktally.operators.relational.join_split_hot`) and the rest by shuffle,
+    so a popular id never lands whole in one task; ``hot_share=None`` joins plainly.
     """
     keyed = requests.withColumn("_key", normalize_key(key))
     names = directory.withColumnRenamed("key_norm", "_key")
-    if hot_share is None:
+    if names.limit(broadcast_max_ids + 1).count() <= broadcast_max_ids:
+        joined = keyed.join(F.broadcast(names), "_key", "left")
+    elif hot_share is None:
         joined = keyed.join(names, "_key", "left")
     else:
         joined = join_split_hot(keyed, names, ["_key"], "left", hot_share)

@@ -24,3 +24,14 @@ def test_key_conflicts(spark):
         [("K1", "Ada"), (" k1", "Bea"), ("K1\t", "Ada"), ("K2", "x"), ("k2", None), ("K3", "y"), (None, "z"),
          (None, "w")], "student_id string, name string")
     assert rows(lookup.key_conflicts(roster), "student_key") == [("k1", 3, 2), ("k2", 2, 1)]
+
+
+def test_join_paths_agree(spark, data_dir):
+    base = str(data_dir / "sf0.01")
+    directory = lookup.name_directory(spark.read.parquet(f"{base}/roster.parquet"))
+    requests = spark.read.parquet(f"{base}/roster_requests.parquet").select("request_id", "student_id")
+    broadcast = rows(lookup.lookup_names(requests, directory))
+    split = rows(lookup.lookup_names(requests, directory, broadcast_max_ids=1))
+    plain = rows(lookup.lookup_names(requests, directory, hot_share=None, broadcast_max_ids=1))
+    assert broadcast == split == plain
+    assert len(broadcast) == requests.count()
