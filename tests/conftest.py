@@ -39,3 +39,13 @@ def rows(df, *order):
     """Collected rows as tuples, sorted by the given columns (or fully)."""
     data = [tuple(r) for r in (df.orderBy(*order) if order else df).collect()]
     return data if order else sorted(data, key=repr)
+
+
+def physical_plan(df) -> str:
+    """The physical plan as ``DataFrame.explain`` prints it."""
+    import contextlib
+    import io
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain()
+    return out.getvalue()

@@ -10,10 +10,11 @@ from sparktally.plans import lookup as lookup_jobs
 from sparktally.plans import ratings as rating_jobs
 from sparktally.plans import text as text_jobs
 from sparktally.plans import traffic as traffic_jobs
+from tests.conftest import physical_plan
 
 
 def plan(df):
-    return df._jdf.queryExecution().executedPlan().toString()
+    return physical_plan(df)
 
 
 @pytest.fixture(scope="module")
@@ -46,7 +47,7 @@ def test_global_top_k_uses_take_ordered(spark, base):
 
 def test_scans_are_pruned_and_filters_pushed(spark, base):
     df = rating_jobs.movie_age_avg_rating(spark, base)
-    text = df._jdf.queryExecution().executedPlan().toString()
+    text = plan(df)
     assert "PushedFilters: [IsNotNull(movie_id), EqualTo(movie_id,1)" in text
     assert "ReadSchema: struct<user_id:bigint,movie_id:bigint,rate:int>" in text
     lines = ads.clicks(spark.read.parquet(f"{base}/ad_lines.parquet"))

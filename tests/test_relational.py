@@ -5,7 +5,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from sparktally.operators import relational, text
-from tests.conftest import rows
+from tests.conftest import physical_plan, rows
 
 FIELDS = {"phone": (1, "string"), "up": (8, "bigint"), "down": (9, "bigint")}
 
@@ -73,5 +73,5 @@ def test_join_split_hot_matches_plain_join(spark):
         split = relational.join_split_hot(left, right, ["k"], how, 0.2)
         plain = left.join(right, "k", how)
         assert rows(split.select("id", "k", "v")) == rows(plain.select("id", "k", "v"))
-    plan = relational.join_split_hot(left, right, ["k"], "left", 0.2)._jdf.queryExecution().executedPlan().toString()
+    plan = physical_plan(relational.join_split_hot(left, right, ["k"], "left", 0.2))
     assert "BroadcastHashJoin" in plan
