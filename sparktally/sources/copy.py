@@ -27,6 +27,8 @@ from pyarrow import fs as pafs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sparktally.session import run_dir
+
 CHUNK = 4 * 1024 * 1024
 LISTING_SCHEMA = "path string, kind string, bytes bigint"
 REPORT_SCHEMA = "path string, kind string, bytes bigint, status string, error string"
@@ -140,17 +142,19 @@ def _copy_partition(source_uri: str, target_uri: str, ignore_failures: bool):
     return run
 
 
-def copy_tree(spark: SparkSession, source: str, target: str, work_dir: str, max_tasks: int,
-              ignore_failures: bool = False) -> DataFrame:
+def copy_tree(spark: SparkSession, source: str, target: str, max_tasks: int, ignore_failures: bool = False,
+              work_dir: str | None = None) -> DataFrame:
     """Copy ``source`` to ``target/<source name>`` and return the report.
 
     Report: ``path, kind, bytes, status, error`` per entry, written once to
-    ``work_dir/report`` so that reading it again copies nothing again.  With
+    ``<work_dir>/report`` (``work_dir`` defaults to a fresh folder under the shared
+    folder) so that reading it again copies nothing again.  With
     ``ignore_failures`` false the first failure fails the job (after Spark's task
     retries); with it true failures are reported and everything else is copied.
     """
     if max_tasks < 1:
         raise ValueError("max_tasks must be at least 1")
+    work_dir = work_dir or run_dir(spark, "copy_tree")
     src = source.rstrip("/")
     name = posixpath.basename(src)
     dest = f"{target.rstrip('/')}/{name}"

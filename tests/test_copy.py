@@ -30,7 +30,7 @@ def build_tree(root):
 def test_copy_tree(spark, scratch):
     src = os.path.join(scratch, "source")
     layout = build_tree(src)
-    report = copy_tree(spark, src, os.path.join(scratch, "target"), os.path.join(scratch, "work"), max_tasks=3)
+    report = copy_tree(spark, src, os.path.join(scratch, "target"), max_tasks=3, work_dir=os.path.join(scratch, "work"))
     got = {r.path: r for r in report.collect()}
     assert set(got) == set(layout) | {"a", "a/b", "a/empty_dir", "with space"}
     assert {r.status for r in got.values()} == {"copied"}
@@ -48,27 +48,27 @@ def test_copy_failures(spark, scratch):
     build_tree(src)
     blocker = os.path.join(scratch, "target", "source", "a", "b", "c.txt")
     os.makedirs(os.path.join(blocker, "inner"))           # a non-empty folder where a file must land
-    report = copy_tree(spark, src, os.path.join(scratch, "target"), os.path.join(scratch, "work1"), max_tasks=2,
+    report = copy_tree(spark, src, os.path.join(scratch, "target"), max_tasks=2, work_dir=os.path.join(scratch, "work1"),
                        ignore_failures=True)
     failed = [r for r in report.collect() if r.status == "failed"]
     assert [r.path for r in failed] == ["a/b/c.txt"] and failed[0].error
     with pytest.raises(PythonException):
-        copy_tree(spark, src, os.path.join(scratch, "target"), os.path.join(scratch, "work2"), max_tasks=2)
+        copy_tree(spark, src, os.path.join(scratch, "target"), max_tasks=2, work_dir=os.path.join(scratch, "work2"))
     with pytest.raises(ValueError):
-        copy_tree(spark, src, os.path.join(src, "inside"), os.path.join(scratch, "work3"), max_tasks=2)
+        copy_tree(spark, src, os.path.join(src, "inside"), max_tasks=2, work_dir=os.path.join(scratch, "work3"))
 
 
 def test_copy_never_overwrites(spark, scratch):
     src = os.path.join(scratch, "source")
     layout = build_tree(src)
-    first = copy_tree(spark, src, os.path.join(scratch, "target"), os.path.join(scratch, "w1"), max_tasks=2)
+    first = copy_tree(spark, src, os.path.join(scratch, "target"), max_tasks=2, work_dir=os.path.join(scratch, "w1"))
     assert {r.status for r in first.collect()} == {"copied"}
-    again = copy_tree(spark, src, os.path.join(scratch, "target"), os.path.join(scratch, "w2"), max_tasks=2)
+    again = copy_tree(spark, src, os.path.join(scratch, "target"), max_tasks=2, work_dir=os.path.join(scratch, "w2"))
     assert {r.status for r in again.collect()} == {"copied"}          # identical bytes: a harmless re-run
     changed = os.path.join(scratch, "target", "source", "a", "b", "c.txt")
     with open(changed, "wb") as f:
         f.write(b"edited at the target")
-    report = copy_tree(spark, src, os.path.join(scratch, "target"), os.path.join(scratch, "w3"), max_tasks=2,
+    report = copy_tree(spark, src, os.path.join(scratch, "target"), max_tasks=2, work_dir=os.path.join(scratch, "w3"),
                        ignore_failures=True)
     failed = [r for r in report.collect() if r.status == "failed"]
     assert [r.path for r in failed] == ["a/b/c.txt"] and "other content" in failed[0].error
