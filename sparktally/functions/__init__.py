@@ -1,7 +1,7 @@
 """Column expressions shared by the jobs: field splitting, number parsing, tokenizing."""
 
 from sparktally.functions.fields import (
-    field, field_count, integer_or_null, is_integer_text, millis_to_timestamp, split_fields, utc_day,
+    epoch_millis_or_null, field, field_count, integer_or_null, is_integer_text, millis_to_timestamp, split_fields, utc_day,
     with_fields,
 )
 from sparktally.functions.tokens import (
@@ -9,6 +9,6 @@ from sparktally.functions.tokens import (
 )
 
 __all__ = [
-    "body_lines", "doc_name", "field", "field_count", "integer_or_null", "is_integer_text",
+    "epoch_millis_or_null", "body_lines", "doc_name", "field", "field_count", "integer_or_null", "is_integer_text",
     "millis_to_timestamp", "space_tokens", "split_fields", "utc_day", "whitespace_tokens", "with_fields",
 ]

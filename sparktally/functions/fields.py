@@ -75,11 +75,22 @@ def integer_or_null(c: Column | str) -> Column:
     return F.when(is_integer_text(c), c.try_cast("bigint"))
 
 
+# Epoch milliseconds of 0001-01-01T00:00:00 and 9999-12-31T23:59:59.999 UTC: the
+# instants a timestamp column holds.
+MIN_MILLIS, MAX_MILLIS = -62_135_596_800_000, 253_402_300_799_999
+
+
+def epoch_millis_or_null(c: Column | str) -> Column:
+    """The text as epoch milliseconds when it is a plain integer within the timestamp range."""
+    ms = integer_or_null(c)
+    return F.when(ms.between(MIN_MILLIS, MAX_MILLIS), ms)
+
+
 def millis_to_timestamp(c: Column | str) -> Column:
-    """Epoch milliseconds (text or number) as a timestamp; NULL unless a plain integer."""
-    return F.timestamp_millis(integer_or_null(c))
+    """Epoch milliseconds (text) as a timestamp; NULL unless a plain integer in range."""
+    return F.timestamp_millis(epoch_millis_or_null(c))
 
 
 def utc_day(millis: Column) -> Column:
-    """UTC calendar date of an epoch-milliseconds value, whatever the session time zone."""
+    """UTC calendar date of an epoch-milliseconds value in range, whatever the session time zone."""
     return F.date_from_unix_date(F.floor(millis / F.lit(86_400_000)).cast("int"))

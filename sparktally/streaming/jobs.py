@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from sparktally.functions.fields import field
+from sparktally.functions.fields import epoch_millis_or_null, field
 from sparktally.operators import actions, ads, cells, lookup, ratings, text, traffic
 from sparktally.sources.copy import filesystem
 from sparktally.streaming.snapshots import read_snapshot, replace_sink, upsert_sink
@@ -153,12 +153,13 @@ def start_ad_hourly_clicks(lines: DataFrame, out: str, lateness_hours: int = 2,
     ``lateness_hours`` behind the newest event seen; the watermark allows one hour
     more, which bounds the window state without ever dropping an on-time line.
     """
-    parsed = ads.parse_lines(lines).withColumn("_t", field("_f", 0))
-    timed = F.col("usable") & F.col("_t").rlike(r"\A[0-9]+\z")
+    parsed = (ads.parse_lines(lines).withColumn("_t", field("_f", 0))
+              .withColumn("_ms", epoch_millis_or_null(F.col("_t"))))
+    timed = F.col("usable") & F.col("_t").rlike(r"\A[0-9]+\z") & F.col("_ms").isNotNull()
     rejected = parsed.where(~timed).select("file_name", "line_no", "line", "n_fields",
                                            F.when(F.col("usable"), "untimed").otherwise("short").alias("reason"))
     events = (parsed.where(timed)
-              .withColumn("event_time", F.timestamp_millis(F.col("_t").cast("bigint")))
+              .withColumn("event_time", F.timestamp_millis(F.col("_ms")))
               .withColumn("_late", F.col("arrived_at") > F.col("event_time") + F.expr(f"INTERVAL {lateness_hours} HOURS")))
     late = events.where("_late").select("file_name", "line_no", "line", "event_time", "arrived_at")
     counts = (events.where(~F.col("_late"))

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sparktally.functions import (
+    epoch_millis_or_null, millis_to_timestamp,
     body_lines, doc_name, integer_or_null, is_integer_text, space_tokens, split_fields, utc_day,
     whitespace_tokens,
 )
@@ -75,3 +76,13 @@ def test_doc_name_and_utc_day(spark):
     got = df.select(doc_name("p").alias("d"), utc_day(F.col("ms")).cast("string").alias("day")).collect()
     assert [(r.d, r.day) for r in got] == [("my doc+1.txt", "1970-01-01"), ("README", "1969-12-31"),
                                           ("", "1970-01-02")]
+
+
+def test_epoch_millis_out_of_range_is_null(spark):
+    values = ["0", "1772323617843", "-62135596800000", "253402300799999", "253402300800000",
+              "99999999999999999", "999999999999999999999"]
+    df = spark.createDataFrame([(v,) for v in values], "s string")
+    got = [r.ok for r in df.select(millis_to_timestamp("s").isNotNull().alias("ok")).collect()]
+    assert got == [True, True, True, True, False, False, False]
+    days = df.select(utc_day(epoch_millis_or_null("s")).alias("d")).collect()
+    assert days[-1].d is None and str(days[1].d) == "2026-03-01"
