@@ -8,6 +8,8 @@ gathers ratings on the driver.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -36,18 +38,79 @@ def holdout_latest(current: DataFrame, min_rows: int = 5) -> tuple[DataFrame, Da
     return train, holdout
 
 
-def fit(train: DataFrame, rank: int = 10, reg: float = 0.1, max_iter: int = 10, seed: int = 7) -> ALSModel:
+INT_MAX = 2**31 - 1
+UNKNOWN = -1          # the factor id given to a viewer or movie the model has not seen
+
+
+def dense_index(ids: DataFrame, column: str, out: str, buckets: int = 1024) -> DataFrame:
+    """``column, out``: the distinct values of ``column`` numbered 0, 1, 2, ... without gaps.
+
+    Values are hashed into ``buckets``; each bucket numbers its values with a window
+    of its own, and a bucket's offset is the number of values in the buckets before
+    it (a running sum over ``buckets`` rows).  No task sees more than one bucket.
+    """
+    distinct = ids.select(column).where(F.col(column).isNotNull()).distinct() \
+        .withColumn("_b", F.pmod(F.xxhash64(column), F.lit(buckets)))
+    sizes = distinct.groupBy("_b").agg(F.count(F.lit(1)).alias("_size"))
+    offsets = sizes.withColumn(
+        "_offset", F.sum("_size").over(Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)))
+    numbered = distinct.withColumn("_rn", F.row_number().over(Window.partitionBy("_b").orderBy(column)) - 1)
+    joined = numbered.join(F.broadcast(offsets.select("_b", "_offset")), "_b")
+    return joined.select(column, (F.coalesce("_offset", F.lit(0)) + F.col("_rn")).cast("int").alias(out))
+
+
+@dataclass
+class RatingModel:
+    """A fitted ALS model and, when ids were renumbered, the id tables to map through."""
+
+    als: ALSModel
+    users: DataFrame | None = None      # user_id, _u
+    movies: DataFrame | None = None     # movie_id, _m
+
+    def save(self, path: str) -> None:
+        """Write the factors to ``<path>/als`` and any id tables beside them."""
+        self.als.save(f"{path}/als")
+        if self.users is not None:
+            self.users.write.parquet(f"{path}/users")
+            self.movies.write.parquet(f"{path}/movies")
+
+    def to_factor_ids(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with the model's id columns; unknown ids get ``UNKNOWN``."""
+        if self.users is None:
+            out = rows.withColumn("_u", F.col("user_id").cast("int"))
+            return out.withColumn("_m", F.col("movie_id").cast("int")) if "movie_id" in rows.columns else out
+        mapped = rows.join(self.users, "user_id", "left")
+        if "movie_id" in rows.columns:
+            mapped = mapped.join(self.movies, "movie_id", "left")
+            mapped = mapped.withColumn("_m", F.coalesce("_m", F.lit(UNKNOWN)))
+        return mapped.withColumn("_u", F.coalesce("_u", F.lit(UNKNOWN)))
+
+
+def _ids_fit(train: DataFrame) -> bool:
+    bounds = train.agg(F.min("user_id"), F.max("user_id"), F.min("movie_id"), F.max("movie_id")).first()
+    return all(v is None or 0 <= v <= INT_MAX for v in bounds)
+
+
+def fit(train: DataFrame, rank: int = 10, reg: float = 0.1, max_iter: int = 10, seed: int = 7) -> RatingModel:
     """Fit ALS on ``user_id, movie_id, rate`` (explicit ratings).
 
-    ALS keys its factors by 32-bit integers: ids outside that range are rejected by
-    Spark, and would need a dense re-numbering first.
+    ALS keys its factors by 32-bit integers.  Ids that fit are used as they are;
+    otherwise viewers and movies are renumbered with :func:`dense_index` and the
+    model maps through those tables.
     """
-    als = ALS(rank=rank, regParam=reg, maxIter=max_iter, seed=seed, userCol="user_id", itemCol="movie_id",
+    if _ids_fit(train):
+        users = movies = None
+        data = train.select(F.col("user_id").cast("int").alias("_u"), F.col("movie_id").cast("int").alias("_m"),
+                            "rate")
+    else:
+        users, movies = dense_index(train, "user_id", "_u"), dense_index(train, "movie_id", "_m")
+        data = train.join(users, "user_id").join(movies, "movie_id").select("_u", "_m", "rate")
+    als = ALS(rank=rank, regParam=reg, maxIter=max_iter, seed=seed, userCol="_u", itemCol="_m",
               ratingCol="rate", coldStartStrategy="nan", nonnegative=False)
-    return als.fit(train.select("user_id", "movie_id", F.col("rate").cast("float").alias("rate")))
+    return RatingModel(als.fit(data.withColumn("rate", F.col("rate").cast("float"))), users, movies)
 
 
-def predict(model: ALSModel, rows: DataFrame, train: DataFrame) -> DataFrame:
+def predict(model: RatingModel, rows: DataFrame, train: DataFrame) -> DataFrame:
     """Adds ``prediction`` (double, never NULL), clipped to the training rate range.
 
     A movie or viewer absent from training gets the viewer's mean training rate, or
@@ -56,15 +119,12 @@ def predict(model: ALSModel, rows: DataFrame, train: DataFrame) -> DataFrame:
     stats = train.agg(F.struct(F.avg("rate").alias("m"), F.min("rate").cast("double").alias("lo"),
                                F.max("rate").cast("double").alias("hi"))).scalar()
     user_mean = train.groupBy("user_id").agg(F.avg("rate").alias("_user_mean"))
-    # ALS hands its id columns back as 32-bit integers; restore the caller's types.
-    scored = model.transform(rows).withColumnRenamed("prediction", "_als")
-    for name in (model.getUserCol(), model.getItemCol()):
-        scored = scored.withColumn(name, F.col(name).cast(rows.schema[name].dataType))
+    scored = model.als.transform(model.to_factor_ids(rows)).withColumnRenamed("prediction", "_als")
     scored = scored.join(user_mean, "user_id", "left")
     als = F.when(~F.isnan("_als"), F.col("_als").cast("double"))
     raw = F.coalesce(als, F.col("_user_mean"), stats["m"])
     clipped = F.least(F.greatest(raw, stats["lo"]), stats["hi"])
-    return scored.withColumn("prediction", clipped).drop("_als", "_user_mean")
+    return scored.withColumn("prediction", clipped).drop("_als", "_user_mean", "_u", "_m")
 
 
 def rmse(df: DataFrame, label: str = "rate", prediction: str = "prediction") -> DataFrame:
@@ -72,7 +132,7 @@ def rmse(df: DataFrame, label: str = "rate", prediction: str = "prediction") ->
     return df.agg(F.sqrt(F.avg(F.pow(F.col(prediction) - F.col(label), 2))).alias("rmse"))
 
 
-def recommend_unrated(model: ALSModel, rated: DataFrame, n: int = 10, min_candidates: int = 64) -> DataFrame:
+def recommend_unrated(model: RatingModel, rated: DataFrame, n: int = 10, min_candidates: int = 64) -> DataFrame:
     """The ``n`` best-scored movies per viewer among those the viewer has not rated.
 
     ``rated`` holds ``user_id, movie_id`` of every rating.  A viewer who rated ``r``
@@ -84,17 +144,21 @@ def recommend_unrated(model: ALSModel, rated: DataFrame, n: int = 10, min_candid
     counts = rated.groupBy("user_id").agg(F.count(F.lit(1)).alias("_r"))
     need = F.greatest(F.col("_r") + n, F.lit(min_candidates))
     sized = counts.withColumn("_k", F.pow(F.lit(4), F.ceil(F.log(4.0, need))).cast("int"))
+    sized = model.to_factor_ids(sized)
     parts = []
     for (k,) in sized.select("_k").distinct().orderBy("_k").collect():
-        users = sized.where(F.col("_k") == k).select("user_id")
-        recs = model.recommendForUserSubset(users, int(k))
+        users = sized.where(F.col("_k") == k).select("_u", "user_id")
+        recs = model.als.recommendForUserSubset(users.select("_u"), int(k)).join(users, "_u")
         parts.append(recs.select("user_id", F.explode("recommendations").alias("_rec")))
     candidates = parts[0]
     for p in parts[1:]:
         candidates = candidates.unionByName(p)
     candidates = candidates.select(F.col("user_id").cast("bigint").alias("user_id"),
-                                   F.col("_rec.movie_id").cast("bigint").alias("movie_id"),
-                                   F.col("_rec.rating").cast("double").alias("score"))
+                                   F.col("_rec._m").alias("_m"), F.col("_rec.rating").cast("double").alias("score"))
+    if model.movies is None:
+        candidates = candidates.withColumn("movie_id", F.col("_m").cast("bigint")).drop("_m")
+    else:
+        candidates = candidates.join(model.movies, "_m").drop("_m")
     unrated = candidates.join(rated.select("user_id", "movie_id").distinct(), ["user_id", "movie_id"], "left_anti")
     w = Window.partitionBy("user_id").orderBy(F.desc("score"), F.asc("movie_id"))
     return unrated.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n)

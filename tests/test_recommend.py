@@ -1,5 +1,6 @@
 """Rating model: holdout selection, accuracy over a constant guess, exact unrated recommendations."""
 
+import os
 import random
 
 import numpy as np
@@ -47,11 +48,11 @@ def test_model_beats_constant_and_recommends_unrated(spark, scratch):
     model_rmse = recommend.rmse(scored).first().rmse
     const_rmse = recommend.rmse(holdout.withColumn("prediction", F.lit(mean))).first().rmse
     assert model_rmse <= 0.95 * const_rmse
-    model.write().overwrite().save(f"{scratch}/model")
+    model.save(f"{scratch}/model")
 
     recs = recommend.recommend_unrated(model, ratings.select("user_id", "movie_id"), n=5).collect()
-    users = {r.id: np.array(r.features) for r in model.userFactors.collect()}
-    items = {r.id: np.array(r.features) for r in model.itemFactors.collect()}
+    users = {r.id: np.array(r.features) for r in model.als.userFactors.collect()}
+    items = {r.id: np.array(r.features) for r in model.als.itemFactors.collect()}
     rated = {}
     for r in ratings.collect():
         rated.setdefault(r.user_id, set()).add(r.movie_id)
@@ -67,7 +68,7 @@ def test_recommendation_job_against_brute_force(spark, data_dir, scratch):
     from sparktally.plans import recommend as jobs
     base = str(data_dir / "sf0.01")
     recs = jobs.viewer_recommendations(spark, base, out_dir=f"{scratch}/rec").collect()
-    model = ALSModel.load(f"{scratch}/rec/model")
+    model = ALSModel.load(f"{scratch}/rec/model/als")
     users = {r.id: np.array(r.features) for r in model.userFactors.collect()}
     items = {r.id: np.array(r.features) for r in model.itemFactors.collect()}
     rated = {}
@@ -81,3 +82,36 @@ def test_recommendation_job_against_brute_force(spark, data_dir, scratch):
         expected = [m for _, m in sorted((-float(np.float32(vec @ items[m])), m) for m in items
                                          if m not in rated.get(user, set()))[:10]]
         assert [m for _, m in sorted(got[user])] == expected, user
+
+
+
+def test_ids_beyond_32_bits_are_renumbered(spark, scratch):
+    shift = 10**12
+    ratings = synthetic_ratings(spark).withColumn("user_id", F.col("user_id") + shift) \
+        .withColumn("movie_id", F.col("movie_id") + 2 * shift)
+    current = recommend.current_ratings(ratings)
+    train, holdout = recommend.holdout_latest(current)
+    model = recommend.fit(train, rank=4, reg=0.05)
+    assert model.users is not None
+    index = model.users.collect()
+    assert sorted(r._u for r in index) == list(range(len(index)))       # dense, no gaps
+    scored = recommend.predict(model, holdout, train)
+    assert scored.where(F.col("prediction").isNull()).count() == 0
+    mean = train.agg(F.avg("rate")).first()[0]
+    const = recommend.rmse(holdout.withColumn("prediction", F.lit(mean))).first().rmse
+    assert recommend.rmse(scored).first().rmse <= 0.95 * const
+    assert set(scored.columns) == {"user_id", "movie_id", "rate", "rated_at", "prediction"}
+    recs = recommend.recommend_unrated(model, ratings.select("user_id", "movie_id"), n=5).collect()
+    rated = {(r.user_id, r.movie_id) for r in ratings.collect()}
+    assert recs and all(r.user_id > shift and r.movie_id > 2 * shift for r in recs)
+    assert not any((r.user_id, r.movie_id) in rated for r in recs)
+    model.save(f"{scratch}/big_model")
+    assert os.path.exists(f"{scratch}/big_model/users")
+
+
+def test_dense_index_spans_buckets(spark):
+    ids = spark.range(0, 5000).selectExpr("id * 7919 + 3 AS v")
+    index = recommend.dense_index(ids, "v", "i", buckets=16)
+    got = index.collect()
+    assert len(got) == 5000 and sorted(r.i for r in got) == list(range(5000))
+    assert len({r.v for r in got}) == 5000
