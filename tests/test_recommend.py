@@ -115,3 +115,20 @@ def test_dense_index_spans_buckets(spark):
     got = index.collect()
     assert len(got) == 5000 and sorted(r.i for r in got) == list(range(5000))
     assert len({r.v for r in got}) == 5000
+
+
+def test_model_job_on_odd_rows(spark, data_dir, scratch):
+    from sparktally.plans import recommend as jobs
+    base = data_dir / "odd"
+    if not base.exists():
+        import pytest
+        pytest.skip("no odd tables")
+    preds = jobs.rating_model_eval(spark, str(base), out_dir=f"{scratch}/odd")
+    current = recommend.current_ratings(spark.read.parquet(str(base / "ratings.parquet")))
+    train, holdout = recommend.holdout_latest(current)
+    assert preds.count() == holdout.count() > 0
+    assert preds.where(F.col("prediction").isNull() | F.isnan("prediction")).count() == 0
+    assert preds.select("user_id").distinct().count() == preds.count()       # one holdout row per viewer
+    mean = train.agg(F.avg("rate")).first()[0]
+    const = recommend.rmse(holdout.withColumn("prediction", F.lit(mean))).first().rmse
+    assert recommend.rmse(preds).first().rmse <= 0.95 * const
