@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from sparktally.functions.fields import split_fields
 from sparktally.operators.ranking import top_k, top_n_per_group
-from sparktally.operators.relational import attach_names, join_back
+from sparktally.operators.relational import attach_names, join_back, recode_values
 
 RATING_KEY = ["user_id", "movie_id"]
 
@@ -141,16 +141,6 @@ def favourites_avg_rating(ratings: DataFrame, viewers: DataFrame, movies: DataFr
     return rated.groupBy("movie_name").agg(F.avg("rate").alias("avg_rate")).orderBy("movie_name")
 
 
-def recode_values(df: DataFrame, column: str, cases: Mapping, default: str, out: str = "label") -> DataFrame:
-    """Label each value by the first case equal to it, else ``default`` (NULL gets ``default``)."""
-    label = None
-    for value, name in cases.items():
-        cond = F.col(column) == F.lit(value)
-        label = F.when(cond, F.lit(name)) if label is None else label.when(cond, F.lit(name))
-    label = F.lit(default) if label is None else label.otherwise(F.lit(default))
-    return df.withColumn(out, label)
-
-
 def rate_recode(ratings: DataFrame, cases: Mapping, default: str) -> DataFrame:
     """Rows per distinct rate (NULL is a value) with the rate's label: ``rate, label, n``.
 

@@ -75,3 +75,13 @@ def test_join_split_hot_matches_plain_join(spark):
         assert rows(split.select("id", "k", "v")) == rows(plain.select("id", "k", "v"))
     plan = physical_plan(relational.join_split_hot(left, right, ["k"], "left", 0.2))
     assert "BroadcastHashJoin" in plan
+
+
+def test_recode_first_matching_case(spark):
+    df = spark.createDataFrame([(v,) for v in [1, 2, 3, 4, None]], "value int")
+    got = [r.label for r in relational.recode_values(df, "value", {1: "first", 2: "second"}, "other")
+           .orderBy(F.col("value").asc_nulls_last()).collect()]
+    assert got == ["first", "second", "other", "other", "other"]
+    typed = relational.recode_values(df, "value", {1: "first", 2: "second", 3: "three", 4: "three"}, "other")
+    assert [r.label for r in typed.where("value IS NOT NULL").orderBy("value").collect()] == \
+        ["first", "second", "three", "three"]
