@@ -52,3 +52,13 @@ def test_scans_are_pruned_and_filters_pushed(spark, base):
     assert "ReadSchema: struct<user_id:bigint,movie_id:bigint,rate:int>" in text
     lines = ads.clicks(spark.read.parquet(f"{base}/ad_lines.parquet"))
     assert "ReadSchema: struct<line:string>" in plan(ads.ad_counts(lines))
+
+
+def test_sketches_combine_before_the_shuffle(spark, base):
+    from sparktally.plans import sketches as sketch_jobs
+    for job, fn in [(sketch_jobs.approx_province_users, "hll_sketch_agg"),
+                    (sketch_jobs.approx_movie_raters, "hll_sketch_agg"),
+                    (sketch_jobs.approx_flow_quantiles, "percentile_approx")]:
+        text = plan(job(spark, base))
+        assert f"partial_{fn}" in text, fn
+        assert text.index(f"partial_{fn}") > text.index("Exchange")       # printed below the exchange
