@@ -1,8 +1,8 @@
 """A wide-column table stored as a Spark catalog table of changes.
 
 The table holds the changes - ``row_key, qualifier, value, seq, op`` - partitioned by
-``family`` and by ``batch``, the identity of the batch that brought them: a row count
-and two order-independent hashes of the batch's distinct rows.  Appending a batch
+``family`` and by ``batch``, the identity of the batch that brought them: its row count
+and two order-independent sums of row hashes.  Appending a batch
 whose partition already exists does nothing, so a replayed batch leaves the table
 unchanged at the cost of one pass over the batch, never a join against the stored
 table.  Families and the version limit live in table properties.  Reads apply
@@ -75,15 +75,23 @@ def changes(spark: SparkSession, name: str) -> DataFrame:
     return spark.table(table_name(name)).select(*cells.CHANGE_COLUMNS)
 
 
+def _batch_summary(batch: DataFrame, declared: Sequence[str]):
+    """One pass over a batch: its identity and how many of its changes are invalid."""
+    cols = [F.col(c) for c in cells.CHANGE_COLUMNS]
+    checked = cells.with_validity(batch, declared)
+    return checked.agg(F.count(F.lit(1)).alias("n"),
+                       F.sum(F.xxhash64(*cols).cast("decimal(38,0)")).alias("a"),
+                       F.sum(F.hash(*cols).cast("decimal(38,0)")).alias("b"),
+                       F.count_if(F.col("reason").isNotNull()).alias("invalid")).first()
+
+
 def batch_identity(batch: DataFrame) -> str:
-    """Name of a batch's content: its distinct row count and two XOR-combined row hashes.
+    """Name of a batch's content: its row count and the sums of two hashes of its rows.
 
     Independent of row order and partitioning; one aggregation pass over the batch.
     """
-    cols = [F.col(c) for c in cells.CHANGE_COLUMNS]
-    row = batch.agg(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64(*cols)).alias("a"),
-                    F.bit_xor(F.hash(*cols)).alias("b")).first()
-    return f"{row.n}-{(row.a or 0) & 0xFFFFFFFFFFFFFFFF:016x}-{(row.b or 0) & 0xFFFFFFFF:08x}"
+    row = _batch_summary(batch, [])
+    return f"{row.n}-{row.a or 0}-{row.b or 0}"
 
 
 def append_changes(spark: SparkSession, name: str, batch: DataFrame) -> bool:
@@ -91,16 +99,17 @@ def append_changes(spark: SparkSession, name: str, batch: DataFrame) -> bool:
 
     Applying the same batch twice leaves the table unchanged.  Invalid changes
     raise: filter them with :func:`sparktally.operators.cells.valid_changes` first.
+    Checking and naming the batch take one pass over it, writing it a second.
     """
     name = table_name(name)
-    declared = families(spark, name)
-    bad = cells.invalid_changes(batch, declared).limit(1).collect()
-    if bad:
-        raise ValueError(f"invalid change for {name}: {bad[0].asDict()}")
-    incoming = batch.select(*cells.CHANGE_COLUMNS).distinct()
-    ident = batch_identity(incoming)
+    summary = _batch_summary(batch, families(spark, name))
+    if summary.invalid:
+        example = cells.invalid_changes(batch, families(spark, name)).first()
+        raise ValueError(f"{summary.invalid} invalid changes for {name}, such as {example.asDict()}")
+    ident = f"{summary.n}-{summary.a or 0}-{summary.b or 0}"            # as batch_identity gives it
     if spark.sql(f"SHOW PARTITIONS {name}").where(F.col("partition").endswith(f"/batch={ident}")).count():
         return False
+    incoming = batch.select(*cells.CHANGE_COLUMNS).distinct()
     # By name, never by position: the partition columns sit last in the stored schema.
     spark.sql(f"INSERT INTO {name} BY NAME SELECT *, '{ident}' AS batch FROM {{incoming}}", incoming=incoming)
     return True
