@@ -100,25 +100,17 @@ def upsert_sink(root: str, schema: str, key: Sequence[str], then: Callable[[Data
     """A ``foreachBatch`` function merging each batch's changed rows into snapshots at ``root``.
 
     ``then`` runs on the merged snapshot, for example to publish a ranking from it.
-    A batch without changed rows (one that only moved the watermark) publishes
-    nothing: the previous snapshot still holds.  Of the snapshots written in this
-    run, the newest ``keep`` (at least two) stay.
+    The batch's rows are used by one action only (the write), so its plan runs once.
+    Of the snapshots written in this run, the newest ``keep`` (at least two) stay.
     """
     retention = _Retention(keep)
 
     def sink(updates: DataFrame, batch_id: int) -> None:
-        # The changed rows are few; keep them so the batch's plan runs once for both actions.
-        changed = updates.persist()
-        try:
-            if changed.isEmpty():
-                return
-            path = _attempt_path(root, batch_id)
-            merged = merge_snapshot(changed.sparkSession, root, schema, key, changed, batch_id, path)
-            retention.add(path)
-            if then is not None:
-                then(merged, batch_id)
-        finally:
-            changed.unpersist()
+        path = _attempt_path(root, batch_id)
+        merged = merge_snapshot(updates.sparkSession, root, schema, key, updates, batch_id, path)
+        retention.add(path)
+        if then is not None:
+            then(merged, batch_id)
     return sink
 
 
