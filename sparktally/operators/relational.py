@@ -7,7 +7,6 @@ already-limited ranking, and joining picked rows back to every fact of their ite
 
 from __future__ import annotations
 
-import functools
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -110,14 +109,17 @@ def join_back(picks: DataFrame, items: DataFrame, facts: DataFrame, key: str = "
 
 
 def hot_keys(df: DataFrame, on: Sequence[str], min_share: float) -> DataFrame:
-    """Keys holding at least ``min_share`` of ``df``'s rows: at most ``1 / min_share`` of them.
+    """Keys that may hold ``min_share`` of ``df``'s rows: every key that does, and a few more.
 
-    Counted with map-side partial aggregation; the total is a scalar subquery.
+    One pass with Spark's frequent-items summary (``DataFrame.stat.freqItems``): each
+    task keeps at most about ``1 / min_share`` candidates and the summaries are merged,
+    so no key is missed and the list stays small, without grouping the whole table.
+    Extra candidates only send a few more cold keys down the broadcast path.
     """
-    keyed = functools.reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in on])
-    counts = df.where(keyed).groupBy(*on).agg(F.count(F.lit(1)).alias("_n"))
-    total = df.agg(F.count(F.lit(1))).scalar()
-    return counts.where(F.col("_n") >= total * F.lit(min_share)).select(*on)
+    keys = df.select(*on)
+    found = keys.select(F.struct(*on).alias("_k")).stat.freqItems(["_k"], min_share).first()[0]
+    rows = [tuple(k) for k in found if all(v is not None for v in k)]
+    return df.sparkSession.createDataFrame(rows, keys.schema)
 
 
 def join_split_hot(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner",

@@ -68,7 +68,7 @@ def test_join_split_hot_matches_plain_join(spark):
                                   for i in range(300)], "id long, k string")
     right = spark.createDataFrame([("hot", "H"), ("k1", "one"), ("k2", "two")], "k string, v string")
     hot = [r.k for r in relational.hot_keys(left, ["k"], 0.2).collect()]
-    assert hot == ["hot"]
+    assert "hot" in hot and len(hot) <= 5 and None not in hot        # every key with 20%+, at most 1/0.2 keys
     for how in ("inner", "left"):
         split = relational.join_split_hot(left, right, ["k"], how, 0.2)
         plain = left.join(right, "k", how)
