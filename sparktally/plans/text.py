@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from sparktally.operators import text
 from sparktally.plans.common import output_dir
 from sparktally.sources.tables import materialize, read_table
-from sparktally.sources.text import write_lines, write_tsv
+from sparktally.sources.text import ensure_absent, write_lines, write_tsv
 
 
 def _files(spark: SparkSession, base: str) -> DataFrame:
@@ -23,6 +23,7 @@ def word_count(spark: SparkSession, base: str, out_dir: str | None = None) -> Da
     table is that read-back.
     """
     out = output_dir(spark, "word_count", out_dir)
+    ensure_absent(f"{out}/counts")
     counts = text.word_count(text.doc_lines(_files(spark, base)))
     write_tsv(counts, f"{out}/counts", ["word", "n"], ["word"])
     parts = F.split(F.col("value"), "\t", -1)

@@ -3,7 +3,6 @@
 import os
 
 import pytest
-from pyspark.errors import AnalysisException
 
 from sparktally.plans import actions as action_jobs
 from sparktally.plans import cells as cell_jobs
@@ -26,7 +25,7 @@ def test_word_count_text_is_sorted_and_refuses_existing_folder(spark, base, scra
     words = [line.split("\t")[0] for line in lines]
     assert words == sorted(words, key=lambda w: w.encode("utf-8"))
     assert sorted(lines) == sorted(f"{r.word}\t{r.n}" for r in result.collect())
-    with pytest.raises(AnalysisException):
+    with pytest.raises(FileExistsError):
         text_jobs.word_count(spark, base, out_dir=f"{scratch}/wc")
 
 
@@ -40,9 +39,10 @@ def test_traffic_totals_text_and_existing_folder(spark, base, scratch):
     os.makedirs(f"{scratch}/kept/totals")
     with open(f"{scratch}/kept/totals/mine.txt", "w") as f:
         f.write("not the job's\n")
-    with pytest.raises(AnalysisException):
+    with pytest.raises(FileExistsError):
         traffic_jobs.traffic_totals(spark, base, out_dir=f"{scratch}/kept")
     assert os.path.exists(f"{scratch}/kept/totals/mine.txt")          # a folder it did not make stays
+    assert sorted(os.listdir(f"{scratch}/kept")) == ["totals"]         # and nothing else was written
 
 
 def test_index_and_cell_lines_in_key_order(spark, base, scratch):
