@@ -10,7 +10,7 @@ from sparktally.plans.common import output_dir
 from sparktally.sources import cell_table
 from sparktally.sources.quarantine import write_quarantine
 from sparktally.sources.tables import materialize, read_table
-from sparktally.sources.text import write_lines
+from sparktally.sources.text import ensure_absent, write_lines
 
 # The families the student table declares.
 FAMILIES = ("info", "score")
@@ -62,6 +62,7 @@ def cell_versions(spark: SparkSession, base: str, max_versions: int = MAX_VERSIO
 def cell_render(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
     """Every live cell as one ``RK:...,CF:...,CN:...,VALUE:...`` line, written in key order to ``<out>/cells``."""
     out = output_dir(spark, "cell_render", out_dir)
+    ensure_absent(f"{out}/cells")
     rendered = materialize(cells.render(cells.scan(cells.valid_changes(_changes(spark, base), FAMILIES))),
                            f"{out}/result")
     write_lines(rendered, "line", f"{out}/cells", cells.CELL)

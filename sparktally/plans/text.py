@@ -44,6 +44,7 @@ def term_frequency(spark: SparkSession, base: str) -> DataFrame:
 def inverted_index(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
     """Sorted document names per word; rendered lines go to ``<out>/index`` in word order."""
     out = output_dir(spark, "inverted_index", out_dir)
+    ensure_absent(f"{out}/index")
     index = materialize(text.inverted_index(text.term_frequency(_files(spark, base))), f"{out}/result")
     write_lines(text.render_index(index), "line", f"{out}/index", ["word"])
     return index
@@ -52,6 +53,7 @@ def inverted_index(spark: SparkSession, base: str, out_dir: str | None = None) -
 def inverted_index_freq(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
     """Postings ``(doc, n)`` per word; rendered lines go to ``<out>/index`` in word order."""
     out = output_dir(spark, "inverted_index_freq", out_dir)
+    ensure_absent(f"{out}/index")
     index = materialize(text.inverted_index_freq(text.term_frequency(_files(spark, base))), f"{out}/result")
     write_lines(text.render_postings(index), "line", f"{out}/index", ["word"])
     return index
