@@ -119,3 +119,55 @@ def test_sink_prunes_only_its_own_snapshots(spark, scratch):
         sink(spark.createDataFrame([(f"k{batch}", batch)], schema), batch)
     assert snapshot_ids(root) == [0, 4, 5]
     assert os.path.exists(f"{root}/batch_id=0/attempt=earlier")
+
+
+def test_other_streams_equal_batch(spark, scratch):
+    from sparktally.operators import actions, ads, lookup, ratings
+    from sparktally.operators import text as text_ops
+
+    def lines(items, start=0):
+        return flow_frame(spark, items, start_no=start)
+
+    # ads: top three per province
+    a1 = lines(["1 P c u 7", "1 P c u 7", "1 P c u 2", "1 Q c u 1", "1 short"])
+    a2 = lines(["1 P c u 2", "1 P c u 2", "1 P c u 10"], start=10)
+    run_twice(spark, [a1], [a2], f"{scratch}/ads/in", f"{scratch}/ads/out", jobs.start_ad_top3_by_province)
+    got = rows(jobs.ad_top3_by_province_result(spark, f"{scratch}/ads/out"))
+    assert got == rows(ads.top_ads(ads.ad_counts(ads.clicks(a1.unionByName(a2)))))
+
+    # user actions: hot categories
+    act = "2026-03-01_7_s_3_2026-03-01 10:00:00_null_{c}_1_{o}_5_null_null_9"
+    c1 = lines([act.format(c="a", o="null"), act.format(c="-1", o="b,b"), "x_y"])
+    c2 = lines([act.format(c="b", o="null")], start=10)
+    run_twice(spark, [c1], [c2], f"{scratch}/act/in", f"{scratch}/act/out", jobs.start_hot_categories)
+    assert rows(jobs.hot_categories_result(spark, f"{scratch}/act/out")) == \
+        rows(actions.hot_categories(actions.category_funnel(c1.unionByName(c2))))
+
+    # documents: word counts
+    d1 = spark.createDataFrame([("a/1", "x y\tx"), ("b/2", "")], "path string, body string")
+    d2 = spark.createDataFrame([("c/3", "y z\n")], "path string, body string")
+    run_twice(spark, [d1], [d2], f"{scratch}/wc/in", f"{scratch}/wc/out", jobs.start_word_count)
+    assert rows(jobs.word_count_result(spark, f"{scratch}/wc/out")) == \
+        rows(text_ops.word_count(text_ops.doc_lines(d1.unionByName(d2))))
+
+    # roster lookup, one answer per request
+    roster = spark.createDataFrame([("K1", "Ada"), ("k2", "Bo")], "student_id string, name string")
+    directory = lookup.name_directory(roster)
+    r1 = spark.createDataFrame([(1, " k1\t"), (2, None)], "request_id long, student_id string")
+    r2 = spark.createDataFrame([(3, "K2"), (4, "K9")], "request_id long, student_id string")
+    run_twice(spark, [r1], [r2], f"{scratch}/lk/in", f"{scratch}/lk/out",
+              lambda s, o, **kw: jobs.start_name_lookup(s, directory, o, **kw))
+    assert rows(jobs.name_lookup_result(spark, f"{scratch}/lk/out"), "request_id") == \
+        [(1, " k1\t", "Ada", True), (2, None, None, False), (3, "K2", "Bo", True), (4, "K9", None, False)]
+
+    # ratings: latest per key, a late older row and a replay do not win
+    schema = "user_id long, movie_id long, rate int, rated_at string"
+    def rated(items):
+        return spark.createDataFrame(items, schema).withColumn("rated_at", F.col("rated_at").cast("timestamp"))
+    g1 = rated([(1, 1, 3, "2026-03-02 00:00:00"), (1, 2, None, "2026-03-01 00:00:00")])
+    g2 = rated([(1, 1, 5, "2026-03-01 00:00:00"), (1, 2, 4, "2026-03-01 00:00:00")])
+    run_twice(spark, [g1], [g2, g1], f"{scratch}/rt/in", f"{scratch}/rt/out", jobs.start_ratings_merge)
+    got = [(u, m, r) for u, m, r, _ in rows(jobs.ratings_merge_result(spark, f"{scratch}/rt/out"), "movie_id")]
+    assert got == [(1, 1, 3), (1, 2, 4)]
+    assert rows(jobs.ratings_merge_result(spark, f"{scratch}/rt/out")) == \
+        rows(ratings.latest_per_key(g1.unionByName(g2)))
