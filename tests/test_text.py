@@ -74,3 +74,12 @@ def test_postings_sum_to_token_count(spark, data_dir):
     assert text.word_doc_frequency(tf).agg({"n": "sum"}).first()[0] == total
     brute = collections.Counter(t for b in docs.collect() for t in re.findall(r"[^ \t\n\r\f]+", b.body))
     assert dict(rows(text.word_count(text.doc_lines(docs)))) == dict(brute)
+
+
+def test_tokenizers_agree_on_clean_lines(spark):
+    # Five made-up two-word lines with single spaces: both counts must be equal.
+    lines = spark.createDataFrame([(s,) for s in ["Hello Spark", "Hello Scala", "Hello Hadoop", "Hello Spark",
+                                                  "Hello Scala"]], "line string")
+    expected = [("Hadoop", 1), ("Hello", 5), ("Scala", 2), ("Spark", 2)]
+    assert rows(text.word_count(lines), "word") == expected
+    assert rows(text.word_count_space(lines), "word") == expected
