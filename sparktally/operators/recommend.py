@@ -150,6 +150,9 @@ def recommend_unrated(model: RatingModel, rated: DataFrame, n: int = 10, min_can
         users = sized.where(F.col("_k") == k).select("_u", "user_id")
         recs = model.als.recommendForUserSubset(users.select("_u"), int(k)).join(users, "_u")
         parts.append(recs.select("user_id", F.explode("recommendations").alias("_rec")))
+    if not parts:
+        spark = rated.sparkSession
+        return spark.createDataFrame([], "user_id bigint, movie_id bigint, score double, rank int")
     candidates = parts[0]
     for p in parts[1:]:
         candidates = candidates.unionByName(p)

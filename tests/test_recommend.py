@@ -132,3 +132,10 @@ def test_model_job_on_odd_rows(spark, data_dir, scratch):
     mean = train.agg(F.avg("rate")).first()[0]
     const = recommend.rmse(holdout.withColumn("prediction", F.lit(mean))).first().rmse
     assert recommend.rmse(preds).first().rmse <= 0.95 * const
+
+
+def test_no_ratings_no_recommendations(spark):
+    ratings = synthetic_ratings(spark)
+    model = recommend.fit(recommend.current_ratings(ratings), rank=2, max_iter=2)
+    none = recommend.recommend_unrated(model, ratings.select("user_id", "movie_id").limit(0))
+    assert none.count() == 0 and none.columns == ["user_id", "movie_id", "score", "rank"]
