@@ -156,4 +156,4 @@ def cell_table_compaction(spark: SparkSession, base: str, out_dir: str | None =
     cell_table.create_cell_table(spark, name, FAMILIES, f"{out}/table", MAX_VERSIONS)
     cell_table.append_changes(spark, name, cells.valid_changes(_changes(spark, base), FAMILIES))
     cell_table.compact_cell_table(spark, name, f"{out}/compacted")
-    return spark.read.parquet(f"{out}/compacted").select(*cells.CHANGE_COLUMNS)
+    return cell_table.changes(spark, name)

@@ -22,6 +22,9 @@ def rating_model_eval(spark: SparkSession, base: str, out_dir: str | None = None
     """
     out = output_dir(spark, "rating_model_eval", out_dir)
     current = materialize(recommend.current_ratings(_ratings(spark, base)), f"{out}/current")
+    if current.isEmpty():
+        # No rating to learn from: no model and no prediction.
+        return spark.createDataFrame([], "user_id bigint, movie_id bigint, rate int, prediction double")
     train, holdout = recommend.holdout_latest(current)
     model = recommend.fit(train)
     model.save(f"{out}/model")
@@ -34,6 +37,8 @@ def viewer_recommendations(spark: SparkSession, base: str, n: int = 10, out_dir:
     out = output_dir(spark, "viewer_recommendations", out_dir)
     ratings = _ratings(spark, base)
     current = materialize(recommend.current_ratings(ratings), f"{out}/current")
+    if current.isEmpty():
+        return spark.createDataFrame([], "user_id bigint, rank int, movie_id bigint, movie_name string, score double")
     model = recommend.fit(current)
     model.save(f"{out}/model")
     recs = recommend.recommend_unrated(model, ratings.select("user_id", "movie_id"), n)
