@@ -8,6 +8,9 @@ by Spark's executors.  Sub-packages:
 * ``operators`` - the analytics themselves, one module per domain.
 * ``plans``     - ready-made jobs over a folder of Parquet tables, one per report.
 * ``streaming`` - the same reports kept up to date over Structured Streaming.
+
+``python -m sparktally list`` / ``run <job> --tables DIR --out DIR`` runs a job from
+the command line.
 """
 
 __version__ = "0.1.0"
