@@ -3,11 +3,26 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from sparktally.llm.digest import digests_with_neighbours
 from sparktally.llm.near_duplicates import near_duplicates
+from sparktally.llm.shards import shards_by_bytes
 from sparktally.sources.tables import read_table
 
 
 def near_duplicate_groups(spark: SparkSession, tables: str) -> DataFrame:
     """Every document with its group of near copies (Jaccard of five-word shingles at least 0.85)."""
     return near_duplicates(read_table(spark, tables, "documents"), threshold=0.85)
+
+
+def document_digests(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document's fingerprint, and how close it stays when half of the text is replaced."""
+    return digests_with_neighbours(read_table(spark, tables, "documents"))
+
+
+def document_shards(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document's place in one of 40 shards of nearly equal bytes."""
+    placed = shards_by_bytes(read_table(spark, tables, "documents"), shards=40)
+    return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+                         F.lit(None).cast("int").alias("grown_shard"))
