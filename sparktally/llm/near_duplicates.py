@@ -8,12 +8,14 @@ a key with a probability above 0.9999, one at 0.8 above 0.999.
 
 1. Documents with equal shingle sets become one set, however many there are.
 2. Half keys that only one set has are dropped, so only likely copies build table keys.
-3. Each table's sets are first compared with one of them, not with each other: one comparison per
-   set links nearly all of a large group of copies.
+3. Each table's sets are first compared with one of them, not with each other.  It is the set whose
+   tables are the fullest: the original at the centre of a group of edited copies.  One comparison
+   per set links nearly all of a large group.
 4. Where a table still holds unlinked components, every set outside its largest component is
-   compared with all others of the table; a sketch of the sets discards clearly different pairs
-   inside the join.  After that every pair that shares a key is linked, compared or discarded.
-5. All comparisons use the full shingle sets.
+   compared with all others of the table, each pair in the first table that it shares.  A sketch
+   of the difference between two sets discards the unlike ones inside the join.  After that every
+   pair that shares a key is linked, compared or discarded.
+5. All links are confirmed on the full shingle sets.
 """
 
 from __future__ import annotations
@@ -26,19 +28,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparktally.llm.components import connected_components
+from sparktally.llm.membership import may_contain, membership
 from sparktally.llm.stored import stored
 from sparktally.llm.words import blocks, mixed, shingle_sets
 
 HALVES = 8  # half keys in each of the two collections
 HALF_SIZE = 2  # minhashes in a half key
-BINS = 256  # of the sketch that compares two sets without their shingles
-SLACK = 0.17  # a pair is discarded only when the sketch puts it this far below the threshold (about four deviations)
+LEVELS = 8  # of the difference sketch: level i covers one shingle in 4^i
+LEVEL_BITS = 512
+LEVEL_SIZE = 1200  # shingles of both sets together that level 0 serves; 4^i times as many at level i
+DEVIATIONS = 4  # a pair is discarded only when its sketched difference exceeds the allowed one by so many
 _random = np.random.default_rng(3)
 _FACTORS = _random.integers(0, 2**64, 2 * HALVES * HALF_SIZE, dtype=np.uint64) | np.uint64(1)
 _SHIFTS = _random.integers(0, 2**64, 2 * HALVES * HALF_SIZE, dtype=np.uint64)
 
-SIGNATURE = ("doc_id {id}, n_shingles bigint, set_id bigint, halves array<bigint>, "
-             "filled array<bigint>, bit0 array<bigint>, bit1 array<bigint>")
+SIGNATURE = "doc_id {id}, n_shingles bigint, set_id bigint, halves array<bigint>"
 
 
 def near_duplicates(docs: DataFrame, threshold: float, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -53,11 +57,12 @@ def near_duplicates(docs: DataFrame, threshold: float, id_col: str = "doc_id", t
     kind = rows.schema["doc_id"].dataType.simpleString()
     signed = stored(rows.mapInArrow(_signatures, SIGNATURE.format(id=kind)), "near_duplicates")
     sets = signed.where("n_shingles > 0").groupBy("set_id").agg(
-        F.min("doc_id").alias("first_id"), *(F.first(c).alias(c) for c in ("n_shingles", "halves", "filled", "bit0", "bit1")))
+        F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("n_shingles"),
+        F.first("halves").alias("halves"))
     sets = stored(sets, "near_duplicates")
     members = stored(_table_members(sets), "near_duplicates")
-    shingles = stored(_full_sets(rows, members), "near_duplicates")
-    sketch = sets.select("set_id", "n_shingles", "filled", "bit0", "bit1")
+    shingles = stored(_full_sets(rows, members, sets), "near_duplicates")
+    sketch = shingles.select("set_id", "n_shingles", "odd", "halves")
 
     first = members.where("set_id != pivot").select(F.col("set_id").alias("a"), F.col("pivot").alias("b")).distinct()
     first = first.join(_side(sketch, "a"), "a").join(_side(sketch, "b"), "b").where(_alike(threshold)).select("a", "b")
@@ -77,32 +82,22 @@ def near_duplicates(docs: DataFrame, threshold: float, id_col: str = "doc_id", t
 
 
 def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Set size and identity, half keys and sketch of each text."""
+    """Set size and identity and half keys of each text."""
     for batch in batches:
         for block in blocks(batch.column(1)):
             hashes, bounds = shingle_sets(block)
             sizes, some = np.diff(bounds), np.flatnonzero(np.diff(bounds))
             starts = bounds[:-1][some]
-            ids = np.zeros(len(sizes), np.uint64)
+            ids = set_ids(hashes, bounds)
             halves = np.zeros((len(sizes), 2 * HALVES), np.uint64)
-            sketch = np.zeros((3, len(sizes), BINS), bool)
             if len(some):
                 spread = mixed(hashes)
-                ids[some] = mixed(np.add.reduceat(spread, starts) ^ sizes[some].astype(np.uint64))
                 for i, (factor, shift) in enumerate(zip(_FACTORS, _SHIFTS, strict=True)):
                     least = np.minimum.reduceat(spread * factor + shift, starts)
                     halves[some, i // HALF_SIZE] = mixed(halves[some, i // HALF_SIZE] ^ least) + np.uint64(i)
-                owner, bins = np.repeat(np.arange(len(sizes)), sizes), (hashes >> np.uint64(44)).astype(np.int64)
-                place = owner * BINS + bins  # ascending: the first of each bin holds its smallest shingle
-                head = np.flatnonzero(np.concatenate([[True], place[1:] != place[:-1]]))
-                sketch.reshape(3, -1)[0, place[head]] = True
-                sketch.reshape(3, -1)[1, place[head]] = spread[head] & np.uint64(1) != 0
-                sketch.reshape(3, -1)[2, place[head]] = spread[head] & np.uint64(2) != 0
-            packed = np.packbits(sketch, axis=2).view(np.int64)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0)[block.rows], pa.array(sizes), pa.array(ids.view(np.int64)), _lists(halves.view(np.int64)),
-                 *(_lists(plane) for plane in packed)],
-                ["doc_id", "n_shingles", "set_id", "halves", "filled", "bit0", "bit1"])
+                [batch.column(0)[block.rows], pa.array(sizes), pa.array(ids.view(np.int64)), _lists(halves.view(np.int64))],
+                ["doc_id", "n_shingles", "set_id", "halves"])
 
 
 def _lists(matrix: np.ndarray) -> pa.Array:
@@ -110,38 +105,75 @@ def _lists(matrix: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(np.arange(len(matrix) + 1, dtype=np.int32) * width), pa.array(matrix.ravel()))
 
 
+def set_ids(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """A 64-bit identity for each set of shingles; 0 for the empty one."""
+    sizes = np.diff(bounds)
+    out = np.zeros(len(sizes), np.uint64)
+    some = np.flatnonzero(sizes)
+    if len(some):
+        out[some] = mixed(np.add.reduceat(mixed(hashes), bounds[:-1][some]) ^ sizes[some].astype(np.uint64))
+    return out
+
+
 def _table_members(sets: DataFrame) -> DataFrame:
-    """``key, set_id, pivot`` for every table key that several sets have; the pivot is one of them."""
+    """``key, place, set_id, pivot`` for every table key that several sets have; the pivot is one of them."""
     halves = sets.select("set_id", F.posexplode("halves").alias("place", "half"))
     shared = halves.groupBy("half").agg(F.count("*").alias("n")).where("n > 1").select("half")
     left = F.col("place") < HALVES
+    half = F.struct("place", "half")
     sides = (halves.join(shared, "half", "leftsemi").groupBy("set_id")  # at most 8 halves a side
-             .agg(F.collect_list(F.when(left, F.col("half"))).alias("left"),
-                  F.collect_list(F.when(~left, F.col("half"))).alias("right")))
+             .agg(F.collect_list(F.when(left, half)).alias("left"), F.collect_list(F.when(~left, half)).alias("right")))
     keys = (sides.select("set_id", "right", F.explode("left").alias("l"))
             .select("set_id", "l", F.explode("right").alias("r"))
-            .select(F.xxhash64("l", "r").alias("key"), "set_id"))
-    pivots = keys.groupBy("key").agg(F.count("*").alias("n"), F.min("set_id").alias("pivot")).where("n > 1").drop("n")
-    return keys.join(pivots, "key")
+            .select(F.xxhash64("l.half", "r.half").alias("key"), F.struct(F.col("l.place").alias("l"), F.col("r.place").alias("r"))
+                    .alias("place"), "set_id"))
+    sizes = keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
+    keys = stored(keys.join(sizes, "key"), "near_duplicates")
+    central = keys.join(keys.groupBy("set_id").agg(F.sum("n").alias("weight")), "set_id")
+    pivots = central.groupBy("key").agg(F.max(F.struct("weight", "set_id")).alias("top"))
+    return keys.join(pivots, "key").select("key", "place", "set_id", F.col("top.set_id").alias("pivot"))
 
 
-def _full_sets(rows: DataFrame, members: DataFrame) -> DataFrame:
-    """``set_id, hashes``: the whole shingle sets of all sets that share a table key."""
-    wanted = members.select("set_id").distinct()
-    return (rows.select("text").mapInArrow(_sets, "set_id bigint, hashes binary")
-            .join(wanted, "set_id", "leftsemi").dropDuplicates(["set_id"]))
+def _full_sets(rows: DataFrame, members: DataFrame, sets: DataFrame) -> DataFrame:
+    """``set_id, hashes, odd, n_shingles, halves`` of all sets that share a table key.
 
+    ``hashes`` is the whole set.  ``odd`` holds its difference sketch: each shingle flips one bit of
+    a level, so the bits in which two sets differ count the shingles that only one of them has.
+    """
+    wanted = members.select("set_id").distinct()
+    bits = membership(wanted, "set_id")
 
-def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for block in blocks(batch.column(0)):
-            hashes, bounds = shingle_sets(block)
-            sizes, some = np.diff(bounds), np.flatnonzero(np.diff(bounds))
-            if len(some):
-                ids = mixed(np.add.reduceat(mixed(hashes), bounds[:-1][some]) ^ sizes[some].astype(np.uint64))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(ids.view(np.int64)), pa.array([hashes[bounds[i]:bounds[i + 1]].tobytes() for i in some], pa.binary())],
-                    ["set_id", "hashes"])
+    def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = set()  # copies of a set within a task are sent once
+        for batch in batches:
+            for block in blocks(batch.column(0)):
+                hashes, bounds = shingle_sets(block)
+                ids = set_ids(hashes, bounds)
+                new = [i for i in np.flatnonzero(may_contain(bits, ids) & (ids != 0))
+                       if ids[i] not in seen and not seen.add(ids[i])]
+                if new:
+                    own = [hashes[bounds[i]:bounds[i + 1]] for i in new]
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(ids[new].view(np.int64)), pa.array([x.tobytes() for x in own], pa.binary()), _lists(_odd(own))],
+                        ["set_id", "hashes", "odd"])
+
+    found = rows.select("text").mapInArrow(whole, "set_id bigint, hashes binary, odd array<bigint>")
+    return (found.join(wanted, "set_id", "leftsemi").dropDuplicates(["set_id"])
+            .join(sets.select("set_id", "n_shingles", "halves"), "set_id"))
+
+
+def _odd(sets: list[np.ndarray]) -> np.ndarray:
+    """The difference sketches of some sets, a row of 64-bit words for each."""
+    spread = mixed(np.concatenate(sets) + np.uint64(1))
+    owner = np.repeat(np.arange(len(sets)), [len(x) for x in sets])
+    flips = []
+    for level in range(LEVELS):
+        inside = np.flatnonzero(spread & np.uint64(4**level - 1) == 0)
+        flips.append((owner[inside] * LEVELS + level) * LEVEL_BITS + (spread[inside] >> np.uint64(64 - 9)).astype(np.int64))
+    places, times = np.unique(np.concatenate(flips), return_counts=True)
+    out = np.zeros(len(sets) * LEVELS * LEVEL_BITS, bool)
+    out[places[times % 2 == 1]] = True
+    return np.packbits(out.reshape(len(sets), -1), axis=1).view(np.int64)
 
 
 def _side(sketch: DataFrame, side: str) -> DataFrame:
@@ -149,21 +181,30 @@ def _side(sketch: DataFrame, side: str) -> DataFrame:
 
 
 def _alike(threshold: float) -> Column:
-    """False for pairs whose sizes rule the threshold out or whose sketches put it out of reach.
+    """False for pairs whose sizes rule the threshold out or whose sketches differ too much for it.
 
-    A bin differs when one set leaves it empty or the sets' smallest shingles there differ, which
-    two bits of a hash show in three of four cases.
+    Of ``a + b`` shingles, sets at similarity t differ in (a + b) (1 - t) / (1 + t).  The level that
+    fits the size sees a fixed share of these.  Two that meet in a bit cancel out, so sketches can
+    only look more alike than the sets are, apart from the luck of the share, which the slack covers.
     """
-    def bits(expression: str) -> Column:
-        words = range(1, BINS // 64 + 1)
-        return sum((F.expr("bit_count(" + expression.replace("@", f"[{i - 1}]") + ")") for i in words), F.lit(0))
-
-    both = "a_filled@ & b_filled@"
-    differ = (bits("a_filled@ ^ b_filled@")
-              + bits(f"((a_bit0@ ^ b_bit0@) | (a_bit1@ ^ b_bit1@)) & {both}") * F.lit(4 / 3))
     a, b = F.col("a_n_shingles"), F.col("b_n_shingles")
-    return ((F.least(a, b) >= F.lit(threshold - 1e-9) * F.greatest(a, b))
-            & (differ <= F.lit(1 - threshold + SLACK) * bits("a_filled@ | b_filled@")))
+    level = F.least(F.lit(LEVELS - 1), F.greatest(F.lit(0), F.ceil(F.log(4.0, (a + b) / F.lit(LEVEL_SIZE))))).cast("int")
+    words = LEVEL_BITS // 64
+    differ = sum((F.bit_count(F.get("a_odd", level * words + i).bitwiseXOR(F.get("b_odd", level * words + i)))
+                  for i in range(words)), F.lit(0))
+    share = F.pow(F.lit(0.25), level)
+    most = (a + b) * F.lit((1 - threshold) / (1 + threshold)) * share
+    most = most + F.when(level > 0, DEVIATIONS * F.sqrt(most) + 1).otherwise(1e-6)
+    return (F.least(a, b) >= F.lit(threshold - 1e-9) * F.greatest(a, b)) & (differ <= most)
+
+
+def _first_shared() -> Column:
+    """True in the first table that the pair shares."""
+    earlier = F.lit(False)
+    for i in range(2 * HALVES):
+        side = F.col("place.l") if i < HALVES else F.col("place.r")
+        earlier = earlier | ((F.lit(i) < side) & (F.get("a_halves", F.lit(i)) == F.get("b_halves", F.lit(i))))
+    return ~earlier
 
 
 def _confirmed(pairs: DataFrame, shingles: DataFrame, threshold: float) -> DataFrame:
@@ -187,17 +228,18 @@ def _confirmed(pairs: DataFrame, shingles: DataFrame, threshold: float) -> DataF
 
 def _across_components(members: DataFrame, groups: DataFrame, sketch: DataFrame, threshold: float) -> DataFrame:
     """Candidate pairs that share a table key but no component yet."""
-    placed = (members.select("key", "set_id").join(groups, F.col("set_id") == F.col("node"), "left")
-              .select("key", "set_id", F.coalesce("component", "set_id").alias("component")))
+    placed = (members.select("key", "place", "set_id").join(groups, F.col("set_id") == F.col("node"), "left")
+              .select("key", "place", "set_id", F.coalesce("component", "set_id").alias("component")))
     sizes = placed.groupBy("key", "component").agg(F.count("*").alias("n"))
     mixed_keys = (sizes.groupBy("key").agg(F.count("*").alias("parts"), F.max(F.struct("n", "component")).alias("top"))
                   .where("parts > 1").select("key", F.col("top.component").alias("largest")))
     open_rows = stored(placed.join(mixed_keys, "key").join(sketch, "set_id"), "near_duplicates")
     outside = open_rows.where("component != largest")
-    a = outside.select("key", F.col("component").alias("a_component"), F.col("set_id").alias("a"),
+    a = outside.select("key", "place", F.col("component").alias("a_component"), F.col("set_id").alias("a"),
                        *(F.col(c).alias(f"a_{c}") for c in sketch.columns[1:]))
     b = open_rows.select("key", F.col("component").alias("b_component"), F.col("set_id").alias("b"), "largest",
                          *(F.col(c).alias(f"b_{c}") for c in sketch.columns[1:]))
-    once = (F.col("b_component") == F.col("largest")) | (F.col("a") < F.col("b"))
-    pairs = a.join(b, "key").where((F.col("a_component") != F.col("b_component")) & once & _alike(threshold))
-    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    once = (F.col("b_component") == F.col("largest")) | (F.col("a") < F.col("b"))  # two outside meet twice
+    pairs = a.join(b, "key").where((F.col("a_component") != F.col("b_component")) & once & _alike(threshold)
+                                     & _first_shared())
+    return pairs.select("a", "b")
