@@ -11,9 +11,12 @@ sequence, and it is cut at powers of two.
 
 from __future__ import annotations
 
+import json
 import math
+import re
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -28,13 +31,18 @@ PACKET = 256
 QUEUE_ROWS = 50_000  # documents of a source that one task numbers
 STRETCHES = 4_000  # pieces of the stream whose lengths are summed in one task
 END = 1  # closes every document
+KNOWN_WORDS = 400_000  # that a worker remembers between blocks and tasks
+# Words whose normal form is just their lower-case form, and the normaliser of which that holds.
+PLAIN = re.compile("[!-~\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff]*")
+NORMALISER = ["NFC", "Replace", "Lowercase"]
 
 
 def pack(docs: DataFrame, tokenizer: str, window: int = 2048, id_col: str = "doc_id", text_col: str = "text",
          source_col: str = "source") -> DataFrame:
     """``doc_id, start, length, ids_crc32, doc_tokens, sequence_id, offset``: where each piece of each document goes.
 
-    ``tokenizer`` is a file of the ``tokenizers`` library, read by the caller and sent to the tasks.
+    ``tokenizer`` is a file of the ``tokenizers`` library whose tokens never span white space; it is
+    read here and sent to the tasks.
     Every token lies in one piece, and sequences hold ``window`` tokens each (a power of two).
     Null and empty texts are one end token, a null source is a queue like any other, repeated rows
     are packed each time, and no rows give no sequences.
@@ -100,22 +108,44 @@ def _cut(placed: DataFrame, total: int, window: int) -> DataFrame:
         F.when(body, F.col("p.a") % window).otherwise(F.col("p.a") - F.get(tail_starts, in_tail - 1)).alias("offset"))
 
 
+@lru_cache(1)
+def _models(vocabulary: str) -> tuple:
+    """The tokenizer, the same one without its normaliser if lower-casing can replace that, and the words known so far."""
+    import os
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    from tokenizers import Tokenizer
+    spec = json.loads(vocabulary)
+    steps = [n["type"] for n in (spec.get("normalizer") or {}).get("normalizers", [])]
+    full = Tokenizer.from_str(vocabulary)
+    return full, Tokenizer.from_str(json.dumps(spec | {"normalizer": None})) if steps == NORMALISER else None, {}
+
+
+def _word_ids(words: list[str], vocabulary: str) -> list[list[int]]:
+    full, plain, known = _models(vocabulary)
+    out = [known.get(w) for w in words]
+    new = [i for i, ids in enumerate(out) if ids is None]
+    simple = [i for i in new if plain and PLAIN.fullmatch(words[i])]
+    other = sorted({*new} - {*simple})
+    for model, places, texts in ((plain, simple, [words[i].lower() for i in simple]), (full, other, [words[i] for i in other])):
+        for i, found in zip(places, model.encode_batch_fast(texts, add_special_tokens=False) if places else (), strict=True):
+            out[i] = found.ids
+            if len(known) < KNOWN_WORDS:
+                known[words[i]] = out[i]
+    return out
+
+
 def _tokenizer(vocabulary: str):
     """Token ids of whole texts, each closed by the end token.
 
     No token spans white space, so each distinct word of a block is encoded once.
     """
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        import os
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-        model = Tokenizer.from_str(vocabulary)
         for batch in batches:
             texts = pc.fill_null(batch.column(2), "")
             for block in blocks(texts, max_bytes=8 << 20):
                 lists = pc.ascii_split_whitespace(texts[block.rows])
                 words = pc.list_flatten(lists).dictionary_encode()
-                found = [e.ids for e in model.encode_batch(words.dictionary.to_pylist(), add_special_tokens=False)]
+                found = _word_ids(words.dictionary.to_pylist(), vocabulary)
                 found.append([END])
                 sizes = np.fromiter(map(len, found), np.int64, len(found))
                 ids = np.fromiter((i for word in found for i in word), np.uint32, sizes.sum())
