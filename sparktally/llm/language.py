@@ -135,8 +135,8 @@ def keep_accepted(docs: DataFrame, model: LanguageModel, text_col: str = "text")
             rows = [out.column(0).filter(out.column(3)) for out in predict(iter([asked]))]
             yield batch.select(range(batch.num_columns - 1)).take(pa.concat_arrays(rows) if rows else row)
 
-    # a place in the list, not a name, marks the added column, so no column of the input can clash with it
-    return docs.select("*", letters.alias("letters")).mapInArrow(keep, docs.schema)
+    unused = "_" * (1 + max(map(len, docs.columns)))
+    return docs.withColumn(unused, letters).mapInArrow(keep, docs.schema)
 
 
 def _predictor(model: LanguageModel):
