@@ -38,6 +38,7 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("job")
     run.add_argument("--tables", required=True, help="folder holding <table>.parquet")
     run.add_argument("--out", required=True, help="folder to write the result to (Parquet)")
+    run.add_argument("--work", help="folder shared by all executors for the tables a job writes (spark.checkpoint.dir)")
     run.add_argument("--show", type=int, default=0, help="also print this many rows")
     args = parser.parse_args(argv)
     available = jobs()
@@ -52,6 +53,8 @@ def main(argv: list[str] | None = None) -> int:
     builder = SparkSession.builder.appName(f"sparktally-{args.job}")
     for key, value in RECOMMENDED_CONF.items():
         builder = builder.config(key, value)
+    if args.work:
+        builder = builder.config("spark.checkpoint.dir", args.work)
     spark = builder.getOrCreate()
     result = available[args.job](spark, args.tables)
     result.write.mode("errorifexists").parquet(args.out)

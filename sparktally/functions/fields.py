@@ -37,7 +37,8 @@ def split_fields(line: Column | str, sep: str) -> Column:
     """
     line = _col(line)
     quoted = _quote(sep)
-    trimmed = F.regexp_replace(line, f"(?:{quoted})+\\z", "")
+    # rtrim looks at the end alone; a pattern would start anew at every separator of an inner run
+    trimmed = F.rtrim(line, F.lit(sep)) if len(sep) == 1 else F.regexp_replace(line, f"(?<!{quoted})(?:{quoted})+\\z", "")
     return (F.when(line == "", F.array(F.lit("")))
             .when(trimmed == "", F.array().cast("array<string>"))
             .otherwise(F.split(trimmed, quoted, -1)))

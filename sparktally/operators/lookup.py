@@ -16,14 +16,14 @@ from sparktally.functions.fields import _col
 from sparktally.operators.relational import join_split_hot
 
 # Characters U+0000 to U+0020 at either end of an id.
-PADDING = "\\A[\\x00-\\x20]+|[\\x00-\\x20]+\\z"
+PADDING = "".join(map(chr, range(33)))
 # A blank name: empty, or only whitespace, Unicode spaces (such as U+3000) included.
 BLANK = "\\A[\\p{javaWhitespace}\\p{Z}]*\\z"
 
 
 def normalize_key(c: Column | str) -> Column:
     """The id stripped of U+0000..U+0020 at both ends and lower-cased; NULL stays NULL."""
-    return F.lower(F.regexp_replace(_col(c), PADDING, ""))
+    return F.lower(F.trim(_col(c), F.lit(PADDING)))
 
 
 def is_blank(c: Column | str) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparktally.operators import cells
-from sparktally.plans.common import output_dir
+from sparktally.plans.common import output_dir, table_name
 from sparktally.sources import cell_table
 from sparktally.sources.quarantine import write_quarantine
 from sparktally.sources.tables import materialize, read_table
@@ -77,7 +77,7 @@ def viewer_cells(spark: SparkSession, base: str, table: str | None = None, seq:
                  out_dir: str | None = None) -> DataFrame:
     """Viewer records as cells, appended as puts with sequence ``seq`` to a cell table."""
     out = output_dir(spark, "viewer_cells", out_dir)
-    name = table or f"viewer_cells_{out.rsplit('/', 1)[-1]}"
+    name = table or table_name("viewer_cells", out)
     cell_table.create_cell_table(spark, name, FAMILIES, f"{out}/table", MAX_VERSIONS)
     values = materialize(cells.rows_to_cells(read_table(spark, base, "viewers"), "user_id", VIEWER_FAMILIES),
                          f"{out}/cells")
@@ -92,7 +92,7 @@ def cell_merge(spark: SparkSession, base: str, table: str | None = None, out_dir
     replaying a batch leaves the table unchanged.
     """
     out = output_dir(spark, "cell_merge", out_dir)
-    name = table or f"cells_{out.rsplit('/', 1)[-1]}"
+    name = table or table_name("cells", out)
     cell_table.create_cell_table(spark, name, FAMILIES, f"{out}/table", MAX_VERSIONS)
     changes = _changes(spark, base)
     _quarantine(changes, out)
@@ -107,7 +107,7 @@ def cell_table_lifecycle(spark: SparkSession, base: str, out_dir: str | None = N
     read returned (or wrote, for loads).  The table's files stay under ``<out>/table``.
     """
     out = output_dir(spark, "cell_table_lifecycle", out_dir)
-    name = f"lifecycle_{out.rsplit('/', 1)[-1]}"
+    name = table_name("lifecycle", out)
     steps: list[tuple[str, int]] = []
     created = cell_table.create_cell_table(spark, name, FAMILIES, f"{out}/table", MAX_VERSIONS)
     steps.append(("create", int(created)))
@@ -152,7 +152,7 @@ def cell_table_compaction(spark: SparkSession, base: str, out_dir: str | None =
     the compacted table - scans, gets, versions - equal those of the full log.
     """
     out = output_dir(spark, "cell_table_compaction", out_dir)
-    name = f"compacted_{out.rsplit('/', 1)[-1]}"
+    name = table_name("compacted", out)
     cell_table.create_cell_table(spark, name, FAMILIES, f"{out}/table", MAX_VERSIONS)
     cell_table.append_changes(spark, name, cells.valid_changes(_changes(spark, base), FAMILIES))
     cell_table.compact_cell_table(spark, name, f"{out}/compacted")

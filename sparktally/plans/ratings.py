@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from sparktally.operators import ratings as r
-from sparktally.plans.common import output_dir
+from sparktally.plans.common import output_dir, table_name
 from sparktally.sources.tables import read_table
 from sparktally.sources.versioned import merge_into_table
 
@@ -87,7 +87,7 @@ def ratings_merge_latest(spark: SparkSession, base: str, table: str | None = Non
     The table is created when absent; merging the same rows again changes nothing.
     """
     out = output_dir(spark, "ratings_merge_latest", out_dir)
-    name = table or f"ratings_latest_{out.rsplit('/', 1)[-1]}"
+    name = table or table_name("ratings_latest", out)
     return merge_into_table(spark, name, f"{out}/table", _ratings(spark, base, with_time=True),
                             r.latest_per_key, "user_id bigint, movie_id bigint, rate int, rated_at timestamp")
 

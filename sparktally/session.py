@@ -47,6 +47,13 @@ def shared_dir(spark: SparkSession) -> str:
     raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder shared by all executors")
 
 
+def qualified(path: str) -> str:
+    """``path`` as Spark reads it: without a scheme it lies in the default file system, which may be a remote one."""
+    spark = SparkSession.getActiveSession()
+    default = spark.conf.get("spark.hadoop.fs.defaultFS", "file:///") if spark else "file:///"
+    return path if ":/" in path or default.startswith("file:") else default.rstrip("/") + path
+
+
 def run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared folder."""
     return f"{shared_dir(spark)}/sparktally/{job}/{uuid.uuid4().hex}"

@@ -27,7 +27,7 @@ from pyarrow import fs as pafs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparktally.session import run_dir
+from sparktally.session import qualified, run_dir
 
 CHUNK = 4 * 1024 * 1024
 LISTING_SCHEMA = "path string, kind string, bytes bigint"
@@ -47,8 +47,9 @@ def _resolver():
     return resolve
 
 
-filesystem = _resolver()
-filesystem.__doc__ = "The pyarrow file system and path for a local path or URI (``file:``, ``hdfs://``, ...)."
+def filesystem(uri: str):
+    """The pyarrow file system and path for a path or URI (``file:``, ``hdfs://``, ...), as Spark resolves it."""
+    return _resolver()(qualified(uri))
 
 
 def _list_level(root_uri: str):

@@ -149,9 +149,9 @@ def start_ad_hourly_clicks(lines: DataFrame, out: str, lateness_hours: int = 2,
                            interval: str = "1 minute") -> list[StreamingQuery]:
     """Clicks per (hour of event time, province, ad); lines over ``lateness_hours`` late are diverted.
 
-    Lines arrive in arrival order, so an on-time line's event time is never more than
-    ``lateness_hours`` behind the newest event seen; the watermark allows one hour
-    more, which bounds the window state without ever dropping an on-time line.
+    Lateness is decided for each line by its own arrival time.  There is no event-time
+    watermark: one line dated ahead would push it forward, and on-time lines after it would
+    be lost.  The state holds one count per hour, province and ad.
     """
     parsed = (ads.parse_lines(lines).withColumn("_t", field("_f", 0))
               .withColumn("_ms", epoch_millis_or_null(F.col("_t"))))
@@ -163,7 +163,6 @@ def start_ad_hourly_clicks(lines: DataFrame, out: str, lateness_hours: int = 2,
               .withColumn("_late", F.col("arrived_at") > F.col("event_time") + F.expr(f"INTERVAL {lateness_hours} HOURS")))
     late = events.where("_late").select("file_name", "line_no", "line", "event_time", "arrived_at")
     counts = (events.where(~F.col("_late"))
-              .withWatermark("event_time", f"{lateness_hours + 1} hours")
               .groupBy(F.window("event_time", "1 hour"), field("_f", 1).alias("province"), field("_f", 4).alias("ad"))
               .agg(F.count(F.lit(1)).alias("n"))
               .select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),

@@ -1,5 +1,7 @@
 """Field splitting, number parsing and tokenizers."""
 
+import time
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -86,3 +88,10 @@ def test_epoch_millis_out_of_range_is_null(spark):
     assert got == [True, True, True, True, False, False, False]
     days = df.select(utc_day(epoch_millis_or_null("s")).alias("d")).collect()
     assert days[-1].d is None and str(days[1].d) == "2026-03-01"
+
+
+def test_splitting_a_long_run_of_separators_takes_linear_time(spark):
+    line = spark.range(1).select(F.concat(F.lit("a"), F.repeat(F.lit(" "), 1_000_000), F.lit("b")).alias("line"))
+    start = time.monotonic()
+    assert line.select(F.size(split_fields("line", " "))).first()[0] == 1_000_001
+    assert time.monotonic() - start < 20  # a pattern tried anew at each separator would take hours

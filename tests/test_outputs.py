@@ -72,3 +72,9 @@ def test_cell_table_lifecycle_report(spark, base):
     assert steps["bulk_load"] == cell_jobs.viewer_cells(spark, base).count()
     assert steps["get_after_delete"] == steps["get"] - 1          # the first requested cell is live, then deleted
     assert steps["scan"] >= steps["get"]
+
+
+def test_table_names_are_valid_for_any_folder_name():
+    from sparktally.plans.common import table_name
+    assert table_name("cells", "/out/2026-01-01") == "cells_2026_01_01"
+    assert table_name("cells", "/out/run 7/") == "cells_run_7"

@@ -93,6 +93,19 @@ def test_hourly_clicks_divert_late_lines(spark, scratch):
     assert sorted(r.reason for r in jobs.quarantined_lines(spark, f"{scratch}/out").collect()) == ["short", "untimed"]
 
 
+def test_a_click_dated_ahead_loses_no_other_click(spark, scratch):
+    def clicks(items, start):
+        return spark.createDataFrame([("f", start + i, f"{ms} P c 1 7", at) for i, (ms, at) in enumerate(items)],
+                                     "file_name string, line_no bigint, line string, arrived_at string").withColumn(
+            "arrived_at", F.col("arrived_at").cast("timestamp"))
+    base = 1772323200000  # 2026-03-01 00:00 UTC
+    day, hour = 86_400_000, 3_600_000
+    batches = [clicks([(base + day, "2026-03-01 00:01:00")], 0), clicks([(base + hour, "2026-03-01 01:02:00")], 5),
+               clicks([(base + 2 * hour, "2026-03-01 02:02:00")], 9)]
+    run_twice(spark, batches[:2], batches[2:], f"{scratch}/in", f"{scratch}/out", jobs.start_ad_hourly_clicks)
+    assert jobs.ad_hourly_clicks_result(spark, f"{scratch}/out").agg(F.sum("n")).first()[0] == 3
+
+
 def test_snapshots_are_idempotent(spark, scratch):
     from sparktally.streaming.snapshots import merge_snapshot, read_snapshot, snapshot_ids
     schema = "k string, n long"

@@ -77,9 +77,6 @@ def test_postings_sum_to_token_count(spark, data_dir):
 
 
 def test_tokenizers_agree_on_clean_lines(spark):
-    # Five made-up two-word lines with single spaces: both counts must be equal.
-    lines = spark.createDataFrame([(s,) for s in ["Hello Spark", "Hello Scala", "Hello Hadoop", "Hello Spark",
-                                                  "Hello Scala"]], "line string")
-    expected = [("Hadoop", 1), ("Hello", 5), ("Scala", 2), ("Spark", 2)]
-    assert rows(text.word_count(lines), "word") == expected
-    assert rows(text.word_count_space(lines), "word") == expected
+    # On single-spaced lines without padding both tokenizers must count the same words.
+    lines = spark.range(40).selectExpr("concat_ws(' ', transform(sequence(0, id % 7), i -> concat('w', (id * i) % 5))) AS line")
+    assert rows(text.word_count(lines), "word") == rows(text.word_count_space(lines), "word")
