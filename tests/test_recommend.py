@@ -77,11 +77,12 @@ def test_recommendation_job_against_brute_force(spark, data_dir, scratch):
     got = {}
     for r in recs:
         got.setdefault(r.user_id, []).append((r.rank, r.movie_id))
-    assert set(got) == set(users)
+    # a viewer who rated every movie of the catalogue has nothing left to be recommended
+    assert set(got) == {u for u in users if set(items) - rated.get(u, set())}
     for user, vec in users.items():
         expected = [m for _, m in sorted((-float(np.float32(vec @ items[m])), m) for m in items
                                          if m not in rated.get(user, set()))[:10]]
-        assert [m for _, m in sorted(got[user])] == expected, user
+        assert [m for _, m in sorted(got.get(user, []))] == expected, user
 
 
 
