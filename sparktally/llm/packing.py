@@ -35,6 +35,9 @@ KNOWN_WORDS = 400_000  # that a worker remembers between blocks and tasks
 # Words whose normal form is just their lower-case form, and the normaliser of which that holds.
 PLAIN = re.compile("[!-~\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff]*")
 NORMALISER = ["NFC", "Replace", "Lowercase"]
+# A split pattern under which marks after a letter never share a token with it, and such places.  Marks of special tokens are left out.
+SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+LETTER_MARK = "([A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff])([!\"#$%&()*+,./:;=?@^_~-])"
 
 
 def pack(docs: DataFrame, tokenizer: str, window: int = 2048, id_col: str = "doc_id", text_col: str = "text",
@@ -110,18 +113,19 @@ def _cut(placed: DataFrame, total: int, window: int) -> DataFrame:
 
 @lru_cache(1)
 def _models(vocabulary: str) -> tuple:
-    """The tokenizer, the same one without its normaliser if lower-casing can replace that, and the words known so far."""
+    """The tokenizer, the same without its normaliser if lower-casing can replace that, if marks split off, and the words known so far."""
     import os
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
     spec = json.loads(vocabulary)
     steps = [n["type"] for n in (spec.get("normalizer") or {}).get("normalizers", [])]
-    full = Tokenizer.from_str(vocabulary)
-    return full, Tokenizer.from_str(json.dumps(spec | {"normalizer": None})) if steps == NORMALISER else None, {}
+    splits = [s["pattern"].get("Regex") for s in (spec.get("pre_tokenizer") or {}).get("pretokenizers", []) if s["type"] == "Split"]
+    plain = Tokenizer.from_str(json.dumps(spec | {"normalizer": None})) if steps == NORMALISER else None
+    return Tokenizer.from_str(vocabulary), plain, plain is not None and splits == [SPLIT], {}
 
 
 def _word_ids(words: list[str], vocabulary: str) -> list[list[int]]:
-    full, plain, known = _models(vocabulary)
+    full, plain, _, known = _models(vocabulary)
     out = [known.get(w) for w in words]
     new = [i for i, ids in enumerate(out) if ids is None]
     simple = [i for i in new if plain and PLAIN.fullmatch(words[i])]
@@ -137,13 +141,17 @@ def _word_ids(words: list[str], vocabulary: str) -> list[list[int]]:
 def _tokenizer(vocabulary: str):
     """Token ids of whole texts, each closed by the end token.
 
-    No token spans white space, so each distinct word of a block is encoded once.
+    No token spans white space, so each distinct word of a block is encoded once, and without the marks
+    that follow it where the tokenizer parts them.
     """
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = pc.fill_null(batch.column(2), "")
             for block in blocks(texts, max_bytes=8 << 20):
-                lists = pc.ascii_split_whitespace(texts[block.rows])
+                own = texts[block.rows]
+                if _models(vocabulary)[2]:
+                    own = pc.replace_substring_regex(own, LETTER_MARK, r"\1 \2")
+                lists = pc.ascii_split_whitespace(own)
                 words = pc.list_flatten(lists).dictionary_encode()
                 found = _word_ids(words.dictionary.to_pylist(), vocabulary)
                 found.append([END])
