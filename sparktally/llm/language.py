@@ -66,10 +66,17 @@ def _length_class(n: np.ndarray) -> np.ndarray:
 
 
 def fit_languages(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang") -> LanguageModel:
-    """Fits the model on at most ``SAMPLE`` texts per language; rows without text or label are left out."""
-    rows = labelled.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text")).where(
+    """Fits the model on at most ``SAMPLE`` different texts per language; rows without text or label are left out.
+
+    Texts with the lowest hashes are taken.  Each language's texts are counted first, so that only
+    about twice as many as are wanted leave their task, however many there are.
+    """
+    rows = labelled.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text"), F.xxhash64(text_col).alias("hash")).where(
         F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("text")))
+    sizes = rows.groupBy("lang").agg(F.approx_count_distinct("hash").alias("texts"))  # a row for each language, as in the model
+    low = F.col("hash") / 2.0**64 + 0.5 <= 2 * SAMPLE / F.col("texts")
+    rows = rows.join(F.broadcast(sizes), "lang").where(low).dropDuplicates(["lang", "hash"])
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("hash"))
     sample = rows.withColumn("place", place).where(F.col("place") <= SAMPLE).select("lang", "text")
 
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
