@@ -15,6 +15,7 @@ import json
 import math
 import re
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -31,7 +32,7 @@ PACKET = 256
 QUEUE_ROWS = 50_000  # documents of a source that one task numbers
 STRETCHES = 4_000  # pieces of the stream whose lengths are summed in one task
 END = 1  # closes every document
-KNOWN_WORDS = 400_000  # that a worker remembers between blocks and tasks
+KNOWN_WORDS = 200_000  # that a worker remembers between blocks and tasks
 # Words whose normal form is just their lower-case form, and the normaliser of which that holds.
 PLAIN = re.compile("[!-~\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff]*")
 NORMALISER = ["NFC", "Replace", "Lowercase"]
@@ -124,7 +125,8 @@ def _models(vocabulary: str) -> tuple:
     return Tokenizer.from_str(vocabulary), plain, plain is not None and splits == [SPLIT], {}
 
 
-def _word_ids(words: list[str], vocabulary: str) -> list[list[int]]:
+def _word_ids(words: list[str], vocabulary: str) -> list[bytes]:
+    """The token ids of each word as 32-bit integers."""
     full, plain, _, known = _models(vocabulary)
     out = [known.get(w) for w in words]
     new = [i for i, ids in enumerate(out) if ids is None]
@@ -132,7 +134,7 @@ def _word_ids(words: list[str], vocabulary: str) -> list[list[int]]:
     other = sorted({*new} - {*simple})
     for model, places, texts in ((plain, simple, [words[i].lower() for i in simple]), (full, other, [words[i] for i in other])):
         for i, found in zip(places, model.encode_batch_fast(texts, add_special_tokens=False) if places else (), strict=True):
-            out[i] = found.ids
+            out[i] = array("I", found.ids).tobytes()
             if len(known) < KNOWN_WORDS:
                 known[words[i]] = out[i]
     return out
@@ -154,9 +156,9 @@ def _tokenizer(vocabulary: str):
                 lists = pc.ascii_split_whitespace(own)
                 words = pc.list_flatten(lists).dictionary_encode()
                 found = _word_ids(words.dictionary.to_pylist(), vocabulary)
-                found.append([END])
-                sizes = np.fromiter(map(len, found), np.int64, len(found))
-                ids = np.fromiter((i for word in found for i in word), np.uint32, sizes.sum())
+                found.append(array("I", [END]).tobytes())
+                sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
+                ids = np.frombuffer(b"".join(found), np.uint32)
                 ends = np.cumsum(pc.list_value_length(lists).to_numpy(zero_copy_only=False))
                 order = np.insert(words.indices.to_numpy().astype(np.int64), ends, len(found) - 1)
                 length = sizes[order]
