@@ -92,9 +92,13 @@ def top_rated_items(ratings: DataFrame, viewers: DataFrame, movies: DataFrame, s
 
 
 def rating_counts(ratings: DataFrame, viewers: DataFrame, sexes: tuple[str, ...]) -> DataFrame:
-    """``sex, user_id, n``: rating rows per viewer whose stored sex is one of ``sexes``."""
+    """``sex, user_id, n``: rating rows per viewer whose stored sex is one of ``sexes``.
+
+    Ratings are counted before they meet the viewers, so the join sees one row per rater.
+    """
     members = viewers.where(F.col("sex").isin(*sexes)).select("user_id", "sex")
-    return join_cohort(ratings, members).groupBy("sex", "user_id").agg(F.count(F.lit(1)).alias("n"))
+    counts = ratings.groupBy("user_id").agg(F.count(F.lit(1)).alias("n"))
+    return join_cohort(counts, members).groupBy("sex", "user_id").agg(F.sum("n").alias("n"))
 
 
 def most_active(ratings: DataFrame, viewers: DataFrame, sexes: tuple[str, ...] = ("M", "F"),
