@@ -149,7 +149,7 @@ def _tokenizer(vocabulary: str):
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = pc.fill_null(batch.column(2), "")
-            for block in blocks(texts, max_bytes=8 << 20):
+            for block in blocks(texts, max_bytes=4 << 20):
                 own = texts[block.rows]
                 if _models(vocabulary)[2]:
                     own = pc.replace_substring_regex(own, LETTER_MARK, r"\1 \2")
@@ -157,18 +157,13 @@ def _tokenizer(vocabulary: str):
                 words = pc.list_flatten(lists).dictionary_encode()
                 found = _word_ids(words.dictionary.to_pylist(), vocabulary)
                 found.append(array("I", [END]).tobytes())
-                sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
-                ids = np.frombuffer(b"".join(found), np.uint32)
                 ends = np.cumsum(pc.list_value_length(lists).to_numpy(zero_copy_only=False))
-                order = np.insert(words.indices.to_numpy().astype(np.int64), ends, len(found) - 1)
-                length = sizes[order]
-                stop = np.cumsum(length)
-                begin = np.cumsum(sizes) - sizes
-                stream = ids[np.arange(stop[-1]) + np.repeat(begin[order] - (stop - length), length)]
-                bounds = np.concatenate([[0], stop[ends + np.arange(len(ends))]])
+                order = np.insert(words.indices.to_numpy(), ends, len(found) - 1)
+                _, offsets, stream = pa.array(found, pa.binary()).take(pa.array(order)).buffers()
+                bounds = np.frombuffer(offsets, np.int32)[np.concatenate([[0], ends + np.arange(1, len(ends) + 1)])]
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0)[block.rows], batch.column(1)[block.rows], pa.array(np.diff(bounds)),
-                     pa.array([stream[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:], strict=True)], pa.binary())],
+                    [batch.column(0)[block.rows], batch.column(1)[block.rows], pa.array(np.diff(bounds) // 4, pa.int64()),
+                     pa.Array.from_buffers(pa.binary(), len(ends), [None, pa.py_buffer(bounds), stream])],
                     ["doc_id", "source", "n", "ids"])
 
     return encode
