@@ -100,7 +100,7 @@ def upsert_sink(root: str, schema: str, key: Sequence[str], then: Callable[[Data
     """A ``foreachBatch`` function merging each batch's changed rows into snapshots at ``root``.
 
     ``then`` runs on the merged snapshot, for example to publish a ranking from it.
-    The batch's rows are used by one action only (the write), so its plan runs once.
+    The merge reads the batch's rows twice, to replace old rows and to add the new ones.
     Of the snapshots written in this run, the newest ``keep`` (at least two) stay.
     """
     retention = _Retention(keep)
