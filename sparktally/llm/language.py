@@ -26,6 +26,7 @@ SAMPLE = 1000  # labelled texts per language that the model is fitted on, chosen
 REJECTED = 0.002  # share of a language's labelled texts further away than its limit
 MARGIN = 0.8  # the limit is lowered to this part, so that only clearly foreign texts are rejected
 LENGTHS = 26  # length classes: powers of two of the text's n-grams
+ENOUGH = 20  # labelled texts that a limit is taken from; a class with fewer borrows the next shorter ones
 
 _SYMBOL = LOWER.copy()
 _SYMBOL[[c for c in range(128) if not chr(c).isalpha()]] = 32
@@ -108,14 +109,21 @@ def fit_languages(labelled: DataFrame, text_col: str = "text", lang_col: str = "
             nearest = np.argmax(points @ centres.T, axis=1)
             centres = _normalised(np.stack([points[nearest == i].mean(axis=0) if (nearest == i).any() else c for i, c in enumerate(centres)]))
         close, kind = (points @ centres.T).max(axis=1), _length_class(group.n.to_numpy())
-        limits = [MARGIN * float(np.quantile(close[kind == i], REJECTED)) if (kind == i).any() else 1.0 for i in range(LENGTHS)]
+        limits = [1.0] * LENGTHS  # 1: no labelled text is that short
+        for i in range(kind.min(), LENGTHS):
+            shortest = np.sort(kind[kind <= i])[-ENOUGH:][0]
+            limits[i] = MARGIN * float(np.quantile(close[(kind >= shortest) & (kind <= i)], REJECTED))
         return pd.DataFrame({"lang": group.lang.iloc[0], "centre": [c.astype(np.float32).tobytes() for c in centres], "limits": [limits] * len(centres)})
 
     centres = sample.groupBy("lang").applyInPandas(cluster, "lang string, centre binary, limits array<double>").orderBy("lang", "centre").collect()
-    limits = np.min([r.limits for r in centres], axis=0)
-    limits[limits >= 1.0] = -1.0  # no labelled text of this length: accept
     return LanguageModel([r.lang for r in centres], np.stack([np.frombuffer(r.centre, np.float32) for r in centres]), weights,
-                         np.minimum.accumulate(limits[::-1])[::-1])
+                         _limits(np.min([r.limits for r in centres], axis=0)))
+
+
+def _limits(found: np.ndarray) -> np.ndarray:
+    """Limits that never rise towards shorter texts, which are further away; below the shortest labelled text its limit holds."""
+    known = int(np.argmax(found < 1.0))
+    return np.concatenate([np.full(known, found[known:].min()), np.minimum.accumulate(found[known:][::-1])[::-1]])
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -61,6 +61,16 @@ def test_languages_of_held_out_texts(docs, spark):
     assert {r.lang_pred for r in identify_languages(docs, empty).collect()} == {"und"}
 
 
+def test_texts_in_unknown_languages_are_rejected(docs, spark):
+    model = fit_languages(docs.where("doc_id % 5 > 0"))
+    unknown = [" ".join(["gruk", "wolmop", "kufbi", "yjuk", "dwopp"] * n) for n in (4, 20, 2000)] + ["слово за слово " * 20]
+    mixed = docs.where("doc_id < 60").unionByName(spark.createDataFrame([(100 + i, t, None) for i, t in enumerate(unknown)], docs.schema))
+    assert {r.doc_id for r in identify_languages(mixed, model).where("not accepted").collect()} == {100, 101, 102, 103}
+    assert sorted(r.doc_id for r in keep_accepted(mixed, model).collect()) == list(range(60))
+    long = spark.createDataFrame([(0, prose("aa", 99, 20000), None)], docs.schema)  # longer than every labelled text
+    assert identify_languages(long, model).first().accepted
+
+
 def test_scores_against_counting(docs):
     training = docs.where("doc_id % 4 > 0")
 
