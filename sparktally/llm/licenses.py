@@ -108,7 +108,7 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batch.column(1)):
             _, _, first = word_spans(block, SEPARATORS)
             plain = np.where(SEPARATORS[block.data], np.uint8(32), LOWER[block.data]).tobytes()
-            hinted = {bisect_right(block.offsets, m.start()) - 1 for m in HINTS.finditer(plain)}
+            hinted = [i for i in range(len(first) - 1) if HINTS.search(plain[block.offsets[i]:block.offsets[i + 1]])]
             rows = [(0, None, None, "", "", 0.0, [])] * (len(first) - 1)
             for i in hinted:
                 rows[i] = _row(" ".join(plain[block.offsets[i]:block.offsets[i + 1]].decode().split(" ")).strip())

@@ -116,3 +116,9 @@ def test_licences(spark):
     assert (got[0].n_words, got[0].n_base, got[0].first_word, got[0].last_word, got[0].base_labels) == (11, 2, 2, 7, "gpl,mit")
     assert (got[1].n_base, got[1].first_word, got[1].labels, got[1].score) == (0, None, "", 0.0)
     assert (got[2].n_words, got[3].n_base, got[3].labels) == (0, 2, "cc-by,cc-by-4.0")
+
+
+def test_licences_do_not_depend_on_neighbouring_texts(spark):
+    texts = spark.createDataFrame([(0, "end"), (1, "CC BY 4.0"), (2, "x")], "doc_id int, text string").coalesce(1)
+    got = {r.doc_id: (r.n_base, r.first_word, r.labels) for r in scan_licences(texts).collect()}
+    assert got == {0: (0, None, ""), 1: (1, 0, "cc-by,cc-by-4.0"), 2: (0, None, "")}
