@@ -1,7 +1,8 @@
 """Licences named in texts, by ordered signature rules.
 
 A rule is a regular expression over a text's words, with a label, a confidence and a keyword; a text
-without the keyword never meets the expression.  Rules are written as phrasings times licences.
+without the keyword never meets the expression.  There are rules for SPDX identifiers, names, file
+headers and sentences of the licences' texts; words that lead to a name raise the confidence.
 Where a detection lies inside another one, the longer one stands, and of equal ones the earlier rule.
 Fixed base phrases are always reported as well, wherever their words stand consecutively.
 """
@@ -9,8 +10,8 @@ Fixed base phrases are always reported as well, wherever their words stand conse
 from __future__ import annotations
 
 import re
-from bisect import bisect_right
 from collections.abc import Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -18,34 +19,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sparktally.llm.licence_rules import IDENTIFIERS, LABELS, NAMES, PLAIN, SENTENCES
 from sparktally.llm.words import LOWER, blocks, word_spans
 
-# Labels, and how the licence is written in lower-case words; "v" stands for the word version.
-LICENCES = {
-    "agpl-3.0": "gnu affero general public license(?: v 3| 3)?", "gpl-2.0": "gnu general public license v 2", "gpl-3.0": "gnu general public license v 3",
-    "lgpl-2.1": "gnu lesser general public license v 2 1", "lgpl-3.0": "gnu lesser general public license v 3", "gfdl": "gnu free documentation license",
-    "apache-1.1": "apache(?: software)? license v 1 1", "apache-2.0": "apache(?: software)? license v 2(?: 0)?", "bsd-2-clause": "bsd 2 clause|2 clause bsd|simplified bsd",
-    "bsd-3-clause": "bsd 3 clause|3 clause bsd|new bsd|modified bsd", "bsd-4-clause": "bsd 4 clause|4 clause bsd|original bsd", "0bsd": "zero clause bsd|0bsd",
-    "mpl-1.1": "mozilla public license v 1 1", "mpl-2.0": "mozilla public license v 2(?: 0)?", "epl-1.0": "eclipse public license v 1(?: 0)?",
-    "epl-2.0": "eclipse public license v 2(?: 0)?", "cddl-1.0": "common development and distribution license", "artistic-2.0": "artistic license v? ?2(?: 0)?",
-    "isc": "isc license", "zlib": "zlib license", "unlicense": "unlicense", "wtfpl": "do what the fuck you want to public license", "bsl-1.0": "boost software license",
-    "cc0-1.0": "cc0|creative commons zero", "cc-by-4.0": "cc by 4 0|creative commons attribution 4 0", "cc-by-3.0": "cc by 3 0|creative commons attribution 3 0",
-    "cc-by-sa": "cc by sa|creative commons attribution share ?alike", "cc-by-nc": "cc by nc|creative commons attribution non ?commercial",
-    "cc-by-nd": "cc by nd|creative commons attribution no ?deriv(?:s|atives)", "ofl-1.1": "sil open font license", "eupl-1.2": "european union public licen[cs]e",
-    "psf-2.0": "python software foundation license", "postgresql": "postgresql license", "openssl": "openssl license", "php-3.01": "php license",
-    "ruby": "ruby license", "upl-1.0": "universal permissive license", "ms-pl": "microsoft public license", "odbl-1.0": "open database license",
-    "x11": "x11 license", "ncsa": "ncsa open source license", "vim": "vim license",
-}
-# Phrasings in order of priority, with their confidence; "@" is the licence.
-PHRASINGS = {
-    "spdx license identifier @": 1.0, "(?:re)?licensed under (?:the )?(?:terms of )?(?:the )?@": 0.95, "(?:released|distributed|available|published) under (?:the )?(?:terms of )?(?:the )?@": 0.9,
-    "(?:under|subject to) the terms (?:and conditions )?of the @": 0.9, "this (?:work|file|text|program|software|library) is (?:covered by|under) (?:the |a )?@": 0.9,
-    "see (?:the )?@": 0.7, "@": 0.6,
-}
 BASE = {"gnu general public license": "gpl", "apache license": "apache", "cc by": "cc-by", "mit license": "mit"}
-# General notices that name no licence.
-NOTICES = {"all rights reserved": ("all-rights-reserved", 0.5), "public domain": ("public-domain", 0.4), "permission is hereby granted free of charge": ("mit", 0.9),
-           "redistribution and use in source and binary forms": ("bsd", 0.9)}
+NAMED = 0.6  # confidence of a licence's bare name
+COMMON = frozenset("license licence public general software source the this terms under".split())
 
 
 class Rule(NamedTuple):
@@ -53,24 +32,41 @@ class Rule(NamedTuple):
     pattern: re.Pattern[str]
     label: str
     confidence: float
-
-
-def _whole(pattern: str) -> re.Pattern[str]:
-    return re.compile(f"(?<![^ ])(?:{pattern})(?![^ ])")
-
-
-def _keyword(written: str) -> str:
-    """The longest plain word that every way of writing has, or a word that all texts with a licence have."""
-    ways = [set(re.findall(r"(?<![^ ])[a-z0-9]{3,}(?![^ ])", re.sub(r"\(\?:[^)]*\)\??", " ", way))) for way in written.split("|")]
-    return max(sorted(set.intersection(*ways)), key=len, default="")
-
-
-RULES = [Rule(_keyword(written), _whole(phrasing.replace("@", "(?:" + re.sub(r"\bv ", "(?:v|version )?", written) + ")")), label, confidence)
-         for phrasing, confidence in PHRASINGS.items() for label, written in LICENCES.items()]
-RULES += [Rule(max(phrase.split(), key=len), _whole(phrase), label, confidence) for phrase, (label, confidence) in NOTICES.items()]
-BASE_PATTERNS = [(_whole(phrase), label) for phrase, label in BASE.items()]
-# A text is looked at only if it has one of these: all licence names and notices contain one.
-HINTS = re.compile(rb"licen[cs]e|unlicense|(?<![^ ])cc0?(?![^ ])|creative|0?bsd|reserved|domain|permission|redistribution")
+    led: bool  # counts only after one of LEADS
+
+
+def _words(written: str) -> str:
+    return " ".join(re.findall("[a-z0-9]+", written.lower()))
+
+
+def _rule(written: str, label: str, confidence: float, led: bool = False) -> Rule:
+    """A rule for some words; texts have a space before and after each word."""
+    words = _words(written)
+    certain = [w for w in words.split() if w != "version" and not re.fullmatch(r"v?[0-9]+", w)]
+    pattern = re.sub(r" (?:v|version )(?=[0-9])", " (?:v ?|version )?", f" {words}")
+    return Rule(f" {max(certain, key=lambda w: (w not in COMMON, len(w)))} ", re.compile(pattern + "(?= )"), label, confidence, led)
+
+
+_IDENTIFIER = "(?:" + "|".join(sorted(map(_words, IDENTIFIERS), key=len, reverse=True)) + ")"
+# Words before a name that make it a notice, in order of priority, with their confidence.  An SPDX expression may have other licences between.
+LEADS = [(re.compile(f"(?<![^ ])(?:{lead})$"), confidence) for lead, confidence in {
+    f"spdx license identifier (?P<others>(?:{_IDENTIFIER} (?:with (?:[a-z0-9]+ ){{1,5}}?)?(?:or|and) )*)": 1.0,
+    "(?:re)?licensed under (?:the )?(?:terms of )?(?:the )?": 0.95,
+    "(?:released|distributed|available|published) under (?:the )?(?:terms of )?(?:the )?": 0.9,
+    "(?:under|subject to) the terms (?:and conditions )?of the ": 0.9,
+    "this (?:work|file|text|program|software|library) is (?:covered by|under) (?:the |a )?": 0.9,
+    "licen[cs]e ": 0.8,
+    "see (?:the )?": 0.7,
+}.items()]
+LEAD_CHARS = 200
+
+RULES = [_rule(sentence, label, confidence) for (label, confidence), sentences in SENTENCES.items() for sentence in sentences]
+RULES += [_rule(name, label, NAMED) for label, names in NAMES.items() for name in names]
+RULES += [_rule(name, LABELS[name], NAMED, name in PLAIN) for name in IDENTIFIERS]
+_BY_KEYWORD: dict[str, list[tuple[int, Rule]]] = {}
+for _order, _each in enumerate(RULES):
+    _BY_KEYWORD.setdefault(_each.keyword, []).append((_order, _each))
+BASE_PATTERNS = [(re.compile(f" {phrase}(?= )"), label) for phrase, label in BASE.items()]
 
 SEPARATORS = np.ones(256, bool)
 SEPARATORS[[*range(0x30, 0x3A), *range(0x41, 0x5B), *range(0x61, 0x7B), *range(0x80, 0x100)]] = False
@@ -78,8 +74,14 @@ SEPARATORS[[*range(0x30, 0x3A), *range(0x41, 0x5B), *range(0x61, 0x7B), *range(0
 
 def detections(text: str) -> list[tuple[int, int, str, float]]:
     """Start, end, label and confidence of all licences in a text of lower-case words with single spaces."""
-    found = [(m.start(), m.end(), order, rule.label, rule.confidence) for order, rule in enumerate(RULES) if rule.keyword in text
-             for m in rule.pattern.finditer(text)]
+    padded, found = f" {text} ", []
+    for keyword, rules in _BY_KEYWORD.items():
+        if keyword in padded:
+            for order, rule in rules:
+                for m in rule.pattern.finditer(padded):
+                    start, confidence, led = _led(text, m.start(), rule.confidence)
+                    if led or not rule.led:
+                        found.append((start, m.end() - 1, order, rule.label, confidence))
     kept, reach = [], -1
     for start, end, _, label, confidence in sorted(found, key=lambda d: (d[0], -d[1], d[2])):
         if end > reach:  # not inside an earlier one
@@ -88,6 +90,17 @@ def detections(text: str) -> list[tuple[int, int, str, float]]:
     return kept
 
 
+def _led(text: str, start: int, confidence: float) -> tuple[int, float, bool]:
+    """Start and confidence of a detection with the words that lead to it, and whether there are any."""
+    before = text[max(0, start - LEAD_CHARS):start]
+    for pattern, led in LEADS:
+        m = pattern.search(before)
+        if m:
+            between = m.groupdict().get("others")  # these are detections of their own
+            return start if between else start - len(before) + m.start(), max(confidence, led), True
+    return start, confidence, False
+
+
 def scan_licences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``doc_id, n_words, n_base, first_word, last_word, base_labels, labels, score, spans`` for every row.
 
@@ -108,10 +121,7 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batch.column(1)):
             _, _, first = word_spans(block, SEPARATORS)
             plain = np.where(SEPARATORS[block.data], np.uint8(32), LOWER[block.data]).tobytes()
-            hinted = [i for i in range(len(first) - 1) if HINTS.search(plain[block.offsets[i]:block.offsets[i + 1]])]
-            rows = [(0, None, None, "", "", 0.0, [])] * (len(first) - 1)
-            for i in hinted:
-                rows[i] = _row(" ".join(plain[block.offsets[i]:block.offsets[i + 1]].decode().split(" ")).strip())
+            rows = [_row(plain[start:end].decode()) for start, end in pairwise(block.offsets)]
             types = [pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.string(), pa.float64(), spans_type]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0)[block.rows], pa.array(np.diff(first)), *(pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True))],
@@ -119,11 +129,11 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _row(text: str) -> tuple:
-    text = re.sub(" +", " ", text)
-    spaces = [m.start() for m in re.finditer(" ", text)]
-    base = [(bisect_right(spaces, m.start()), label) for pattern, label in BASE_PATTERNS for m in pattern.finditer(text)]
+    text = re.sub("  +", " ", text).strip(" ")
     found = detections(text)
+    padded = f" {text} "
+    base = [(padded.count(" ", 0, m.start()), label) for pattern, label in BASE_PATTERNS for m in pattern.finditer(padded)]
     labels, places = sorted({label for _, label in base}), [at for at, _ in base]
     return (len(base), min(places, default=None), max(places, default=None), ",".join(labels), ",".join(sorted({*labels, *(d[2] for d in found)})),
             max([0.6 if base else 0.0, *(d[3] for d in found)]),
-            [{"first": bisect_right(spaces, a), "last": bisect_right(spaces, b - 1), "label": label} for a, b, label, _ in found])
+            [{"first": text.count(" ", 0, a), "last": text.count(" ", 0, b), "label": label} for a, b, label, _ in found])

@@ -3,6 +3,7 @@
 import hashlib
 import math
 import random
+import re
 from collections import Counter
 
 import pytest
@@ -122,3 +123,15 @@ def test_licences_do_not_depend_on_neighbouring_texts(spark):
     texts = spark.createDataFrame([(0, "end"), (1, "CC BY 4.0"), (2, "x")], "doc_id int, text string").coalesce(1)
     got = {r.doc_id: (r.n_base, r.first_word, r.labels) for r in scan_licences(texts).collect()}
     assert got == {0: (0, None, ""), 1: (1, 0, "cc-by,cc-by-4.0"), 2: (0, None, "")}
+
+
+@pytest.mark.parametrize(("notice", "labels"), [
+    ("SPDX-License-Identifier: MIT", {"mit"}), ("SPDX-License-Identifier: Apache-2.0", {"apache-2.0"}), ("SPDX-License-Identifier: GPL-2.0-only", {"gpl-2.0"}),
+    ("SPDX-License-Identifier: (GPL-2.0-only WITH Linux-syscall-note OR MIT)", {"gpl-2.0", "mit"}), ("# SPDX-License-Identifier: ISC AND Zlib", {"isc", "zlib"}),
+    ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.", {"mpl-2.0"}), ("Mozilla Public License, v. 2.0", {"mpl-2.0"}),
+    ("it is GPLv3 code", {"gpl-3.0"}), ("Released under the MIT", {"mit"}), ("license = 'BSD-3-Clause'", {"bsd-3-clause"}),
+    ("Altered source versions must be plainly marked as such", {"zlib"}), ("http://www.apache.org/licenses/LICENSE-2.0", {"apache-2.0"}),
+    ("She studied at MIT and wrote Ruby, JSON and Python 2.0 code for Intel", set()), ("", set()),
+])
+def test_common_licence_notices(notice, labels):
+    assert {d[2] for d in detections(" ".join(re.findall("[a-z0-9]+", notice.lower())))} == labels
