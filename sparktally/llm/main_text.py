@@ -3,15 +3,19 @@
 Python's HTML parser streams a page's tags and texts; each block of text is a line.  A line's ratio
 is its text outside links over its number of tags.  Ratios are smoothed with a Gaussian, since article
 lines stand together, and split into two clusters.  Lines of one container form a region, which is
-content if it reaches the upper cluster, so its short paragraphs stay.  Containers whose tag or class
-says that they hold menus, adverts, forms, notices or comments are left out before that.
+content if it reaches the upper cluster, so its short paragraphs stay, and so do short lists, tables,
+quotes and sections inside it or between its parts.  Containers whose tag or class says that they hold
+menus, adverts, forms, notices or comments are left out before that, unless the class only describes
+the layout of a wrapper around the article.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -30,24 +34,53 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 MARKED = re.compile(r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|masthead|menu|modal|nav|navbar|"
                     r"navigation|newsletter|notices?|pagination|popup|promo|related|repl(?:y|ies)|share|sharing|sidebar|signup|social|sponsored|"
                     r"subscribe|widget)(?:$|[\s_-])", re.IGNORECASE)
+# Marks that wrappers of whole pages have too, as in "content-sidebar-wrap"; and words on what a page has, as in "has-sidebar".
+LAYOUT = re.compile(r"ads?|banner|breadcrumbs?|footer|masthead|menu|nav|navbar|navigation|pagination|share|sharing|sidebar|social|widget", re.IGNORECASE)
+STATE = re.compile(r"(?<![^\s])(?:has|with|without|no)[_-]\S+", re.IGNORECASE)
+# Containers that belong to the text around them.
+PARTS = frozenset("table ul ol dl figure blockquote".split())
 KERNEL = np.exp(-0.5 * np.arange(-2, 3) ** 2)
 
 
+class _Open(NamedTuple):
+    """An open container."""
+
+    tag: str
+    out: bool  # left out for its tag or one around it
+    region: int
+    marks: tuple[int, ...]  # marked containers around it and itself
+    article: bool  # inside an article or main
+
+
+class _Line(NamedTuple):
+    text: str
+    linked: int
+    tags: int
+    place: _Open
+
+
+def _marked(marks: str) -> list[str]:
+    """The words of a class or id that mark a container."""
+    return [word for word in re.split(r"[\s_-]+", STATE.sub(" ", marks)) if MARKED.search(word)]
+
+
 class _Lines(HTMLParser):
-    """Collects a page's lines: their text, link text, tags and region."""
+    """Collects a page's lines: their text, link text, tags and container."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, bool, int]] = [("", False, 0)]  # containers: tag, left out, region
-        self.regions, self.links = 1, 0
-        self.lines: list[tuple[str, int, int, int]] = []
+        self.open = [_Open("", False, 0, (), False)]
+        self.regions = [("", 0)]  # tag and region around it
+        self.layout: list[bool] = []  # of each marked container: whether its marks may only describe a layout
+        self.links = 0
+        self.lines: list[_Line] = []
         self.parts: list[str] = []
         self.linked = self.tags = 0
 
     def end_line(self) -> None:
         text = " ".join("".join(self.parts).split())
-        if text and not self.open[-1][1]:
-            self.lines.append((text, self.linked, self.tags, self.open[-1][2]))
+        if text and not self.open[-1].out:
+            self.lines.append(_Line(text, self.linked, self.tags, self.open[-1]))
         self.parts, self.linked, self.tags = [], 0, 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -57,15 +90,21 @@ class _Lines(HTMLParser):
         self.links += tag == "a"
         if tag == "body":  # also closes a head that was left open
             self.open = [self.open[0]]
-        marks = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role"))
-        if tag in CONTAINERS or (marks and tag not in INLINE | VOID and MARKED.search(marks)):
-            within = any(name in ("article", "main") for name, _, _ in self.open)
-            out = (self.open[-1][1] or tag in BOILERPLATE or (tag == "header" and not within)
-                   or (tag not in ("html", "body", "article", "main") and bool(MARKED.search(marks))))
-            region = self.open[-1][2]
-            if not within and tag not in ("html", "body"):
-                region, self.regions = self.regions, self.regions + 1
-            self.open.append((tag, out, region))
+        names = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role"))
+        words = _marked(names) if names and tag not in INLINE | VOID else []
+        if tag in CONTAINERS or words:
+            around = self.open[-1]
+            out = around.out or tag in BOILERPLATE or (tag == "header" and not around.article)
+            marks, region = around.marks, around.region
+            if tag == "main":  # a page has one, whatever its wrappers are called
+                marks = ()
+            elif words and tag not in ("html", "body", "article"):
+                marks = (*marks, len(self.layout))
+                self.layout.append(all(LAYOUT.fullmatch(word) for word in words))
+            if not around.article and tag not in ("html", "body"):
+                region = len(self.regions)
+                self.regions.append((tag, around.region))
+            self.open.append(_Open(tag, out, region, marks, around.article or tag in ("article", "main")))
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE:
@@ -73,7 +112,7 @@ class _Lines(HTMLParser):
         self.tags += 1
         self.links = max(0, self.links - (tag == "a"))
         for i in range(len(self.open) - 1, 0, -1):
-            if self.open[i][0] == tag:
+            if self.open[i].tag == tag:
                 del self.open[i:]
                 break
 
@@ -81,6 +120,45 @@ class _Lines(HTMLParser):
         self.parts.append(data)
         self.linked += len(data) if self.links else 0
 
+    def unmarked(self) -> list[_Line]:
+        """The lines outside marked containers; wrappers around the article do not count as marked."""
+        plain = [line for line in self.lines if not line.place.marks]
+        if len(plain) == len(self.lines) or any(line.place.article for line in plain):
+            return plain
+        sizes, inner = Counter(), set()
+        for line in self.lines:
+            sizes.update(dict.fromkeys(line.place.marks, len(line.text) - line.linked))
+        total = sum(len(line.text) - line.linked for line in self.lines)
+        for at, layout in enumerate(self.layout):
+            if layout and 2 * sizes[at] > total:
+                inner.add(at)
+        articles = {line.place.region: line.place.marks for line in reversed(self.lines) if line.place.article}
+        for marks in articles.values():
+            if all(self.layout[at] for at in marks):
+                inner.update(marks)
+        return [line for line in self.lines if inner.issuperset(line.place.marks)]
+
+
+def _with_parts(content: set[int], lines: list[_Line], regions: list[tuple[str, int]]) -> set[int]:
+    """Adds short regions that belong to the content: those inside it, and those between two parts of it."""
+    text, linked, ends = Counter(), Counter(), {}
+    for line in lines:
+        text[line.place.region] += len(line.text)
+        linked[line.place.region] += line.linked
+    for region in content:
+        while region:
+            around = regions[region][1]
+            first, last = ends.get(around, (region, region))
+            ends[around] = min(first, region), max(last, region)
+            region = around
+    kept = set(content)
+    for region, (tag, around) in enumerate(regions[1:], 1):
+        menu = 2 * linked[region] > text[region]
+        first, last = ends.get(around, (region, region))
+        if (around in kept and (not menu if around == 0 else tag in PARTS or not menu) and (around or tag in PARTS)) or (first < region < last and not menu):
+            kept.add(region)
+    return kept
+
 
 def main_text(html: str | None) -> str:
     """The article of a page as one line of text; empty if it has none."""
@@ -88,17 +166,17 @@ def main_text(html: str | None) -> str:
     page.feed(html or "")
     page.close()
     page.end_line()
-    if not page.lines:
+    lines = page.unmarked()
+    if not lines:
         return ""
-    text, linked, tags, region = zip(*page.lines, strict=True)
-    ratio = (np.maximum(np.array([len(t) for t in text]) - linked, 0)) / (1 + np.array(tags))
+    ratio = np.array([max(len(line.text) - line.linked, 0) / (1 + line.tags) for line in lines])
     ratio = np.convolve(np.pad(ratio, 2), KERNEL, "valid") / np.convolve(np.pad(np.ones(len(ratio)), 2), KERNEL, "valid")
     low, high = ratio.min(), ratio.max()
     for _ in range(10):
         upper = ratio >= (low + high) / 2
         low, high = ratio[~upper].mean() if not upper.all() else low, ratio[upper].mean()
-    content = {r for r, u in zip(region, upper, strict=True) if u}
-    return " ".join(t for t, r in zip(text, region, strict=True) if r in content)
+    content = _with_parts({line.place.region for line, u in zip(lines, upper, strict=True) if u}, lines, page.regions)
+    return " ".join(line.text for line in lines if line.place.region in content)
 
 
 def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:

@@ -135,3 +135,21 @@ def test_licences_do_not_depend_on_neighbouring_texts(spark):
 ])
 def test_common_licence_notices(notice, labels):
     assert {d[2] for d in detections(" ".join(re.findall("[a-z0-9]+", notice.lower())))} == labels
+
+
+LONG = "A long paragraph of the article that says one thing after another, without any link, until the line is full of text."
+
+
+@pytest.mark.parametrize(("body", "expected"), [
+    (f'<div class="content-sidebar-wrap"><main><p>{LONG}</p></main><div class="sidebar"><p>{LONG} Not this.</p></div></div>', LONG),
+    (f'<div class="site has-sidebar"><article><p>{LONG}</p></article></div>', LONG),
+    (f'<div class="content-sidebar-wrap"><article><p>{LONG}</p></article><div class="comments"><article>{LONG} Not this.</article></div></div>', LONG),
+    (f'<div class="nav-layout"><div class="menu"><a href=x>Home</a></div><p>{LONG}</p></div>', LONG),
+    (f'<div id="post"><p>{LONG}</p><p>{LONG}</p><ul><li>One<li>Two</ul><blockquote>So.</blockquote><table><tr><td>3</table><p>{LONG}</p></div>',
+     f"{LONG} {LONG} One Two So. 3 {LONG}"),
+    (f'<div id="post"><section><p>{LONG}</p></section><section><p>Short.</p></section><section><p>{LONG}</p></section></div>', f"{LONG} Short. {LONG}"),
+    (f'<div id="top"><ul><li><a href=x>Home</a><li><a href=y>News</a></ul></div><div id="post"><p>{LONG}</p><p>{LONG}</p></div>', f"{LONG} {LONG}"),
+    (f'<div id="post"><p>{LONG}</p></div><div id="comments"><p>{LONG} Not this.</p><p>{LONG} Nor this.</p></div>', LONG),
+])
+def test_main_text_of_ordinary_layouts(body, expected):
+    assert main_text(f"<html><body>{body}</body></html>") == expected
