@@ -3,7 +3,7 @@
 Records are ordered by a hash of their content, so equal ones are neighbours.  Keys drawn with a
 probability proportional to size give splitters at the quantiles of the bytes, which cut the order
 into many ranges.  A range that turns out too large - a hot key cannot be split by keys - is
-subdivided by record id.  Exact sums over the ranges and running sums within them then give each
+subdivided: hot keys by record id, all others by key, so equal records stay neighbours.  Exact sums over the ranges and running sums within them then give each
 record its place in the whole order, and the shards are cut from that.  Only SQL functions are
 used; texts are read once and never shuffled.
 """
@@ -45,8 +45,11 @@ def shards_by_bytes(docs: DataFrame, shards: int, id_col: str = "doc_id", text_c
     ranged = rows.withColumn("part", range_of(F.col("key"), splitters))
     most = F.lit(2.0 * total / ranges)
     pieces = ranged.groupBy("part").agg(F.ceil(F.sum("size") / most).alias("pieces"))  # one row for each range
-    spread = F.pmod(F.xxhash64("doc_id", "size", F.lit(11)), F.col("pieces"))
-    ranged = ranged.join(F.broadcast(pieces), "part").withColumn("piece", spread).drop("pieces")
+    ranged = ranged.join(F.broadcast(pieces), "part")
+    hot = (ranged.where("pieces > 1").groupBy("key").agg(F.sum("size").alias("bytes")).where(F.col("bytes") > most)
+           .select("key", F.lit(True).alias("hot")))  # at most half as many as ranges
+    by = F.when(F.col("hot"), F.xxhash64("doc_id", "size", F.lit(11))).otherwise(F.xxhash64("key", F.lit(11)))
+    ranged = ranged.join(F.broadcast(hot), "key", "left").withColumn("piece", F.pmod(by, F.col("pieces"))).drop("pieces", "hot")
 
     sums = ranged.groupBy("part", "piece").agg(F.sum("size").alias("bytes"), F.count("*").alias("n"))
     before = Window.orderBy("part", "piece").rowsBetween(Window.unboundedPreceding, -1)  # at most three rows a range

@@ -85,6 +85,16 @@ def test_leaks_inside_long_documents(spark, docs):
     assert leaked_items(docs, items.limit(0)).count() == 0
 
 
+def test_small_groups_beside_a_hot_text_stay_in_one_shard(spark):
+    groups = [(3 * g + i, f"text {g} " + "x" * 50) for g in range(400) for i in range(3)]
+    hot = [(10_000 + i, "the same text everywhere " * 4) for i in range(3000)]
+    frame = spark.createDataFrame(groups + hot, "doc_id int, text string")
+    shards = defaultdict(set)
+    for r in shards_by_bytes(frame, 4).where("doc_id < 10000").collect():
+        shards[r.doc_id // 3].add(r.shard)
+    assert len(shards) == 400 and all(len(s) == 1 for s in shards.values())
+
+
 def test_shards_are_equal_and_gapless(docs, texts):
     rows, by = shards_by_bytes(docs, 5).collect(), defaultdict(list)
     for r in rows:
