@@ -4,7 +4,8 @@ An item of a few dozen words is a tiny part of a long document, so the similarit
 sets says nothing.  Items are therefore grouped by size, doubling from group to group, and for
 each group every document is read as overlapping windows twice as long as its largest item.  An
 item inside a document then fills at least a fifth of some window, and one of 64 minhashes of the
-two agrees with a probability above 0.999.  A filter of fixed size drops windows whose
+two agrees with a probability above 0.999.  Items of at most eight shingles are looked up by the shingles
+themselves, which misses none.  A filter of fixed size drops windows whose
 minhashes no item has before anything leaves the task.  Whatever meets is checked exactly: the share of the
 item's five-word shingles that the whole document contains.
 """
@@ -23,7 +24,7 @@ from sparktally.llm.stored import stored
 from sparktally.llm.words import blocks, mixed, shingle_sets, shingles
 
 MINHASHES = 64
-SMALLEST = 8  # shingles of the largest item in the first size group
+SMALLEST = 8  # shingles of the largest item in the first size group, whose keys are shingles instead of minhashes
 GROUPS = 12  # the last one holds all items beyond 8,192 shingles
 _random = np.random.default_rng(1)
 _FACTORS = _random.integers(0, 2**64, MINHASHES, dtype=np.uint64) | np.uint64(1)
@@ -78,9 +79,11 @@ def _item_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if len(some):
                 sizes = np.diff(bounds)[some]
                 groups = np.array([_group(n) for n in sizes])
-                keys = [_key(np.minimum.reduceat(mixed(hashes) * f, bounds[:-1][some]), i, groups) for i, f in enumerate(_FACTORS)]
+                keys = [_key(np.minimum.reduceat(mixed(hashes) * f, bounds[:-1][some]), i, groups)[groups > 0] for i, f in enumerate(_FACTORS)]
+                small = np.repeat(groups == 0, sizes)
+                owner = np.concatenate([np.tile(some[groups > 0], MINHASHES), np.repeat(some, sizes)[small]])
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0)[block.rows].take(pa.array(np.tile(some, MINHASHES))), pa.array(np.concatenate(keys).view(np.int64))],
+                    [batch.column(0)[block.rows].take(pa.array(owner)), pa.array(np.concatenate([*keys, _key(hashes[small], 0, 0)]).view(np.int64))],
                     ["item_id", "key"])
 
 
@@ -94,7 +97,7 @@ def _item_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 
 def _document_keys(item_keys: np.ndarray, item_shingles: np.ndarray, groups: list[int]):
-    """For each document: the minhashes of its windows that some item may have, and its shingles that some item may have.
+    """For each document: the keys of its shingles and windows that some item may have, and its shingles that some item may have.
 
     Windows start at multiples of a group's item size and are twice as long, so a window's minimum
     is the smaller one of two neighbouring blocks.
@@ -105,7 +108,12 @@ def _document_keys(item_keys: np.ndarray, item_shingles: np.ndarray, groups: lis
                 hashes, bounds = shingles(block)
                 rows, keys = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
                 spread = mixed(hashes)
-                for group in groups if len(hashes) else []:
+                if 0 in groups:
+                    key = _key(hashes, 0, 0)
+                    hit = np.flatnonzero(may_contain(item_keys, key))
+                    rows.append(np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))[hit])
+                    keys.append(key[hit])
+                for group in filter(None, groups) if len(hashes) else []:
                     step = SMALLEST << group
                     per_text = -(-np.diff(bounds) // step)
                     owner = np.repeat(np.arange(len(per_text)), per_text)

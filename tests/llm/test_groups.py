@@ -85,6 +85,15 @@ def test_leaks_inside_long_documents(spark, docs):
     assert leaked_items(docs, items.limit(0)).count() == 0
 
 
+def test_every_short_item_inside_a_long_document_is_found(spark):
+    pick = random.Random(5)
+    words = [[f"w{pick.randrange(10**6)}" for _ in range(3000)] for _ in range(50)]
+    documents = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(words)], "doc_id int, text string")
+    places = [(i, at) for i in range(50) for at in range(0, 2950, 50)]
+    items = spark.createDataFrame([(n, " ".join(words[i][at:at + 5 + n % 3])) for n, (i, at) in enumerate(places)], "item_id int, text string")
+    assert {(r.doc_id, r.item_id) for r in leaked_items(documents, items).collect()} == {(i, n) for n, (i, _) in enumerate(places)}
+
+
 def test_small_groups_beside_a_hot_text_stay_in_one_shard(spark):
     groups = [(3 * g + i, f"text {g} " + "x" * 50) for g in range(400) for i in range(3)]
     hot = [(10_000 + i, "the same text everywhere " * 4) for i in range(3000)]
