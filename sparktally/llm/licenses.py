@@ -10,6 +10,8 @@ Fixed base phrases are always reported as well, wherever their words stand conse
 from __future__ import annotations
 
 import re
+from array import array
+from bisect import bisect_left
 from collections.abc import Iterator
 from itertools import pairwise
 from typing import NamedTuple
@@ -132,8 +134,13 @@ def _row(text: str) -> tuple:
     text = re.sub("  +", " ", text).strip(" ")
     found = detections(text)
     padded = f" {text} "
-    base = [(padded.count(" ", 0, m.start()), label) for pattern, label in BASE_PATTERNS for m in pattern.finditer(padded)]
-    labels, places = sorted({label for _, label in base}), [at for at, _ in base]
+    base = [(m.start(), label) for pattern, label in BASE_PATTERNS for m in pattern.finditer(padded)]
+    spaces = array("q", (m.start() for m in re.finditer(" ", padded))) if base or found else array("q")  # word i follows space i
+
+    def word(place: int) -> int:
+        """How many words start before a place of ``text``."""
+        return bisect_left(spaces, place + 1) - 1
+
+    labels, places = sorted({label for _, label in base}), [bisect_left(spaces, at) for at, _ in base]
     return (len(base), min(places, default=None), max(places, default=None), ",".join(labels), ",".join(sorted({*labels, *(d[2] for d in found)})),
-            max([0.6 if base else 0.0, *(d[3] for d in found)]),
-            [{"first": text.count(" ", 0, a), "last": text.count(" ", 0, b), "label": label} for a, b, label, _ in found])
+            max([0.6 if base else 0.0, *(d[3] for d in found)]), [{"first": word(a), "last": word(b), "label": label} for a, b, label, _ in found])

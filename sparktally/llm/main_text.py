@@ -48,7 +48,7 @@ class _Open(NamedTuple):
     tag: str
     out: bool  # left out for its tag or one around it
     region: int
-    marks: tuple[int, ...]  # marked containers around it and itself
+    mark: int  # the innermost marked container around it or itself, 0 if there is none
     article: bool  # inside an article or main
 
 
@@ -69,9 +69,10 @@ class _Lines(HTMLParser):
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open = [_Open("", False, 0, (), False)]
+        self.open = [_Open("", False, 0, 0, False)]
+        self.depth = Counter()  # of each tag, how many containers are open
         self.regions = [("", 0)]  # tag and region around it
-        self.layout: list[bool] = []  # of each marked container: whether its marks may only describe a layout
+        self.marked = [(True, 0)]  # whether a container's marks may only describe a layout, and the marked container around it
         self.links = 0
         self.lines: list[_Line] = []
         self.parts: list[str] = []
@@ -89,32 +90,39 @@ class _Lines(HTMLParser):
         self.tags += 1
         self.links += tag == "a"
         if tag == "body":  # also closes a head that was left open
-            self.open = [self.open[0]]
+            self._close(1)
         names = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role"))
         words = _marked(names) if names and tag not in INLINE | VOID else []
         if tag in CONTAINERS or words:
             around = self.open[-1]
             out = around.out or tag in BOILERPLATE or (tag == "header" and not around.article)
-            marks, region = around.marks, around.region
+            mark, region = around.mark, around.region
             if tag == "main":  # a page has one, whatever its wrappers are called
-                marks = ()
+                mark = 0
             elif words and tag not in ("html", "body", "article"):
-                marks = (*marks, len(self.layout))
-                self.layout.append(all(LAYOUT.fullmatch(word) for word in words))
+                self.marked.append((all(LAYOUT.fullmatch(word) for word in words), mark))
+                mark = len(self.marked) - 1
             if not around.article and tag not in ("html", "body"):
                 region = len(self.regions)
                 self.regions.append((tag, around.region))
-            self.open.append(_Open(tag, out, region, marks, around.article or tag in ("article", "main")))
+            self.open.append(_Open(tag, out, region, mark, around.article or tag in ("article", "main")))
+            self.depth[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE:
             self.end_line()
         self.tags += 1
         self.links = max(0, self.links - (tag == "a"))
-        for i in range(len(self.open) - 1, 0, -1):
-            if self.open[i].tag == tag:
-                del self.open[i:]
-                break
+        if self.depth[tag]:
+            at = len(self.open) - 1
+            while self.open[at].tag != tag:
+                at -= 1
+            self._close(at)
+
+    def _close(self, at: int) -> None:
+        """Closes the open containers from number ``at`` on."""
+        self.depth.subtract(place.tag for place in self.open[at:])
+        del self.open[at:]
 
     def handle_data(self, data: str) -> None:
         self.parts.append(data)
@@ -122,21 +130,30 @@ class _Lines(HTMLParser):
 
     def unmarked(self) -> list[_Line]:
         """The lines outside marked containers; wrappers around the article do not count as marked."""
-        plain = [line for line in self.lines if not line.place.marks]
+        plain = [line for line in self.lines if not line.place.mark]
         if len(plain) == len(self.lines) or any(line.place.article for line in plain):
             return plain
-        sizes, inner = Counter(), set()
+        sizes = [0] * len(self.marked)
         for line in self.lines:
-            sizes.update(dict.fromkeys(line.place.marks, len(line.text) - line.linked))
-        total = sum(len(line.text) - line.linked for line in self.lines)
-        for at, layout in enumerate(self.layout):
-            if layout and 2 * sizes[at] > total:
-                inner.add(at)
-        articles = {line.place.region: line.place.marks for line in reversed(self.lines) if line.place.article}
-        for marks in articles.values():
-            if all(self.layout[at] for at in marks):
-                inner.update(marks)
-        return [line for line in self.lines if inner.issuperset(line.place.marks)]
+            sizes[line.place.mark] += len(line.text) - line.linked
+        total = sum(sizes)
+        for at in range(len(self.marked) - 1, 0, -1):  # a container comes after the one around it
+            around = self.marked[at][1]
+            sizes[around] += sizes[at] if around else 0
+        layouts = [True]  # whether a container and all marked ones around it may only be layout
+        for layout, around in self.marked[1:]:
+            layouts.append(layout and layouts[around])
+        wrappers = {at for at, (layout, _) in enumerate(self.marked) if at == 0 or (layout and 2 * sizes[at] > total)}
+        around_articles = {0}
+        for at in {line.place.region: line.place.mark for line in reversed(self.lines) if line.place.article}.values():
+            while layouts[at] and at not in around_articles:
+                around_articles.add(at)
+                at = self.marked[at][1]
+        wrappers |= around_articles
+        unmarked = [True]
+        for at, (_, around) in enumerate(self.marked[1:], 1):
+            unmarked.append(at in wrappers and unmarked[around])
+        return [line for line in self.lines if unmarked[line.place.mark]]
 
 
 def _with_parts(content: set[int], lines: list[_Line], regions: list[tuple[str, int]]) -> set[int]:
@@ -145,12 +162,12 @@ def _with_parts(content: set[int], lines: list[_Line], regions: list[tuple[str,
     for line in lines:
         text[line.place.region] += len(line.text)
         linked[line.place.region] += line.linked
-    for region in content:
-        while region:
+    holding = set(content)
+    for region in range(len(regions) - 1, 0, -1):  # a region comes after the one around it
+        if region in holding:
             around = regions[region][1]
-            first, last = ends.get(around, (region, region))
-            ends[around] = min(first, region), max(last, region)
-            region = around
+            holding.add(around)
+            ends[around] = region, ends.get(around, (0, region))[1]
     kept = set(content)
     for region, (tag, around) in enumerate(regions[1:], 1):
         menu = 2 * linked[region] > text[region]

@@ -130,7 +130,7 @@ def _word_ids(words: list[str], vocabulary: str) -> list[bytes]:
     full, plain, _, known = _models(vocabulary)
     out = [known.get(w) for w in words]
     new = [i for i, ids in enumerate(out) if ids is None]
-    simple = [i for i in new if plain and PLAIN.fullmatch(words[i])]
+    simple = [i for i in new if plain and "<|" not in words[i] and PLAIN.fullmatch(words[i])]  # lower case would turn "<|END|>" into a special token
     other = sorted({*new} - {*simple})
     for model, places, texts in ((plain, simple, [words[i].lower() for i in simple]), (full, other, [words[i] for i in other])):
         for i, found in zip(places, model.encode_batch_fast(texts, add_special_tokens=False) if places else (), strict=True):

@@ -140,3 +140,15 @@ def test_packing_is_whole_and_unpadded(docs, texts):
             at += p.length
         assert at.bit_count() == 1  # a power of two needs no padding
     assert pack(docs.limit(0), path).count() == 0
+
+
+def test_special_tokens_in_any_case_get_the_tokenizers_ids(spark):
+    from tokenizers import Tokenizer
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    model = Tokenizer.from_file(path)
+    texts = ["a <|endoftext|> b", "<|ENDOFTEXT|>", "x<|EndOfText|>y!", "<|startoftext|>a,b <|StartOfText|>", "<|", "|> <|end of text|>", "A<|endoftext|>,<|ENDOFTEXT|>"]
+    rows = spark.createDataFrame([(i, t, "s") for i, t in enumerate(texts)], "doc_id int, text string, source string")
+    for p in pack(rows, path).collect():
+        ids = [*model.encode(texts[p.doc_id], add_special_tokens=False).ids, 1]
+        assert p.doc_tokens == len(ids)
+        assert p.ids_crc32 == zlib.crc32(b"".join(t.to_bytes(4, "little") for t in ids[p.start:p.start + p.length]))

@@ -10,7 +10,8 @@ import pytest
 
 from sparktally.llm.digest import digest, digests_with_neighbours, likeness
 from sparktally.llm.language import fit_languages, identify_languages, keep_accepted
-from sparktally.llm.licenses import RULES, detections, scan_licences
+from sparktally.llm.licenses import RULES, _row as scan_row
+from sparktally.llm.licenses import detections, scan_licences
 from sparktally.llm.main_text import extract_main_text, main_text
 from sparktally.llm.suffix_tree import score_texts
 from sparktally.llm.url_filter import judge_urls
@@ -153,3 +154,12 @@ LONG = "A long paragraph of the article that says one thing after another, witho
 ])
 def test_main_text_of_ordinary_layouts(body, expected):
     assert main_text(f"<html><body>{body}</body></html>") == expected
+
+
+def test_very_long_rows_of_notices_and_unclosed_tags():
+    text = "x licensed under the MIT license " * 30_000  # quadratic time would need minutes
+    n_base, first, last, base, labels, _, spans = scan_row(" ".join(re.findall("[a-z]+", text.lower())))
+    assert (n_base, first, last, base, labels, len(spans)) == (30_000, 4, 6 * 30_000 - 2, "mit", "mit", 30_000)
+    assert (spans[-1]["first"], spans[-1]["last"]) == (6 * 30_000 - 5, 6 * 30_000 - 1)
+    words = main_text("<body>" + f"<div class=layout-nav>{LONG} <b>x</b> " * 30_000 + "</p></i>" * 30_000).split()
+    assert len(words) == 30_000 * (len(LONG.split()) + 1)
