@@ -161,5 +161,5 @@ def test_very_long_rows_of_notices_and_unclosed_tags():
     n_base, first, last, base, labels, _, spans = scan_row(" ".join(re.findall("[a-z]+", text.lower())))
     assert (n_base, first, last, base, labels, len(spans)) == (30_000, 4, 6 * 30_000 - 2, "mit", "mit", 30_000)
     assert (spans[-1]["first"], spans[-1]["last"]) == (6 * 30_000 - 5, 6 * 30_000 - 1)
-    words = main_text("<body>" + f"<div class=layout-nav>{LONG} <b>x</b> " * 30_000 + "</p></i>" * 30_000).split()
+    words = main_text("<body>" + f"<div>{LONG} <b>x</b> " * 30_000 + "</p></i>" * 30_000).split()
     assert len(words) == 30_000 * (len(LONG.split()) + 1)
