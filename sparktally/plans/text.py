@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +11,9 @@ from sparktally.operators import text
 from sparktally.plans.common import output_dir
 from sparktally.sources.tables import materialize, read_table
 from sparktally.sources.text import ensure_absent, write_lines, write_tsv
+from sparktally.sources.word_index import refresh_word_index, search_word_index
+
+SEARCHES = ("river stone", "Lumen", "数据 光 naïve", "the quiet harbor")
 
 
 def _files(spark: SparkSession, base: str) -> DataFrame:
@@ -67,3 +72,10 @@ def word_doc_frequency(spark: SparkSession, base: str) -> DataFrame:
 def doc_top_words(spark: SparkSession, base: str, n: int = 3) -> DataFrame:
     """The ``n`` most frequent whitespace tokens of each document."""
     return text.doc_top_words(_files(spark, base), n)
+
+
+def document_search(spark: SparkSession, base: str, searches: Sequence[str] = SEARCHES, out_dir: str | None = None) -> DataFrame:
+    """The ten best documents for each search, from the word index at ``<out>/index``, which is first brought up to date."""
+    out = output_dir(spark, "document_search", out_dir)
+    refresh_word_index(spark, _files(spark, base), f"{out}/index")
+    return search_word_index(spark, f"{out}/index", searches)
