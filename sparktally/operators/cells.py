@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparktally.operators.ranking import top_n_per_group
@@ -144,3 +144,24 @@ def compacted(changes: DataFrame, max_versions: int = 3) -> DataFrame:
     last_delete = (changes.where(F.col("op") == DELETE).groupBy(*CELL).agg(F.max("seq").alias("seq"))
                    .select(*CELL, F.lit(None).cast("string").alias("value"), "seq", F.lit(DELETE).alias("op")))
     return kept.unionByName(last_delete).select(*CHANGE_COLUMNS)
+
+
+def delta(changes: DataFrame, since: Column) -> DataFrame:
+    """``row_key, family, qualifier, change, old_value, new_value``: what the changes with a seq above ``since`` did to each cell.
+
+    ``change`` is 'added', 'changed' or 'removed'; a cell that ends up with its old value gives no row.
+    Both states come from one aggregation per cell, so the log is read and shuffled once.
+    """
+    put, delete, old = F.col("op") == PUT, F.col("op") == DELETE, F.col("seq") <= since
+    version = F.struct("seq", "value")
+    per_cell = changes.groupBy(*CELL).agg(
+        F.max(F.when(put & old, version)).alias("_old_put"), F.max(F.when(delete & old, F.col("seq"))).alias("_old_del"),
+        F.max(F.when(put, version)).alias("_put"), F.max(F.when(delete, F.col("seq"))).alias("_del"))
+
+    def live(put: str, delete: str) -> Column:
+        return F.when(F.col(delete).isNull() | (F.col(f"{put}.seq") > F.col(delete)), F.col(f"{put}.value"))
+
+    before, after = F.col("old_value"), F.col("new_value")
+    change = F.when(before.isNull(), "added").when(after.isNull(), "removed").otherwise("changed")
+    return (per_cell.select(*CELL, live("_old_put", "_old_del").alias("old_value"), live("_put", "_del").alias("new_value"))
+            .where(~before.eqNullSafe(after)).select(*CELL, change.alias("change"), "old_value", "new_value"))

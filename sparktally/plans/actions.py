@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparktally.operators import actions
+from sparktally.operators import actions, page_flow, retention
 from sparktally.plans.common import LINE_COLUMNS, output_dir
 from sparktally.sources.quarantine import write_quarantine
 from sparktally.sources.tables import materialize, read_table
@@ -75,3 +75,19 @@ def hot_category_top_sessions(spark: SparkSession, base: str, k: int = 10, n: in
     lines = _lines(spark, base)
     hot = actions.hot_categories(actions.category_funnel(lines), k)
     return actions.top_sessions(lines, hot, n)
+
+
+def page_conversion(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """The share of each page's views that lead straight on to each next page; lines without a time are quarantined."""
+    out = output_dir(spark, "page_conversion", out_dir)
+    lines = _lines(spark, base)
+    write_quarantine(page_flow.short_lines(lines).withColumn("reason", F.lit("short")), f"{out}/quarantine")
+    return page_flow.page_conversion(page_flow.page_views(lines), out)
+
+
+def shop_user_retention(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """Of the users first seen in each week, the share active in each week since; lines without a user and a date are quarantined."""
+    out = output_dir(spark, "shop_user_retention", out_dir)
+    lines = _lines(spark, base)
+    write_quarantine(retention.unusable_lines(lines), f"{out}/quarantine")
+    return retention.weekly_retention(retention.active_days(lines))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparktally.operators import cells
+from sparktally.operators import cells, students
 from sparktally.plans.common import output_dir, table_name
 from sparktally.sources import cell_table
 from sparktally.sources.quarantine import write_quarantine
@@ -157,3 +157,18 @@ def cell_table_compaction(spark: SparkSession, base: str, out_dir: str | None =
     cell_table.append_changes(spark, name, cells.valid_changes(_changes(spark, base), FAMILIES))
     cell_table.compact_cell_table(spark, name, f"{out}/compacted")
     return cell_table.changes(spark, name)
+
+
+def cell_export_delta(spark: SparkSession, base: str, since: int | None = None) -> DataFrame:
+    """Cells added, changed or removed by the changes after ``since`` (half the greatest sequence number by default)."""
+    changes = _changes(spark, base)
+    last = F.lit(since) if since is not None else changes.agg(F.floor(F.max("seq") / 2)).scalar()
+    return cells.delta(cells.valid_changes(changes, FAMILIES), last)
+
+
+def class_score_report(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """Per class and course: scores, their mean and the best student; scores that are no numbers are quarantined."""
+    out = output_dir(spark, "class_score_report", out_dir)
+    live = materialize(cells.scan(cells.valid_changes(_changes(spark, base), FAMILIES)), f"{out}/cells")
+    write_quarantine(students.bad_scores(live), f"{out}/quarantine")
+    return students.class_scores(live)

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sparktally.operators import ratings as r
+from sparktally.operators import similarity
 from sparktally.plans.common import output_dir, table_name
-from sparktally.sources.tables import read_table
+from sparktally.sources.tables import materialize, read_table
 from sparktally.sources.versioned import merge_into_table
 
 RATING_COLUMNS = ["user_id", "movie_id", "rate", "rated_at"]
@@ -101,3 +103,16 @@ def genre_rating_stats(spark: SparkSession, base: str) -> DataFrame:
 def movie_rating_histogram(spark: SparkSession, base: str) -> DataFrame:
     """Rating rows per movie and rate value, the distribution behind each mean."""
     return r.rating_histogram(_ratings(spark, base))
+
+
+def similar_movies(spark: SparkSession, base: str, min_shared: int = 10, k: int = 10, out_dir: str | None = None) -> DataFrame:
+    """For each movie, the ``k`` movies whose fans overlap most with its own, among those sharing at least ``min_shared``.
+
+    Who is a fan of what is stored at ``<out>/fans`` first, since counting reads it several times.
+    """
+    out = output_dir(spark, "similar_movies", out_dir)
+    movies = _movies(spark, base)
+    fans = materialize(similarity.fans(_ratings(spark, base, with_time=True)).join(movies, "movie_id", "left_semi"), f"{out}/fans")
+    names = movies.select(F.col("movie_id").alias("similar_id"), F.col("movie_name").alias("similar_name"))
+    return similarity.similar_items(fans, min_shared, k).join(names, "similar_id").select(
+        "movie_id", "rank", "similar_id", "similar_name", "shared", "similarity")
