@@ -12,7 +12,7 @@ import inspect
 import sys
 
 
-JOB_MODULES = ["actions", "ads", "cells", "lookup", "ratings", "recommend", "sketches", "text", "traffic"]
+JOB_MODULES = ["actions", "ads", "cells", "logs", "lookup", "ratings", "recommend", "sketches", "text", "traffic"]
 
 
 def jobs() -> dict[str, object]:

@@ -95,3 +95,13 @@ def millis_to_timestamp(c: Column | str) -> Column:
 def utc_day(millis: Column) -> Column:
     """UTC calendar date of an epoch-milliseconds value in range, whatever the session time zone."""
     return F.date_from_unix_date(F.floor(millis / F.lit(86_400_000)).cast("int"))
+
+
+# One to 14 digits: every instant that a log writes, up to the year 5138.
+MILLIS_TEXT = r"\A[0-9]{1,14}\z"
+
+
+def log_millis(c: Column | str) -> Column:
+    """The text as epoch milliseconds when it is one to 14 digits, else NULL."""
+    c = _col(c)
+    return F.when(c.rlike(MILLIS_TEXT), c.try_cast("bigint"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sparktally.functions.fields import field, field_count, with_fields
 from sparktally.operators.actions import SEP
-from sparktally.operators.ranges import PIECE, cut_groups, in_pieces, within, without_copies
+from sparktally.operators.ranges import PIECE, cut_groups, in_pieces, within
 
 NEEDED_FIELDS = 5
 SESSION, ORDER = ["session"], ["time", "file_name", "line_no"]
@@ -32,9 +32,8 @@ def page_conversion(views: DataFrame, work_dir: str) -> DataFrame:
     views are stored at ``<work_dir>/views`` in ranges, so a session of any length spreads over tasks.
     """
     pieces = in_pieces(views, SESSION, ORDER, f"{work_dir}/views")
-    once = without_copies(pieces, SESSION, ORDER)
     # A session's last view in a piece has no next page there.
-    hops = once.select("page", F.lead("page").over(within(SESSION, ORDER)).alias("next")).groupBy("page", "next").agg(F.count(F.lit(1)).alias("n"))
+    hops = pieces.select("page", F.lead("page").over(within(SESSION, ORDER)).alias("next")).groupBy("page", "next").agg(F.count(F.lit(1)).alias("n"))
 
     ordered = F.struct(*ORDER, "page")
     ends = (pieces.join(F.broadcast(cut_groups(pieces, SESSION)), [PIECE, *SESSION], "left_semi").groupBy(*SESSION, PIECE)

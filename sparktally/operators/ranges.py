@@ -8,9 +8,9 @@ two for each, need a correction from the ranges beside it.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from sparktally.sources.tables import materialize
@@ -19,12 +19,12 @@ PIECE = "piece"
 
 
 def in_pieces(rows: DataFrame, group: Sequence[str], order: Sequence[str], path: str) -> DataFrame:
-    """``rows`` with ``piece``, the number of their range in the order of ``group`` and ``order``.
+    """The distinct ``rows`` with ``piece``, the number of their range in the order of ``group`` and ``order``.
 
-    Stored at ``path``: ranges come from a sample, so computing them again could give others.  Rows
-    that are equal in all these columns share a piece.
+    Equal rows are in one range, so dropping repeated ones needs no further shuffle.  The result is stored
+    at ``path``: ranges come from a sample, so computing them again could give others.
     """
-    return materialize(rows.repartitionByRange(*group, *order).withColumn(PIECE, F.spark_partition_id()), path)
+    return materialize(rows.repartitionByRange(*group, *order).distinct().withColumn(PIECE, F.spark_partition_id()), path)
 
 
 def within(group: Sequence[str], order: Sequence[str]) -> WindowSpec:
@@ -32,12 +32,6 @@ def within(group: Sequence[str], order: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(PIECE, *group).orderBy(*order)
 
 
-def without_copies(pieces: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Drops rows equal to the one before them in ``group`` and ``order``."""
-    key = F.struct(*order)
-    return pieces.withColumn("_before", F.lag(key).over(within(group, order))).where(~key.eqNullSafe(F.col("_before"))).drop("_before")
-
-
 def cut_groups(pieces: DataFrame, group: Sequence[str]) -> DataFrame:
     """``piece, *group`` of the groups at either end of a piece: all that may go on in another one.
 
@@ -46,3 +40,14 @@ def cut_groups(pieces: DataFrame, group: Sequence[str]) -> DataFrame:
     key = F.struct(*group)
     ends = pieces.groupBy(PIECE).agg(F.min(key).alias("first"), F.max(key).alias("last"))
     return ends.select(PIECE, F.explode(F.array_distinct(F.array("first", "last"))).alias("key")).select(PIECE, "key.*")
+
+
+def before_piece(pieces: DataFrame, group: Sequence[str], value: Column, combine: Callable[[Column], Column]) -> DataFrame:
+    """``piece, *group, before``: what the earlier pieces of a group come to, for the groups that are cut.
+
+    ``value`` aggregates a group's rows in one piece and ``combine`` these values over its earlier pieces.
+    """
+    cut = F.broadcast(cut_groups(pieces, group))
+    values = pieces.join(cut, [PIECE, *group], "left_semi").groupBy(PIECE, *group).agg(value.alias("_value"))
+    earlier = Window.partitionBy(*group).orderBy(PIECE).rowsBetween(Window.unboundedPreceding, -1)
+    return values.select(PIECE, *group, combine(F.col("_value")).over(earlier).alias("before"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sparktally.operators import ads
+from sparktally.operators import ads, attribution
 from sparktally.plans.common import LINE_COLUMNS, output_dir
 from sparktally.sources.quarantine import write_quarantine
 from sparktally.sources.tables import materialize, read_table
@@ -52,3 +52,13 @@ def province_distinct_users(spark: SparkSession, base: str) -> DataFrame:
 def province_city_users(spark: SparkSession, base: str) -> DataFrame:
     """Exact distinct clicking users (as text) and clicks per (province, city)."""
     return ads.province_users(ads.clicks(_lines(spark, base)), ("province", "city"))
+
+
+def ad_purchase_attribution(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """Per ad: clicks, the shop payments credited to it and their buyers; lines too short or without a time are quarantined."""
+    out = output_dir(spark, "ad_purchase_attribution", out_dir)
+    clicks = attribution.clicks(read_table(spark, base, "ad_lines", LINE_COLUMNS))
+    payments = attribution.payments(read_table(spark, base, "action_lines", LINE_COLUMNS))
+    for rows in (clicks, payments):
+        write_quarantine(rows.where("reason IS NOT NULL").select("file_name", "line_no", "line", "reason"), f"{out}/quarantine")
+    return attribution.credited_ads(clicks.where("reason IS NULL"), payments.where("reason IS NULL"), out)
