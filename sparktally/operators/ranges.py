@@ -18,13 +18,14 @@ from sparktally.sources.tables import materialize
 PIECE = "piece"
 
 
-def in_pieces(rows: DataFrame, group: Sequence[str], order: Sequence[str], path: str) -> DataFrame:
-    """The distinct ``rows`` with ``piece``, the number of their range in the order of ``group`` and ``order``.
+def in_pieces(rows: DataFrame, group: Sequence[str], order: Sequence[str], path: str, repeats: bool = False) -> DataFrame:
+    """The distinct ``rows`` (all with ``repeats``) with ``piece``, the number of their range in the order of ``group`` and ``order``.
 
     Equal rows are in one range, so dropping repeated ones needs no further shuffle.  The result is stored
     at ``path``: ranges come from a sample, so computing them again could give others.
     """
-    return materialize(rows.repartitionByRange(*group, *order).distinct().withColumn(PIECE, F.spark_partition_id()), path)
+    ranges = rows.repartitionByRange(*group, *order)
+    return materialize((ranges if repeats else ranges.distinct()).withColumn(PIECE, F.spark_partition_id()), path)
 
 
 def within(group: Sequence[str], order: Sequence[str]) -> WindowSpec:
