@@ -16,6 +16,7 @@ from sparktally.llm.near_duplicates import near_duplicates
 from sparktally.llm.packing import pack
 from sparktally.llm.shards import shards_by_bytes
 from sparktally.llm.suffix_tree import score_texts
+from sparktally.llm.token_counts import count_tokens
 from sparktally.llm.url_filter import judge_urls
 from sparktally.sources.tables import read_table
 
@@ -81,3 +82,9 @@ def document_scores(spark: SparkSession, tables: str) -> DataFrame:
 def document_licences(spark: SparkSession, tables: str) -> DataFrame:
     """Every document's licence notices."""
     return scan_licences(read_table(spark, tables, "documents"))
+
+
+def document_token_counts(spark: SparkSession, tables: str, limit: int = 512) -> DataFrame:
+    """Every document's bytes and tokens, and whether it has more than ``limit`` tokens."""
+    counted = count_tokens(read_table(spark, tables, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    return counted.select("*", (F.col("n_tokens") > limit).alias("over_limit"))
