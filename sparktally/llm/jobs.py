@@ -75,7 +75,7 @@ def document_languages(spark: SparkSession, tables: str) -> DataFrame:
 def document_scores(spark: SparkSession, tables: str) -> DataFrame:
     """Every document's log-probability under a suffix tree and a unigram model of six sevenths of them."""
     docs = read_table(spark, tables, "documents")
-    scored = score_texts(docs, docs.where(~F.coalesce(_fold(7) == 2, F.lit(False))))
+    scored = score_texts(docs, F.coalesce(_fold(7) != 2, F.lit(True)))
     return scored.select("doc_id", (_fold(7) == 2).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
 
 

@@ -1,208 +1,154 @@
-"""Language-model scores of texts from a probabilistic suffix tree.
+"""Language-model scores of texts from a probabilistic suffix tree that grows with its corpus.
 
 A text is the sequence of its lower-cased words with one space between them and an end mark; the
-tree predicts it byte by byte.  A context of up to six bytes is a state when it is frequent enough
-and its next bytes differ from those after its shorter suffix; the longest state that ends the text
-so far predicts the next byte.  Counts cover the whole training corpus.  The frequency floor bounds
-the number of states whatever the corpus, so the tree can be sent to every task.
-
-Word counts for the unigram baseline have no such bound.  Frequent words, at most a fixed number
-by their frequency floor, are sent to the tasks; all others meet their counts in a join.
+tree predicts it byte by byte.  A context of up to six bytes is a state when training saw it often
+enough and its next bytes differ from those after its shorter suffix.  The longest state that ends
+the text so far predicts the next byte, smoothed by the shorter ones.
+
+The least count of a state is absolute, so a larger corpus retains more contexts, and the tree stays a
+table: the chance of each byte sequence that occurs in the texts.  Frequent sequences and words, at
+most ``1 / FREQUENT`` of them, are sent to the tasks; all others meet their values in a join, in
+which no key is frequent.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sparktally.llm.markov import DEPTH, text_grams, text_stream
 from sparktally.llm.stored import stored
-from sparktally.llm.words import LOWER, Block, blocks, word_hashes, word_spans
+from sparktally.llm.words import Block, blocks, word_hashes, word_spans
 
-DEPTH = 6
-STATE_FLOOR = 1e-5  # least share of all positions, so at most 100,000 states of each length
+LEAST = 8  # occurrences of a context in training
 DIVERGENCE = 0.03  # least Kullback-Leibler divergence from the shorter context, in nats
-BACKOFF = 3.0  # weight of the shorter context's prediction, in observations
-WORD_FLOOR = 2.0**-21  # of all tokens: at most two million frequent words
-END_WORD = 1  # the end of a text as a token
-END_BYTE = 10
-GRAM_ROWS = 1 << 22
-
-
-@dataclass
-class SuffixTree:
-    codes: list[np.ndarray]  # states of each length, sorted: their bytes as one number
-    rows: list[np.ndarray]  # their rows in ``logs``
-    logs: np.ndarray  # log10 probability of each next byte
-
-
-def _stream(block: Block, starts: np.ndarray, ends: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The texts' bytes as the tree reads them, each after ``DEPTH`` end marks and closed by one, and their bounds."""
-    keep = np.zeros(len(block.data) + 1, bool)
-    steps = np.zeros(len(block.data) + 1, np.int8)
-    steps[starts] += 1
-    steps[ends] -= 1
-    keep[:-1] = np.cumsum(steps[:-1], dtype=np.int8) > 0
-    inner = np.ones(len(ends), bool)
-    inner[first[1:][np.diff(first) > 0] - 1] = False
-    data = LOWER[block.data]
-    data[ends[inner]] = 32
-    keep[ends[inner]] = True
-    kept = np.concatenate([[0], np.cumsum(keep)])[block.offsets]
-    sizes = np.diff(kept) + DEPTH + 1
-    bounds = np.concatenate([[0], np.cumsum(sizes)])
-    out = np.full(bounds[-1], END_BYTE, np.uint8)
-    owner = np.repeat(np.arange(len(sizes)), np.diff(kept))
-    out[np.arange(kept[-1]) + (owner + 1) * DEPTH + owner] = data[keep[:-1]]
-    return out, bounds
-
-
-def _grams(stream: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """Each predicted byte with the ``DEPTH`` bytes before it as one number, in text order."""
-    size = len(stream) - DEPTH
-    codes = np.zeros(size, np.uint64)
-    for i in range(DEPTH + 1):
-        codes = codes << np.uint64(8) | stream[i:i + size]
-    first = np.zeros(len(stream), bool)
-    for i in range(DEPTH):
-        first[bounds[:-1] + i] = True
-    return codes[~first[DEPTH:]]
-
-
-def count_items(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Counts of words (kind 0) and of byte sequences (kind 1), summed over many texts at a time."""
-    pending: dict[int, list[tuple[np.ndarray, np.ndarray]]] = {0: [], 1: []}
-
-    def summed(kind: int) -> pa.RecordBatch:
-        values, times = (np.concatenate(x) for x in zip(*pending[kind], strict=True))
-        order = np.argsort(values, kind="stable")
-        values, times = values[order], times[order]
-        heads = np.flatnonzero(np.concatenate([[True], values[1:] != values[:-1]]))
-        pending[kind] = []
-        return pa.RecordBatch.from_arrays([pa.array(np.full(len(heads), kind, np.int32)), pa.array(values[heads].view(np.int64)),
-                                           pa.array(np.add.reduceat(times, heads))], ["kind", "item", "n"])
+FREQUENT = 2.0**-22  # share of all lookups: at most four million items of 16 bytes
+WORD = np.uint64(1 << 63)  # marks words, as negative numbers, among the byte sequences
+END_WORD = WORD | np.uint64(1)  # the end of a text as a token
+PENDING = 1 << 22
+
+
+def _items(block: Block) -> tuple[np.ndarray, np.ndarray]:
+    """The words, ends and byte sequences of a block's texts, each as one number, and the text of each."""
+    starts, ends, first = word_spans(block)
+    texts = np.arange(len(first) - 1, dtype=np.int32)
+    stream, bounds = text_stream(block, starts, ends, first)
+    items = [word_hashes(block, starts, ends) | WORD, np.full(len(texts), END_WORD), text_grams(stream, bounds)]
+    owners = [np.repeat(texts, np.diff(first)), texts, np.repeat(texts, np.diff(bounds) - DEPTH)]
+    return np.concatenate(items).view(np.int64), np.concatenate(owners)
+
+
+def _count_items(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Counts of all items, in texts to learn from and in others, summed over many texts at a time."""
+    pending: dict[bool, list[tuple[np.ndarray, np.ndarray]]] = {True: [], False: []}
+
+    def summed(learned: bool) -> pa.RecordBatch:
+        items, times = (np.concatenate(x) for x in zip(*pending[learned], strict=True))
+        order = np.argsort(items, kind="stable")
+        items, times = items[order], times[order]
+        heads = np.flatnonzero(np.concatenate([[True], items[1:] != items[:-1]]))
+        pending[learned] = []
+        return pa.RecordBatch.from_arrays([pa.array(items[heads]), pa.array(np.add.reduceat(times, heads)), pa.array(np.full(len(heads), learned))],
+                                          ["item", "n", "learned"])
 
     for batch in batches:
-        for block in blocks(batch.column(0)):
-            spans = word_spans(block)
-            words = np.append(word_hashes(block, *spans[:2]), np.full(len(block.offsets) - 1, END_WORD, np.uint64))
-            for kind, items in ((0, words), (1, _grams(*_stream(block, *spans)))):
-                pending[kind].append(np.unique(items, return_counts=True))
-                if sum(len(x) for x, _ in pending[kind]) > GRAM_ROWS:
-                    yield summed(kind)
-    for kind in pending:
-        if pending[kind]:
-            yield summed(kind)
-
-
-def fit_suffix_tree(grams: DataFrame) -> SuffixTree:
-    """The tree from ``item, n``: counts of byte sequences of ``DEPTH`` + 1."""
-    total = grams.agg(F.sum("n")).first()[0] or 0
-    item = F.col("item")
-    levels = grams.select(F.explode(F.array(*(
-        F.struct(F.lit(k).alias("length"), F.shiftright(item, 8).bitwiseAND(2 ** (8 * k) - 1).alias("context"), item.bitwiseAND(255).alias("next"))
-        for k in range(DEPTH + 1)))).alias("c"), "n").groupBy("c.length", "c.context", "c.next").agg(F.sum("n").alias("n"))
-    sums = levels.groupBy("length", "context").agg(F.sum("n").alias("all")).where(F.col("all") >= STATE_FLOOR * total)
-    nexts = stored(levels.join(sums, ["length", "context"]), "suffix_tree")
-    suffix = nexts.select((F.col("length") + 1).alias("length"), F.col("context").alias("suffix"), "next", (F.col("n") / F.col("all")).alias("usual"))
-    own = F.col("n") / F.col("all")
-    shorter = F.expr("context & (shiftleft(1L, 8 * (length - 1)) - 1)")
-    distant = (nexts.where("length > 0").withColumn("suffix", shorter).join(suffix, ["length", "suffix", "next"])
-               .groupBy("length", "context").agg(F.sum(own * F.log(own / F.col("usual"))).alias("divergence"))
-               .where(F.col("divergence") >= DIVERGENCE).select("length", "context"))
-    states = nexts.join(distant, ["length", "context"], "leftsemi").unionByName(nexts.where("length = 0"))
-    table = states.select("length", "context", "next", "n").toArrow()  # bounded by STATE_FLOOR
-    return _tree(*(table.column(c).to_numpy() for c in ("length", "context", "next", "n")))
-
-
-def _tree(length: np.ndarray, context: np.ndarray, following: np.ndarray, n: np.ndarray) -> SuffixTree:
-    codes, rows, chances = [], [], np.full((1, 256), 1 / 256)
-    for k in range(DEPTH + 1):
-        own = length == k
-        states, place = np.unique(context[own], return_inverse=True)
-        shorter = np.zeros(len(states), int)
-        for j in range(k):  # the longest state among the suffixes
-            found, row = _find(codes[j], rows[j], states & (2 ** (8 * j) - 1))
-            shorter = np.where(found, row, shorter)
-        counts = np.zeros((len(states), 256))
-        np.add.at(counts, (place, following[own]), n[own])
-        counts = (counts + BACKOFF * chances[shorter]) / (counts.sum(axis=1, keepdims=True) + BACKOFF)
-        codes.append(states)
-        rows.append(np.arange(len(states)) + len(chances))
-        chances = np.vstack([chances, counts])
-    return SuffixTree(codes, rows, np.log10(chances).astype(np.float32))
-
-
-def _find(codes: np.ndarray, rows: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    if not len(codes):
-        return np.zeros(len(wanted), bool), np.zeros(len(wanted), int)
-    at = np.minimum(np.searchsorted(codes, wanted), len(codes) - 1)
-    return codes[at] == wanted, rows[at]
-
-
-def _log_chances(tree: SuffixTree, grams: np.ndarray) -> np.ndarray:
-    """log10 probability of the last byte of each sequence after its longest state."""
-    contexts, state = (grams >> np.uint64(8)).astype(np.int64), np.zeros(len(grams), int)
-    left = np.arange(len(grams))
-    for k in reversed(range(DEPTH + 1)):
-        found, row = _find(tree.codes[k], tree.rows[k], contexts[left] & (2 ** (8 * k) - 1))
-        state[left[found]] = row[found]
-        left = left[~found]
-    return tree.logs[state, (grams & np.uint64(255)).astype(int)]
-
-
-def text_scores(tree: SuffixTree, block: Block) -> np.ndarray:
-    """log10 probability of each text of a block, its end included."""
-    stream, bounds = _stream(block, *word_spans(block))
-    logs = np.concatenate([[0.0], np.cumsum(_log_chances(tree, _grams(stream, bounds)), dtype=np.float64)])
-    return np.diff(logs[bounds - DEPTH * np.arange(len(bounds))])
-
-
-def score_texts(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+        for learned in pending:
+            for block in blocks(batch.filter(pc.equal(batch.column(1), learned)).column(0)):
+                pending[learned].append(np.unique(_items(block)[0], return_counts=True))
+                if sum(len(x) for x, _ in pending[learned]) > PENDING:
+                    yield summed(learned)
+    for learned in pending:
+        if pending[learned]:
+            yield summed(learned)
+
+
+def gram_chances(grams: DataFrame) -> DataFrame:
+    """``item, chance, states``: each sequence's last byte after the others, and how many of its contexts are states.
+
+    ``grams`` has ``item, n``, with 0 for sequences that training lacks.  Goes from the empty context to
+    the longest; a context has at most 256 next bytes, so no window is large.
+    """
+    shorter = None
+    for length in range(DEPTH + 1):
+        level = grams.groupBy(F.col("item").bitwiseAND((1 << 8 * (length + 1)) - 1).alias("item")).agg(F.sum("n").alias("n"))
+        if shorter is None:
+            level = level.select("*", F.lit(1 / 256).alias("usual"), F.lit(1 / 256).alias("chance"), F.lit(0).alias("states"))
+        else:
+            level = level.withColumn("suffix", F.col("item").bitwiseAND((1 << 8 * length) - 1)).join(shorter, "suffix").drop("suffix")
+        context = Window.partitionBy(F.shiftright("item", 8))
+        level = level.select("*", F.sum("n").over(context).alias("seen"), F.count_if(F.col("n") > 0).over(context).alias("kinds"))
+        level = level.withColumn("own", F.col("n") / F.nullif("seen", F.lit(0)))
+        level = level.withColumn("divergence", F.sum(F.when(F.col("n") > 0, F.col("own") * F.log(F.col("own") / F.col("usual")))).over(context))
+        is_state = F.col("seen") >= (LEAST if length else 1)
+        if length:
+            is_state &= F.col("divergence") >= DIVERGENCE
+        smoothed = (F.col("n") + F.col("kinds") * F.col("chance")) / (F.col("seen") + F.col("kinds"))
+        shorter = stored(level.select(F.col("item").alias("suffix"), F.col("own").alias("usual"), F.when(is_state, smoothed).otherwise(F.col("chance")).alias("chance"),
+                                      (F.col("states") + F.when(is_state, 1).otherwise(0)).alias("states")), "suffix_tree")
+    return shorter.select(F.col("suffix").alias("item"), "chance", "states")
+
+
+def count_items(docs: DataFrame, learn: Column, text_col: str = "text") -> DataFrame:
+    """``item, uses, n``: words (below 0) and byte sequences, in all texts and in those to learn from."""
+    counts = docs.select(F.col(text_col), F.coalesce(learn, F.lit(False))).mapInArrow(_count_items, "item bigint, n bigint, learned boolean")
+    return stored(counts.groupBy("item").agg(F.sum("n").alias("uses"), F.sum(F.when(F.col("learned"), F.col("n")).otherwise(0)).alias("n")), "suffix_tree")
+
+
+def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``doc_id, n_tokens, n_known, train_tokens, base_score, score`` for every row of ``docs``.
 
     ``score`` is the tree's log10 probability of the text and ``base_score`` that of a unigram model
-    with add-one smoothing, both learned from all texts of ``training``.  Tokens are words and the
-    end of the text; known ones occur in training.  Null and empty texts are the end alone.
+    with add-one smoothing, both learned from all rows for which ``learn`` is true.  Tokens are words
+    and the end of the text; known ones occur in training.  Null and empty texts are the end alone.
     """
-    counts = stored(training.select(text_col).mapInArrow(count_items, "kind int, item bigint, n bigint")
-                    .groupBy("kind", "item").agg(F.sum("n").alias("n")), "suffix_tree")
-    tree = fit_suffix_tree(counts.where("kind = 1"))
-    words = counts.where("kind = 0").select(F.col("item").alias("word"), "n")
-    total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    frequent = F.col("n") >= WORD_FLOOR * total
-    hot = words.where(frequent).orderBy("word").toArrow()  # bounded by WORD_FLOOR
-    hot_words, hot_n = hot.column("word").to_numpy(), hot.column("n").to_numpy()
-    below = float(np.log10(total + distinct + 1))
-    kind = docs.schema[id_col].dataType.simpleString()
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    counts = count_items(docs, learn, text_col)
+    is_word = F.col("item") < 0
+    total, distinct, lookups = counts.agg(F.coalesce(F.sum(F.when(is_word, F.col("n"))), F.lit(0)), F.count_if(is_word & (F.col("n") > 0)),
+                                          F.coalesce(F.sum("uses"), F.lit(0))).first()
+    unknown = -float(np.log10(total + distinct + 1))
+    words = counts.where(is_word).select("item", "uses", (F.log10(F.col("n") + 1.0) + unknown).alias("value"))
+    grams = counts.where(~is_word)
+    values = stored(words.unionByName(grams.join(gram_chances(grams), "item").select("item", "uses", F.log10("chance").alias("value"))), "suffix_tree")
+    frequent = F.col("uses") >= FREQUENT * lookups
+    hot = values.where(frequent).select("item", "value").toArrow().sort_by("item")  # bounded by FREQUENT
+    hot_items, hot_values = hot.column("item").to_numpy(), hot.column("value").to_numpy()
+    least_known = unknown + 0.1  # a word seen once has log10(2) more than an unknown one
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in blocks(batch.column(1)):
-                starts, ends, first = word_spans(block)
-                words = word_hashes(block, starts, ends).view(np.int64)
+                items, owner = _items(block)
                 texts = len(block.offsets) - 1
-                owner = np.concatenate([np.repeat(np.arange(texts), np.diff(first)), np.arange(texts)])
-                found, n = _find(hot_words, hot_n, np.append(words, np.full(texts, END_WORD)))
-                base = np.bincount(owner[found], np.log10(n[found] + 1.0) - below, texts)
-                rare = ~found[:len(words)]
-                offsets = np.concatenate([[0], np.cumsum(rare)])[first].astype(np.int32)
-                if not len(hot_words):
-                    base -= below  # the end was never seen either
+                found, value = np.zeros(len(items), bool), np.zeros(len(items))
+                if len(hot_items):
+                    distinct_items, place = np.unique(items, return_inverse=True)  # in order, so the search stays in the cache
+                    at = np.minimum(np.searchsorted(hot_items, distinct_items), len(hot_items) - 1)
+                    hit = hot_items[at] == distinct_items
+                    found, value = hit[place], np.where(hit, hot_values[at], 0.0)[place]
+                word = items < 0
+                rare = np.flatnonzero(~found)
+                rare = rare[np.argsort(owner[rare], kind="stable")]
+                bounds = np.searchsorted(owner[rare], np.arange(texts + 1)).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0)[block.rows], pa.array(np.diff(first) + 1), pa.array(np.bincount(owner[found], minlength=texts)),
-                     pa.array(base), pa.array(text_scores(tree, block)), pa.ListArray.from_arrays(pa.array(offsets), pa.array(words[rare]))],
+                    [batch.column(0)[block.rows], pa.array(np.bincount(owner[word], minlength=texts)),
+                     pa.array(np.bincount(owner[word & found & (value > least_known)], minlength=texts)),
+                     pa.array(np.bincount(owner[word], value[word], texts)), pa.array(np.bincount(owner[~word], value[~word], texts)),
+                     pa.ListArray.from_arrays(pa.array(bounds), pa.array(items[rare]))],
                     ["doc_id", "n_tokens", "known", "base", "score", "rare"])
 
+    kind = docs.schema[id_col].dataType.simpleString()
     scored = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")).mapInArrow(
-        score, f"doc_id {kind}, n_tokens bigint, known bigint, base double, score double, rare array<bigint>")
+        add_up, f"doc_id {kind}, n_tokens bigint, known bigint, base double, score double, rare array<bigint>")
     scored = stored(scored.withColumn("row", F.monotonically_increasing_id()), "suffix_tree")
-    rare = scored.select("row", F.explode("rare").alias("word")).join(words.where(~frequent), "word", "left")
-    rare = rare.groupBy("row").agg(F.count("n").alias("more"), F.sum(F.log10(F.coalesce("n", F.lit(0)) + 1.0) - below).alias("rest"))
-    return scored.join(rare, "row", "left").select(
-        "doc_id", "n_tokens", (F.col("known") + F.coalesce("more", F.lit(0))).alias("n_known"), F.lit(total).cast("bigint").alias("train_tokens"),
-        (F.col("base") + F.coalesce("rest", F.lit(0.0))).alias("base_score"), "score")
+    rest = scored.select("row", F.explode("rare").alias("item")).join(values.where(~frequent).select("item", "value"), "item")
+    rest = rest.groupBy("row").agg(F.count_if(is_word & (F.col("value") > least_known)).alias("more_known"),
+                                   F.sum(F.when(is_word, F.col("value")).otherwise(0.0)).alias("more_base"),
+                                   F.sum(F.when(is_word, 0.0).otherwise(F.col("value"))).alias("more_score"))
+    return scored.join(rest, "row", "left").select(
+        "doc_id", "n_tokens", (F.col("known") + F.coalesce("more_known", F.lit(0))).alias("n_known"), F.lit(total).cast("bigint").alias("train_tokens"),
+        (F.col("base") + F.coalesce("more_base", F.lit(0.0))).alias("base_score"), (F.col("score") + F.coalesce("more_score", F.lit(0.0))).alias("score"))

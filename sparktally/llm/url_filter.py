@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sparktally.llm.suffix_tree import SuffixTree, count_items, fit_suffix_tree, text_scores
+from sparktally.llm.markov import SuffixTree, count_grams, fit_suffix_tree, text_scores
 from sparktally.llm.words import blocks
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -52,7 +52,7 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], id_col: str = "page_id",
     rows = rows.withColumn("by", matching_rule(F.col("host"), F.col("path"), rules))
     examples = rows.where("by is not null").select("url", F.col("by.verdict").alias("kind"), (F.pmod(F.xxhash64("url"), F.lit(5)) == 0).alias("held"))
     models = {kind: fit_suffix_tree(examples.where((F.col("kind") == kind) & ~F.col("held")).select("url")
-                                    .mapInArrow(count_items, "kind int, item bigint, n bigint").where("kind = 1")
+                                    .mapInArrow(count_grams, "item bigint, n bigint")
                                     .groupBy("item").agg(F.sum("n").alias("n"))) for kind in ("allow", "block")}
     limit = _limit(examples.where("held"), models)
     kind = rows.schema["page_id"].dataType.simpleString()

@@ -7,6 +7,7 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from sparktally.llm.digest import digest, digests_with_neighbours, likeness
 from sparktally.llm.language import fit_languages, identify_languages, keep_accepted
@@ -74,18 +75,18 @@ def test_texts_in_unknown_languages_are_rejected(docs, spark):
 
 
 def test_scores_against_counting(docs):
-    training = docs.where("doc_id % 4 > 0")
+    learn = F.expr("doc_id % 4 > 0")
 
     def tokens(text):
         return [*(text or "").lower().split(), "\n"]
-    counts = Counter(t for r in training.collect() for t in tokens(r.text))
+    counts = Counter(t for r in docs.where(learn).collect() for t in tokens(r.text))
     n = sum(counts.values())
-    for r in score_texts(docs, training).join(docs, "doc_id").collect():
+    for r in score_texts(docs, learn).join(docs, "doc_id").collect():
         expected = [math.log10((counts[t] + 1) / (n + len(counts) + 1)) for t in tokens(r.text)]
         assert r.base_score == pytest.approx(sum(expected))
         assert (r.n_tokens, r.n_known, r.train_tokens) == (len(expected), sum(counts[t] > 0 for t in tokens(r.text)), n)
         assert r.score < 0
-    assert score_texts(docs.limit(0), training).count() == 0
+    assert score_texts(docs.limit(0), learn).count() == 0
 
 
 def test_urls_by_rule_and_by_model(spark):
