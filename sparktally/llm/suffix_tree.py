@@ -27,7 +27,7 @@ from sparktally.llm.words import Block, blocks, word_hashes, word_spans
 
 LEAST = 8  # occurrences of a context in training
 DIVERGENCE = 0.03  # least Kullback-Leibler divergence from the shorter context, in nats
-FREQUENT = 2.0**-22  # share of all lookups: at most four million items of 16 bytes
+FREQUENT = 2.0**-24  # share of all lookups: at most sixteen million items of 16 bytes, far fewer in natural text
 WORD = np.uint64(1 << 63)  # marks words, as negative numbers, among the byte sequences
 END_WORD = WORD | np.uint64(1)  # the end of a text as a token
 PENDING = 1 << 22
@@ -70,12 +70,14 @@ def _count_items(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def gram_chances(grams: DataFrame) -> DataFrame:
     """``item, chance, states``: each sequence's last byte after the others, and how many of its contexts are states.
 
-    ``grams`` has ``item, n``, with 0 for sequences that training lacks.  Goes from the empty context to
+    ``grams`` has distinct ``item``s with their ``n``, 0 for sequences that training lacks.  Goes from the empty context to
     the longest; a context has at most 256 next bytes, so no window is large.
     """
     shorter = None
     for length in range(DEPTH + 1):
-        level = grams.groupBy(F.col("item").bitwiseAND((1 << 8 * (length + 1)) - 1).alias("item")).agg(F.sum("n").alias("n"))
+        level = grams.select("item", "n")
+        if length < DEPTH:  # whole sequences are distinct already
+            level = level.groupBy(F.col("item").bitwiseAND((1 << 8 * (length + 1)) - 1).alias("item")).agg(F.sum("n").alias("n"))
         if shorter is None:
             level = level.select("*", F.lit(1 / 256).alias("usual"), F.lit(1 / 256).alias("chance"), F.lit(0).alias("states"))
         else:
