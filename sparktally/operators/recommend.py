@@ -10,10 +10,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from sparktally.operators.ranking import top_n_per_group
 from sparktally.operators.ratings import latest_per_key
 
 
@@ -85,6 +88,15 @@ class RatingModel:
             mapped = mapped.withColumn("_m", F.coalesce("_m", F.lit(UNKNOWN)))
         return mapped.withColumn("_u", F.coalesce("_u", F.lit(UNKNOWN)))
 
+    def factors(self) -> tuple[DataFrame, DataFrame]:
+        """``user_id, features`` of every viewer and ``movie_id, features`` of every movie the model knows."""
+        viewers, movies = self.als.userFactors, self.als.itemFactors
+        if self.users is None:
+            return (viewers.select(F.col("id").cast("bigint").alias("user_id"), "features"),
+                    movies.select(F.col("id").cast("bigint").alias("movie_id"), "features"))
+        return (viewers.join(self.users, viewers.id == self.users["_u"]).select("user_id", "features"),
+                movies.join(self.movies, movies.id == self.movies["_m"]).select("movie_id", "features"))
+
 
 def _ids_fit(train: DataFrame) -> bool:
     bounds = train.agg(F.min("user_id"), F.max("user_id"), F.min("movie_id"), F.max("movie_id")).first()
@@ -132,37 +144,54 @@ def rmse(df: DataFrame, label: str = "rate", prediction: str = "prediction") ->
     return df.agg(F.sqrt(F.avg(F.pow(F.col(prediction) - F.col(label), 2))).alias("rmse"))
 
 
-def recommend_unrated(model: RatingModel, rated: DataFrame, n: int = 10, min_candidates: int = 64) -> DataFrame:
+USER_BLOCK, MOVIE_BLOCK = 4096, 65_536      # viewers and movies scored in one task at a time
+
+
+def recommend_unrated(model: RatingModel, rated: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` best-scored movies per viewer among those the viewer has not rated.
 
-    ``rated`` holds ``user_id, movie_id`` of every rating.  A viewer who rated ``r``
-    movies needs ``n + r`` candidates to be sure of ``n`` unrated ones.  Viewers are
-    grouped by that number rounded up to a power of four (at least ``min_candidates``)
-    and each group asks ALS for that many: exact for everyone, one scoring job per
-    group, and no viewer gets more than four times the candidates it needs.
+    ``rated`` holds ``user_id, movie_id`` of every rating.  Every viewer is scored against every
+    movie, a block of viewers with a block of movies at a time.  Rated movies are left out
+    before the best are taken, so at most ``n`` rows per viewer leave a block.
     """
-    counts = rated.groupBy("user_id").agg(F.count(F.lit(1)).alias("_r"))
-    need = F.greatest(F.col("_r") + n, F.lit(min_candidates))
-    sized = counts.withColumn("_k", F.pow(F.lit(4), F.ceil(F.log(4.0, need))).cast("int"))
-    sized = model.to_factor_ids(sized)
-    parts = []
-    for (k,) in sized.select("_k").distinct().orderBy("_k").collect():
-        users = sized.where(F.col("_k") == k).select("_u", "user_id")
-        recs = model.als.recommendForUserSubset(users.select("_u"), int(k)).join(users, "_u")
-        parts.append(recs.select("user_id", F.explode("recommendations").alias("_rec")))
-    if not parts:
-        spark = rated.sparkSession
-        return spark.createDataFrame([], "user_id bigint, movie_id bigint, score double, rank int")
-    candidates = parts[0]
-    for p in parts[1:]:
-        candidates = candidates.unionByName(p)
-    candidates = candidates.select(F.col("user_id").cast("bigint").alias("user_id"),
-                                   F.col("_rec._m").alias("_m"), F.col("_rec.rating").cast("double").alias("score"))
-    if model.movies is None:
-        candidates = candidates.withColumn("movie_id", F.col("_m").cast("bigint")).drop("_m")
-    else:
-        candidates = candidates.join(model.movies, "_m").drop("_m")
-    unrated = candidates.join(rated.select("user_id", "movie_id").distinct(), ["user_id", "movie_id"], "left_anti")
-    w = Window.partitionBy("user_id").orderBy(F.desc("score"), F.asc("movie_id"))
-    return unrated.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n)
-
+    viewers, movies = model.factors()
+    seen = rated.groupBy("user_id").agg(F.collect_set("movie_id").alias("seen"))
+    viewers = viewers.join(seen, "user_id")
+    u_blocks, m_blocks = (int(df.count() / size) + 1 for df, size in ((viewers, USER_BLOCK), (movies, MOVIE_BLOCK)))
+    u = F.pmod(F.xxhash64("user_id"), F.lit(u_blocks)).alias("u")
+    m = F.pmod(F.xxhash64("movie_id"), F.lit(m_blocks)).alias("m")
+    left = viewers.select("*", u, F.explode(F.expr(f"sequence(0L, {m_blocks - 1}L)")).alias("m"))
+    right = movies.select("*", m, F.explode(F.expr(f"sequence(0L, {u_blocks - 1}L)")).alias("u"))
+
+    def best(viewers: pa.Table, movies: pa.Table) -> pa.Table:
+        return _best_unrated(viewers, movies, n)
+
+    found = left.groupBy("u", "m").cogroup(right.groupBy("u", "m")).applyInArrow(
+        best, "user_id bigint, movie_id bigint, score double")
+    return top_n_per_group(found, ["user_id"], [F.desc("score"), F.asc("movie_id")], n)
+
+
+def _best_unrated(viewers: pa.Table, movies: pa.Table, n: int) -> pa.Table:
+    """``user_id, movie_id, score``: the ``n`` best of ``movies`` for each of ``viewers``, without those in ``seen``."""
+    movies = movies.sort_by("movie_id")
+    ids = movies["movie_id"].to_numpy()
+    users, items, scores = [], [], []
+    if len(ids) and len(viewers):
+        factors = _matrix(movies)
+        for user, row, seen in zip(viewers["user_id"].to_pylist(), _matrix(viewers), viewers["seen"], strict=True):
+            score = (factors @ row).astype(np.float32)
+            rated = seen.values.to_numpy(zero_copy_only=False)
+            place = np.minimum(np.searchsorted(ids, rated), len(ids) - 1)
+            score[place[ids[place] == rated]] = -np.inf
+            least = np.partition(score, -n)[-n] if len(score) > n else -np.inf
+            top = np.flatnonzero((score >= least) & (score > -np.inf))
+            top = top[np.argsort(-score[top], kind="stable")[:n]]  # of equal scores the smaller id first
+            users.append(np.full(len(top), user))
+            items.append(ids[top])
+            scores.append(score[top])
+    columns = [np.concatenate(c).astype(t) if c else np.empty(0, t) for c, t in ((users, "i8"), (items, "i8"), (scores, "f8"))]
+    return pa.table(columns, ["user_id", "movie_id", "score"])
+
+
+def _matrix(rows: pa.Table) -> np.ndarray:
+    return rows["features"].combine_chunks().flatten().to_numpy().astype(np.float64).reshape(len(rows), -1)

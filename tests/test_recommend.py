@@ -140,3 +140,14 @@ def test_no_ratings_no_recommendations(spark):
     model = recommend.fit(recommend.current_ratings(ratings), rank=2, max_iter=2)
     none = recommend.recommend_unrated(model, ratings.select("user_id", "movie_id").limit(0))
     assert none.count() == 0 and none.columns == ["user_id", "movie_id", "score", "rank"]
+
+
+def test_blocks_of_viewers_and_movies_give_the_same_recommendations(spark, monkeypatch):
+    ratings = synthetic_ratings(spark)
+    model = recommend.fit(recommend.current_ratings(ratings), rank=3, max_iter=2)
+    pairs = ratings.select("user_id", "movie_id")
+    whole = recommend.recommend_unrated(model, pairs, n=4).collect()
+    monkeypatch.setattr(recommend, "USER_BLOCK", 7)
+    monkeypatch.setattr(recommend, "MOVIE_BLOCK", 5)
+    assert {(r.user_id, r.rank, r.movie_id) for r in recommend.recommend_unrated(model, pairs, n=4).collect()} == \
+        {(r.user_id, r.rank, r.movie_id) for r in whole}
