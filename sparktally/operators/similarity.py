@@ -3,11 +3,14 @@
 Counting shared fans means pairing the movies of each viewer, so a viewer with very many movies
 costs the square of their number.  Two things keep that in bounds without losing a pair:
 
-* The ``min_shared - 1`` most active viewers are left out of the pairing.  They are too few to make a pair on
-  their own, so every pair that counts also shares somebody else; what they add is read off afterwards from
-  the short list of them that each movie carries.  Accounts that like everything cost nothing this way.
+* The ``min_shared - 1`` most active viewers (63 at most) are left out of the pairing.  They are too few to make a pair on
+  their own, so every pair that counts also shares somebody else; what they add is read off
+  the marks, a bit for each of them, that every movie carries.  Accounts that like everything cost nothing this way.
 * The movies of any other viewer are dealt into groups of about ``GROUP``, and each two groups are
   paired under a key of their own, so the work of one viewer spreads over many tasks.
+
+The number of pairs is known before they are made, and sets the number of tasks that make and count them.
+So the memory of a task does not grow with the ratings.
 """
 
 from __future__ import annotations
@@ -15,9 +18,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparktally.operators.ranking import top_n_per_group
+from sparktally.operators.ranking import top_k, top_n_per_group
 
 GROUP = 128
+PAIRS_PER_TASK = 2_000_000
 
 
 def fans(ratings: DataFrame, least: int = 4) -> DataFrame:
@@ -34,21 +38,27 @@ def shared_fans(fans: DataFrame, min_shared: int = 10) -> DataFrame:
     popular = fans.groupBy("movie_id").count().where(F.col("count") >= min_shared).select("movie_id")
     fans = fans.join(popular, "movie_id", "left_semi")
     activity = fans.groupBy("user_id").agg(F.count(F.lit(1)).alias("n"))
-    busiest = F.broadcast(activity.orderBy(F.desc("n"), "user_id").limit(min_shared - 1).select("user_id"))
-    busy = fans.join(busiest, "user_id", "left_semi").groupBy("movie_id").agg(F.collect_list("user_id").alias("busy"))
+    busiest = F.broadcast(top_k(activity, [F.desc("n"), F.asc("user_id")], min(min_shared - 1, 63), "place").select("user_id", "place"))
+    busy = fans.join(busiest, "user_id").groupBy("movie_id").agg(F.bit_or(F.expr("shiftleft(1L, place)")).alias("busy"))
+
+    others = activity.join(busiest, "user_id", "left_anti")
+    expected = others.agg(F.sum(F.col("n") * F.col("n") / 2)).first()[0] or 0
+    tasks = max(fans.sparkSession.sparkContext.defaultParallelism, int(expected / PAIRS_PER_TASK) + 1)
 
-    groups = activity.select("user_id", F.ceil(F.col("n") / GROUP).alias("groups")).where("groups > 1")
-    rest = (fans.join(busiest, "user_id", "left_anti").join(groups, "user_id", "left").fillna(1, "groups")
+    groups = others.select("user_id", F.ceil(F.col("n") / GROUP).alias("groups"))
+    rest = (fans.join(groups, "user_id").join(busy, "movie_id", "left").fillna(0, "busy")
             .withColumn("own", F.pmod(F.xxhash64("movie_id"), "groups")))
     # Groups i <= j of a viewer meet under the key (viewer, i, j).
-    left = rest.select("user_id", F.col("own").alias("i"), F.explode(F.sequence("own", F.col("groups") - 1)).alias("j"), F.col("movie_id").alias("x"))
-    right = rest.select("user_id", F.explode(F.sequence(F.lit(0).cast("bigint"), "own")).alias("i"), F.col("own").alias("j"), F.col("movie_id").alias("y"))
-    pairs = left.join(right, ["user_id", "i", "j"]).where("i < j OR x < y")
-    counted = pairs.groupBy(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).agg(F.count(F.lit(1)).alias("others"))
-    both = (counted.join(busy.select(F.col("movie_id").alias("a"), F.col("busy").alias("busy_a")), "a", "left")
-            .join(busy.select(F.col("movie_id").alias("b"), F.col("busy").alias("busy_b")), "b", "left"))
-    common = F.when(F.col("busy_a").isNotNull() & F.col("busy_b").isNotNull(), F.size(F.array_intersect("busy_a", "busy_b"))).otherwise(0)
-    return both.select("a", "b", (F.col("others") + common).alias("shared")).where(F.col("shared") >= min_shared)
+    cell = ["user_id", "i", "j"]
+    left = rest.select("user_id", F.col("own").alias("i"), F.explode(F.sequence("own", F.col("groups") - 1)).alias("j"),
+                       F.col("movie_id").alias("x"), F.col("busy").alias("busy_x"))
+    right = rest.select("user_id", F.explode(F.sequence(F.lit(0).cast("bigint"), "own")).alias("i"), F.col("own").alias("j"),
+                        F.col("movie_id").alias("y"), F.col("busy").alias("busy_y"))
+    met = left.repartition(tasks, *cell).join(right.repartition(tasks, *cell), cell).where("i < j OR x < y")
+    pairs = met.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"),
+                       F.bit_count(F.col("busy_x").bitwiseAND(F.col("busy_y"))).alias("common"))
+    counted = pairs.repartition(tasks, "a", "b").groupBy("a", "b").agg((F.count(F.lit(1)) + F.max("common")).alias("shared"))
+    return counted.where(F.col("shared") >= min_shared)
 
 
 def similar_items(fans: DataFrame, min_shared: int = 10, k: int = 10) -> DataFrame:

@@ -37,6 +37,12 @@ def test_shared_fans_equal_brute_force(spark, likes, monkeypatch, min_shared, gr
     assert rows(similarity.shared_fans(frame, min_shared), "a", "b") == [(a, b, n) for (a, b), n in sorted(shared.items()) if n >= min_shared]
 
 
+def test_more_pairs_are_counted_by_more_tasks(spark, likes, monkeypatch):
+    frame = spark.createDataFrame([(u, m) for u, movies in likes.items() for m in movies], "user_id bigint, movie_id bigint")
+    monkeypatch.setattr(similarity, "PAIRS_PER_TASK", 40, raising=False)
+    assert similarity.shared_fans(frame, 4).rdd.getNumPartitions() > 20
+
+
 def test_similar_items_are_ranked_both_ways(spark):
     # Movie 1 has fans 0-3, movie 2 has 0-2, movie 3 has 2 and 3, movie 4 has 9.
     frame = spark.createDataFrame([(u, m) for m, users in {1: (0, 1, 2, 3), 2: (0, 1, 2), 3: (2, 3), 4: (9,)}.items() for u in users],
