@@ -19,7 +19,7 @@ def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFr
     edges = stored(links.select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v"))
                    .where("u != v").distinct(), "components")
     state = _state(edges)
-    while True:
+    while state[0]:
         both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
         low = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("low"))
         large = (both.where("v > u").join(low, "u")

@@ -13,8 +13,9 @@ a key with a probability above 0.9999, one at 0.8 above 0.999.
    per set links nearly all of a large group.
 4. Where a table still holds unlinked components, every set outside its largest component is
    compared with all others of the table, each pair in the first table that it shares.  A sketch
-   of the difference between two sets discards the unlike ones inside the join.  After that every
-   pair that shares a key is linked, compared or discarded.
+   of the difference between two sets discards the unlike ones.  A large table is cut into blocks,
+   and each pair of blocks is compared at once with array operations, wherever Spark puts it.
+   After that every pair that shares a key is linked, compared or discarded.
 5. All links are confirmed on the full shingle sets.
 """
 
@@ -37,6 +38,8 @@ HALF_SIZE = 2  # minhashes in a half key
 LEVELS = 8  # of the difference sketch: level i covers one shingle in 4^i
 LEVEL_BITS = 512
 LEVEL_SIZE = 1200  # shingles of both sets together that level 0 serves; 4^i times as many at level i
+BLOCK = 500  # sets of a table that are compared with as many others at once
+PAIRS = 200_000  # compared in one array operation
 DEVIATIONS = 4  # a pair is discarded only when its sketched difference exceeds the allowed one by so many
 _random = np.random.default_rng(3)
 _FACTORS = _random.integers(0, 2**64, 2 * HALVES * HALF_SIZE, dtype=np.uint64) | np.uint64(1)
@@ -67,12 +70,13 @@ def near_duplicates(docs: DataFrame, threshold: float, id_col: str = "doc_id", t
     first = members.where("set_id != pivot").select(F.col("set_id").alias("a"), F.col("pivot").alias("b")).distinct()
     first = first.join(_side(sketch, "a"), "a").join(_side(sketch, "b"), "b").where(_alike(threshold)).select("a", "b")
     links = stored(_confirmed(first, shingles, threshold), "near_duplicates")
-    rest = _across_components(members, connected_components(links), sketch, threshold)
+    groups = connected_components(links)
+    rest = _across_components(_placed(members, groups), sketch, threshold)
     more = stored(_confirmed(rest, shingles, threshold), "near_duplicates")
-    groups = connected_components(links.unionByName(more))
+    merged = connected_components(more, "a_component", "b_component").toDF("component", "whole")
 
-    placed = sets.join(groups, sets.set_id == groups.node, "left").select(
-        "set_id", "first_id", F.coalesce("component", "set_id").alias("component"))
+    placed = (_placed(sets, groups).join(merged, "component", "left")
+              .select("set_id", "first_id", F.coalesce("whole", "component").alias("component")))
     lowest = placed.groupBy("component").agg(F.min("first_id").alias("component_id"))
     placed = placed.join(lowest, "component").select("set_id", "component_id")
     out = signed.select("doc_id", "n_shingles", "set_id").join(placed, "set_id", "left")
@@ -198,48 +202,123 @@ def _alike(threshold: float) -> Column:
     return (F.least(a, b) >= F.lit(threshold - 1e-9) * F.greatest(a, b)) & (differ <= most)
 
 
-def _first_shared() -> Column:
-    """True in the first table that the pair shares."""
-    earlier = F.lit(False)
-    for i in range(2 * HALVES):
-        side = F.col("place.l") if i < HALVES else F.col("place.r")
-        earlier = earlier | ((F.lit(i) < side) & (F.get("a_halves", F.lit(i)) == F.get("b_halves", F.lit(i))))
-    return ~earlier
+def _placed(sets: DataFrame, groups: DataFrame) -> DataFrame:
+    """``sets`` with the ``component`` of each; a set without links is its own."""
+    return (sets.join(groups, F.col("set_id") == F.col("node"), "left")
+            .withColumn("component", F.coalesce("component", "set_id")).drop("node"))
 
 
 def _confirmed(pairs: DataFrame, shingles: DataFrame, threshold: float) -> DataFrame:
-    """The pairs ``a, b`` whose full shingle sets reach the threshold."""
-    percent = round(threshold * 10_000)
+    """The rows of ``pairs`` whose full shingle sets, those of ``a`` and ``b``, reach the threshold."""
+    percent, columns = round(threshold * 10_000), pairs.columns
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             linked = []
-            for x, y in zip(batch.column(2), batch.column(3), strict=True):
+            for x, y in zip(batch.column("x"), batch.column("y"), strict=True):
                 x, y = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
                 both = np.sort(np.concatenate([x, y]))
                 shared = int(np.count_nonzero(both[1:] == both[:-1]))
                 linked.append(10_000 * shared >= percent * (len(both) - shared))
-            yield pa.RecordBatch.from_arrays([c.filter(pa.array(linked, pa.bool_())) for c in batch.columns[:2]], ["a", "b"])
+            yield batch.select(columns).filter(pa.array(linked, pa.bool_()))
 
     full = (pairs.join(shingles.select(F.col("set_id").alias("a"), F.col("hashes").alias("x")), "a")
             .join(shingles.select(F.col("set_id").alias("b"), F.col("hashes").alias("y")), "b"))
-    return full.select("a", "b", "x", "y").mapInArrow(compare, "a bigint, b bigint")
+    return full.select(*columns, "x", "y").mapInArrow(compare, pairs.schema)
 
 
-def _across_components(members: DataFrame, groups: DataFrame, sketch: DataFrame, threshold: float) -> DataFrame:
-    """Candidate pairs that share a table key but no component yet."""
-    placed = (members.select("key", "place", "set_id").join(groups, F.col("set_id") == F.col("node"), "left")
-              .select("key", "place", "set_id", F.coalesce("component", "set_id").alias("component")))
+def _across_components(placed: DataFrame, sketch: DataFrame, threshold: float) -> DataFrame:
+    """``a, b, a_component, b_component``: candidate pairs that share a table key but no component yet.
+
+    The sets of a large table are dealt into blocks, those of its largest component into blocks of their
+    own.  A cell holds two blocks, or one that is compared with itself; two of the largest component never meet.
+    """
     sizes = placed.groupBy("key", "component").agg(F.count("*").alias("n"))
-    mixed_keys = (sizes.groupBy("key").agg(F.count("*").alias("parts"), F.max(F.struct("n", "component")).alias("top"))
-                  .where("parts > 1").select("key", F.col("top.component").alias("largest")))
-    open_rows = stored(placed.join(mixed_keys, "key").join(sketch, "set_id"), "near_duplicates")
-    outside = open_rows.where("component != largest")
-    a = outside.select("key", "place", F.col("component").alias("a_component"), F.col("set_id").alias("a"),
-                       *(F.col(c).alias(f"a_{c}") for c in sketch.columns[1:]))
-    b = open_rows.select("key", F.col("component").alias("b_component"), F.col("set_id").alias("b"), "largest",
-                         *(F.col(c).alias(f"b_{c}") for c in sketch.columns[1:]))
-    once = (F.col("b_component") == F.col("largest")) | (F.col("a") < F.col("b"))  # two outside meet twice
-    pairs = a.join(b, "key").where((F.col("a_component") != F.col("b_component")) & once & _alike(threshold)
-                                     & _first_shared())
-    return pairs.select("a", "b")
+    mixed_keys = (sizes.groupBy("key").agg(F.count("*").alias("parts"), F.sum("n").alias("n"),
+                                           F.max(F.struct("n", "component")).alias("top"))
+                  .where("parts > 1").select("key", "n", F.col("top.component").alias("largest"),
+                                             F.ceil((F.col("n") - F.col("top.n")) / BLOCK).alias("outer"),
+                                             F.ceil(F.col("top.n") / BLOCK).alias("inner")))
+    small, inside = F.col("n") <= BLOCK, F.col("component") == F.col("largest")
+    block = (F.when(small, F.lit(0)).when(inside, F.col("outer") + F.pmod("set_id", "inner"))
+             .otherwise(F.pmod("set_id", "outer")))
+    last = F.when(small, F.lit(0)).when(inside, F.col("outer") - 1).otherwise(F.col("outer") + F.col("inner") - 1)
+    cells = (placed.join(mixed_keys, "key").withColumn("block", block)
+             .withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), last)))
+             .select("key", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block",
+                     F.col("place.l").alias("l"), F.col("place.r").alias("r"), "set_id", "component"))
+    rows = (cells.join(sketch, "set_id").repartition("key", "low", "high")
+            .sortWithinPartitions("key", "low", "high", "block"))
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _whole_cells(batches):
+            sets, groups = batch.column("set_id"), batch.column("component")
+            for a, b in _candidates(batch, threshold):
+                yield pa.RecordBatch.from_arrays([sets.take(a), sets.take(b), groups.take(a), groups.take(b)],
+                                                 ["a", "b", "a_component", "b_component"])
+
+    return rows.mapInArrow(compare, "a bigint, b bigint, a_component bigint, b_component bigint")
+
+
+def _starts(batch: pa.RecordBatch, columns: list[str]) -> np.ndarray:
+    """The rows at which one of ``columns`` changes, the first row included."""
+    new = np.zeros(batch.num_rows, bool)
+    new[:1] = True
+    for name in columns:
+        values = batch.column(name).to_numpy()
+        new[1:] |= values[1:] != values[:-1]
+    return np.flatnonzero(new)
+
+
+def _ends(batch: pa.RecordBatch, columns: list[str]) -> np.ndarray:
+    """For each row, where its run of equal ``columns`` ends."""
+    bounds = np.append(_starts(batch, columns), batch.num_rows)
+    return np.repeat(bounds[1:], np.diff(bounds))
+
+
+def _whole_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches that cut no cell in two."""
+    kept = None
+    for batch in batches:
+        if batch.num_rows:
+            batch = pa.concat_batches([kept, batch]) if kept else batch
+            last = int(_starts(batch, ["key", "low", "high"])[-1])
+            if last:
+                yield batch.slice(0, last)
+            kept = batch.slice(last)
+    if kept:
+        yield kept
+
+
+def _candidates(batch: pa.RecordBatch, threshold: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Row numbers of the pairs within a cell that may be alike, lie in two components and share no earlier table."""
+    cells, blocks = ["key", "low", "high"], ["key", "low", "high", "block"]
+    low, high, block, l, r, component, n = (
+        batch.column(c).to_numpy() for c in ("low", "high", "block", "l", "r", "component", "n_shingles"))
+    odd, halves = (batch.column(c).flatten().to_numpy().view(np.uint64).reshape(len(n), -1) for c in ("odd", "halves"))
+    odd, tables = odd.reshape(len(n), LEVELS, -1), np.arange(2 * HALVES)
+    rows, ends = np.arange(len(n)), _ends(batch, cells)
+    begins = np.where(low == high, rows + 1, np.where(block == low, _ends(batch, blocks), ends))
+    partners = ends - begins  # a row meets the rows from its begin to its end
+    before = np.cumsum(partners) - partners
+    for part in np.split(rows, np.flatnonzero(np.diff(before // PAIRS)) + 1):
+        a = np.repeat(part, partners[part])
+        b = np.arange(len(a)) + np.repeat(begins[part] - before[part] + before[part[0]], partners[part])
+        apart = component[a] != component[b]
+        a, b = a[apart], b[apart]
+        fits = np.minimum(n[a], n[b]) >= (threshold - 1e-9) * np.maximum(n[a], n[b])
+        a, b = a[fits], b[fits]
+        near = _near(n[a] + n[b], odd, a, b, threshold)
+        a, b = a[near], b[near]
+        earlier = tables < np.where(tables < HALVES, l[a, None], r[a, None])
+        new = ~((halves[a] == halves[b]) & earlier).any(axis=1)
+        if new.any():
+            yield a[new], b[new]
+
+
+def _near(sizes: np.ndarray, odd: np.ndarray, a: np.ndarray, b: np.ndarray, threshold: float) -> np.ndarray:
+    """The sketch test of :func:`_alike` for rows ``a`` and ``b`` of ``odd``."""
+    level = np.clip(np.ceil(np.log(sizes / LEVEL_SIZE) / np.log(4)), 0, LEVELS - 1).astype(np.int64)
+    differ = np.bitwise_count(odd[a, level] ^ odd[b, level]).sum(axis=1)
+    most = sizes * (1 - threshold) / (1 + threshold) * 0.25**level
+    return differ <= most + np.where(level > 0, DEVIATIONS * np.sqrt(most) + 1, 1e-6)

@@ -63,6 +63,11 @@ def test_near_duplicates_equal_brute_force(docs, texts, threshold):
     assert got == {i: (len(s), top(i), top(i) == i) for i, s in enumerate(sets)}
 
 
+def test_near_duplicates_in_tables_cut_into_blocks(docs, texts, monkeypatch):
+    monkeypatch.setattr("sparktally.llm.near_duplicates.BLOCK", 2)
+    test_near_duplicates_equal_brute_force(docs, texts, 0.85)
+
+
 def test_near_duplicates_of_nothing(docs):
     assert near_duplicates(docs.limit(0), 0.8).count() == 0
 
