@@ -246,7 +246,7 @@ def _across_components(placed: DataFrame, sketch: DataFrame, threshold: float) -
     cells = (placed.join(mixed_keys, "key").withColumn("block", block)
              .withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), last)))
              .select("key", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block",
-                     F.col("place.l").alias("l"), F.col("place.r").alias("r"), "set_id", "component"))
+                     F.col("place.l").alias("left"), F.col("place.r").alias("right"), "set_id", "component"))
     rows = (cells.join(sketch, "set_id").repartition("key", "low", "high")
             .sortWithinPartitions("key", "low", "high", "block"))
 
@@ -293,8 +293,8 @@ def _whole_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _candidates(batch: pa.RecordBatch, threshold: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Row numbers of the pairs within a cell that may be alike, lie in two components and share no earlier table."""
     cells, blocks = ["key", "low", "high"], ["key", "low", "high", "block"]
-    low, high, block, l, r, component, n = (
-        batch.column(c).to_numpy() for c in ("low", "high", "block", "l", "r", "component", "n_shingles"))
+    low, high, block, left, right, component, n = (
+        batch.column(c).to_numpy() for c in ("low", "high", "block", "left", "right", "component", "n_shingles"))
     odd, halves = (batch.column(c).flatten().to_numpy().view(np.uint64).reshape(len(n), -1) for c in ("odd", "halves"))
     odd, tables = odd.reshape(len(n), LEVELS, -1), np.arange(2 * HALVES)
     rows, ends = np.arange(len(n)), _ends(batch, cells)
@@ -310,7 +310,7 @@ def _candidates(batch: pa.RecordBatch, threshold: float) -> Iterator[tuple[np.nd
         a, b = a[fits], b[fits]
         near = _near(n[a] + n[b], odd, a, b, threshold)
         a, b = a[near], b[near]
-        earlier = tables < np.where(tables < HALVES, l[a, None], r[a, None])
+        earlier = tables < np.where(tables < HALVES, left[a, None], right[a, None])
         new = ~((halves[a] == halves[b]) & earlier).any(axis=1)
         if new.any():
             yield a[new], b[new]
